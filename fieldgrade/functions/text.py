@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 _WHITE_SPACE = r"\p{IsWhite_Space}+"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _WORD_START_WITHOUT_SPACE = rf"([^ {_CASED}])(?=[{_CASED}])"
+# Most values are plain capitalised words, which one match settles far sooner than rewriting.
+_PLAIN_WORD = "(?:[A-Z][a-z]*+|[0-9]++)"
+_ALREADY_TIDY = rf"\A{_PLAIN_WORD}(?: {_PLAIN_WORD})*+\z"
 
 
 def normalize_title(text: Column) -> Column:
@@ -19,7 +22,8 @@ def normalize_title(text: Column) -> Column:
     """
     spaced = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), _WHITE_SPACE, " "))
     broken = F.regexp_replace(spaced, _WORD_START_WITHOUT_SPACE, "$1\t ")
-    return F.replace(F.initcap(broken), F.lit("\t "))
+    tidied = F.replace(F.initcap(broken), F.lit("\t "))
+    return F.when(text.rlike(_ALREADY_TIDY), text).otherwise(tidied)
 
 
 def combine_location(ward: Column, village: Column) -> Column:

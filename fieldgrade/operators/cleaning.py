@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from fieldgrade.forms import Form
 from fieldgrade.functions.branching import all_of
 from fieldgrade.functions.clock import interview_date, years_before
-from fieldgrade.functions.numbers import zero_as_null
+from fieldgrade.functions.numbers import or_zero
 from fieldgrade.functions.text import combine_location, normalize_title
+from fieldgrade.operators.reshape import Derivation
 from fieldgrade.scorecard import Scorecard
 
 # Unscored answers in which a blank means "no"; not every version of a form has them.
@@ -59,42 +60,39 @@ def fill_zero(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.fillna(0, sorted(set(columns) & set(df.columns)))
 
 
-def zero_to_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Replace 0 by null, for amounts where 0 stands for "not given"."""
-    return df.withColumns({name: zero_as_null(F.col(name)) for name in columns})
-
-
 def skipped_as_zero(answer: Column, parent: str) -> Column:
     """A follow-up answer, taken as no where the question it follows was answered no."""
     return F.when(F.col(parent) == 0, 0).otherwise(answer)
 
 
-def apply_skip_logic(df: DataFrame, parents: Mapping[str, str]) -> DataFrame:
-    """Apply :func:`skipped_as_zero` in place; ``parents`` maps follow-ups to what they follow."""
-    return df.withColumns(
-        {child: skipped_as_zero(F.col(child), parent) for child, parent in parents.items()}
-    )
-
-
-def fill_staff(df: DataFrame, form: Form) -> DataFrame:
-    """Count blank manager and unpaid-staff answers as 0. Blank employee totals stay unknown."""
-    return fill_zero(df, (f"{form.staff_prefix}_{name}" for name in _BLANK_MEANS_NO_STAFF))
-
-
-def clean_answers(df: DataFrame, form: Form, scorecard: Scorecard) -> DataFrame:
-    """Rewrite the answers the way the scorecard reads them, so that labels agree with points."""
-    filled = [rule.column for rule in scorecard.rules if rule.fill_zero]
-    parents = {rule.column: rule.zero_if for rule in scorecard.rules if rule.zero_if}
-    return apply_skip_logic(fill_staff(fill_zero(df, [*filled, *_BLANK_MEANS_NO]), form), parents)
-
-
-def with_dates_and_location(df: DataFrame, run_date: date) -> DataFrame:
-    """Add the interview's dates, its combined location and the bank account's opening year."""
-    return df.withColumns(
-        {
-            "startdate": interview_date(F.col("starttime")),
-            "enddate": interview_date(F.col("endtime")),
-            "location_combine": combine_location(F.col("admin3_final"), F.col("admin4_final")),
-            "bankyear": years_before(run_date, F.col("ofp_bankacct_years")),
-        }
-    )
+def cleaned_answers(form: Form, scorecard: Scorecard, columns: Collection[str]) -> Derivation:
+    """Those of ``columns`` that scores and indicators read as 0 when blank or skipped, so filled.
+
+    This makes the labels agree with the points. A gate's answer is left alone, since a blank
+    there must not read as a no.
+    """
+    scored = [rule.column for rule in scorecard.rules if rule.fill_zero]
+    staff = [f"{form.staff_prefix}_{name}" for name in _BLANK_MEANS_NO_STAFF]
+    answers = {name: or_zero(name) for name in (*scored, *staff, *_BLANK_MEANS_NO)}
+    for child, parent in {r.column: r.zero_if for r in scorecard.rules if r.zero_if}.items():
+        answers[child] = skipped_as_zero(answers.get(child, F.col(child)), parent)
+    gates = {gate.answer for gate in scorecard.gates}
+    return [{name: answers[name] for name in answers if name in columns and name not in gates}]
+
+
+def texts_and_dates(form: Form, run_date: date, kept_raw: Collection[str] = ()) -> Derivation:
+    """Tidied names and places, the interview's dates, its location and the bank account's year.
+
+    Columns in ``kept_raw`` stay as they are, beside a copy named ``<column>_tidy``.
+    """
+    tidied = {
+        f"{name}_tidy" if name in kept_raw else name: normalize_title(F.col(name))
+        for name in form.tidied
+    }
+    derived = {
+        "startdate": interview_date(F.col("starttime")),
+        "enddate": interview_date(F.col("endtime")),
+        "location_combine": combine_location(F.col("admin3_final"), F.col("admin4_final")),
+        "bankyear": years_before(run_date, F.col("ofp_bankacct_years")),
+    }
+    return tidied, derived

@@ -1,11 +1,14 @@
-"""Business indicators beside the score: loyalty, money, assets, staff and practices."""
+"""Business indicators beside the score: loyalty, money, assets, staff and practices.
+
+Each is a derivation from raw answers, to be applied with :func:`~.reshape.derive`.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fieldgrade import schemas
@@ -14,12 +17,11 @@ from fieldgrade.functions import labels
 from fieldgrade.functions.areas import convert_area, sum_repeat
 from fieldgrade.functions.numbers import add_up, exact, or_zero, ratio, scaled, zero_as_null
 from fieldgrade.functions.trends import describe_trend, relative_change, row_count, row_mean
-from fieldgrade.operators.cleaning import fill_staff, fill_zero, zero_to_null
+from fieldgrade.operators.reshape import Derivation
 from fieldgrade.operators.scoring import question_points
 from fieldgrade.scorecard import Scorecard
 
 CHANGES = ("far_near", "far_mid", "mid_near")
-STAFF_KINDS = ("empl_paid", "empl", "empl_unpaid", "manager")
 
 # Each area's report cell: the prefix of its unit column, its size, and "do you know the size?".
 AREAS = {
@@ -28,18 +30,22 @@ AREAS = {
     "total_land_ag": ("land_ag", "land_ag_size", "land_ag_know"),
 }
 
+# The working columns from which :func:`cohort_trend` is derived.
+TREND_INPUTS = ("trend_terms", "cohort_heads", "cohort_changes")
+
+_SEXES = ("men", "women")
+_STAFF_KINDS = ("empl_paid", "empl", "empl_unpaid", "manager")
 _NO_COHORT_TREND = "Insufficient sales financial data"
 
 
-def with_loyalty_ratios(df: DataFrame, form: Form) -> DataFrame:
-    """Add the form's loyalty ratios, overall and by sex. They are not held to 100%."""
+def loyalty_ratios(form: Form) -> Derivation:
+    """The form's loyalty ratios, overall and by sex. They are not held to 100%."""
     ratios = {}
     for loyalty in form.loyalty_ratios:
-        part, whole = F.col(loyalty.part), F.col(loyalty.whole).cast("double")
-        ratios[loyalty.name] = ratio(
-            whole - part if loyalty.remainder else part, whole, loyalty.scale
-        )
-    return df.withColumns(ratios)
+        whole = F.col(loyalty.whole).cast("double")
+        part = whole - F.col(loyalty.part) if loyalty.remainder else F.col(loyalty.part)
+        ratios[loyalty.name] = ratio(part, whole, loyalty.scale)
+    return [ratios]
 
 
 def per_head(series: Series, heads: str) -> Column:
@@ -47,32 +53,29 @@ def per_head(series: Series, heads: str) -> Column:
     return ratio(zero_as_null(F.col(series.nearest)), F.col(heads))
 
 
-def with_financial_trends(
-    df: DataFrame, form: Form, all_series: Sequence[Series] = MONEY_SERIES
-) -> DataFrame:
-    """Add each measure's amount per head, mean, year-to-year changes and trend.
+def financial_trends(form: Form, all_series: Sequence[Series] = MONEY_SERIES) -> Derivation:
+    """Each measure's amount per head, mean, year-to-year changes and trend.
 
-    A yearly amount of 0 means "not given" and becomes null in place. Score first: the
-    scorecard counts a profit of 0 as an answer.
+    A yearly amount of 0 means "not given" and becomes null in place. Do not score afterwards:
+    the scorecard counts a profit of 0 as an answer.
     """
-    figures, means, wording = {}, {}, {}
+    figures, trends = {}, {}
     for series in all_series:
         name = series.measure
-        near, mid, far = years = [F.col(year) for year in series.years]
+        near, mid, far = years = [zero_as_null(F.col(year)) for year in series.years]
+        figures.update(zip(series.years, years))
         figures[f"{name}_per_head"] = per_head(series, form.heads)
         if series is not SALES:
             figures[f"{name}_avg"] = row_mean(years, 1)
         figures[f"{name}_data_years"] = row_count(years)
         for change, pair in zip(CHANGES, [(far, near), (far, mid), (mid, near)]):
             figures[f"{name}_trend_{change}"] = relative_change(*pair)
-        means[f"{name}_trend_avg"] = row_mean([F.col(f"{name}_trend_{c}") for c in CHANGES], 3)
-        wording[f"{name}_trend_desc"] = describe_trend(
-            F.col(f"{name}_trend_avg"),
-            form.no_trend_wording.format(measure=name),
-            F.col(series.refused),
-        )
-    given = zero_to_null(df, (year for series in all_series for year in series.years))
-    return given.withColumns(figures).withColumns(means).withColumns(wording)
+
+        trend = row_mean([F.col(f"{name}_trend_{change}") for change in CHANGES], 3)
+        no_trend = form.no_trend_wording.format(measure=name)
+        trends[f"{name}_trend_avg"] = trend
+        trends[f"{name}_trend_desc"] = describe_trend(trend, no_trend, F.col(series.refused))
+    return figures, trends
 
 
 def cohort_trend_terms(form: Form) -> Column:
@@ -92,34 +95,31 @@ def cohort_sums() -> list[Column]:
     ]
 
 
-def with_cohort_trend(df: DataFrame) -> DataFrame:
-    """Turn a row's terms and its :func:`cohort_sums` into ``sales_avg`` and the cohort trend.
+def cohort_trend() -> Derivation:
+    """``sales_avg`` and the cohort trend, from a row's terms and its :func:`cohort_sums`.
 
     ``sales_avg`` is the row's latest sales over the whole cohort's head count. The trend is a
     third of the cohort's summed longer changes plus the row's own latest change; neither is a
     mean in the usual sense, but both are what the reports are defined to show.
     """
-    thousandths = F.col("cohort_changes") + F.col("trend_terms.mid_near")
+    trend = F.rint((F.col("cohort_changes") + F.col("trend_terms.mid_near")) / 3) / 1000 + 0.0
     figures = {
         "sales_avg": ratio(zero_as_null(F.col("trend_terms.sales")), F.col("cohort_heads")),
-        "total_trend_avg": F.rint(thousandths / 3) / 1000 + 0.0,
+        "total_trend_avg": trend,
+        "total_trend_desc": describe_trend(trend, _NO_COHORT_TREND),
     }
-    return (
-        df.withColumns(figures)
-        .withColumn("total_trend_desc", describe_trend(F.col("total_trend_avg"), _NO_COHORT_TREND))
-        .drop("trend_terms", "cohort_heads", "cohort_changes")
-    )
+    return [figures]
 
 
-def with_cash_reserve(df: DataFrame) -> DataFrame:
-    """Add the months of expenses held in cash. Missing cash is 0; missing expenses give null."""
-    months = ratio(F.col("ofp_cash_amnt"), F.col("ofp_monthlyexp"))
-    return fill_zero(df, ["ofp_cash_amnt"]).withColumn("monthscashreserve", months)
+def cash_reserve() -> Derivation:
+    """The months of expenses held in cash. Missing cash is 0; missing expenses give null."""
+    cash = or_zero("ofp_cash_amnt")
+    return [{"ofp_cash_amnt": cash, "monthscashreserve": ratio(cash, F.col("ofp_monthlyexp"))}]
 
 
-def with_areas(df: DataFrame, form: Form) -> DataFrame:
-    """Total the sheds, convert all sizes to square metres, and show those that are known."""
-    sheds = [name for name in df.columns if re.fullmatch(schemas.SHED_SIZE_PATTERN, name)]
+def areas(form: Form, columns: Iterable[str]) -> Derivation:
+    """The total of the sheds among ``columns``, all sizes in square metres, and the known ones."""
+    sheds = [name for name in columns if re.fullmatch(schemas.SHED_SIZE_PATTERN, name)]
     sheds.sort(key=lambda name: int(name.rpartition("_")[2]))
     total = sum_repeat([F.col(name) for name in sheds], F.col("shed_num_count"))
     converted, shown = {}, {}
@@ -127,34 +127,32 @@ def with_areas(df: DataFrame, form: Form) -> DataFrame:
         name = f"{prefix}_size_converted"
         converted[name] = convert_area(F.col(size), F.col(f"{prefix}_um"), form.area_factors)
         shown[cell] = labels.show_if_known(F.col(known), F.col(name))
-    return df.withColumn("shed_size_total", total).withColumns(converted).withColumns(shown)
+    return {"shed_size_total": total}, converted, shown
 
 
-def with_staffing(df: DataFrame, form: Form) -> DataFrame:
-    """Add paid staff by sex, and a flag and label for each kind of staff that is absent."""
+def staffing(form: Form) -> Derivation:
+    """Paid staff by sex, and a flag and label for each kind of staff that is absent.
+
+    A blank count of managers or unpaid staff is 0, while a blank count of employees is unknown.
+    """
     prefix = form.staff_prefix
-    paid = {
-        f"{prefix}_empl_paid_{sex}": (
-            F.col(f"{prefix}_empl_{sex}").cast("bigint") - F.col(f"{prefix}_empl_unpaid_{sex}")
-        )
-        for sex in ("men", "women")
-    }
-    absent = {}
-    for kind in STAFF_KINDS:
-        none = labels.all_zero_flag(F.col(f"{prefix}_{kind}_{sex}") for sex in ("men", "women"))
-        absent[f"{prefix}_{kind}_condition"] = none
-        absent[f"{prefix}_{kind}_condition_label"] = F.when(
-            none == 1, labels.NOT_AVAILABLE
-        ).otherwise("")
-    return fill_staff(df, form).withColumns(paid).withColumns(absent)
-
-
-def with_truck_labels(df: DataFrame, form: Form) -> DataFrame:
-    """Add each truck count as report text: "2" or "2.0" by the form's style, or "N/A"."""
+    counts = {"empl": [F.col(f"{prefix}_empl_{sex}").cast("bigint") for sex in _SEXES]}
+    for kind in ("empl_unpaid", "manager"):
+        counts[kind] = [or_zero(f"{prefix}_{kind}_{sex}") for sex in _SEXES]
+    counts["empl_paid"] = [n - unpaid for n, unpaid in zip(counts["empl"], counts["empl_unpaid"])]
+
+    staff = {f"{prefix}_empl_paid_{sex}": paid for sex, paid in zip(_SEXES, counts["empl_paid"])}
+    for kind in _STAFF_KINDS:
+        absent, name = labels.all_zero_flag(counts[kind]), f"{prefix}_{kind}_condition"
+        staff[name] = absent
+        staff[f"{name}_label"] = F.when(absent == 1, labels.NOT_AVAILABLE).otherwise("")
+    return [staff]
+
+
+def truck_labels(form: Form) -> Derivation:
+    """Each truck count as report text: "2" or "2.0" by the form's style, or "N/A"."""
     digits = 0 if form.report.whole_truck_counts else 1
-    return df.withColumns(
-        {f"{name}_label": labels.number_label(F.col(name), digits) for name in schemas.TRUCK_COUNTS}
-    )
+    return [{f"{n}_label": labels.number_label(F.col(n), digits) for n in schemas.TRUCK_COUNTS}]
 
 
 def cohort_truck_label() -> Column:
@@ -162,12 +160,12 @@ def cohort_truck_label() -> Column:
     return labels.yes_if(F.bool_or(F.col("ofp_asset_truck") == 1)).alias("total_truck_label")
 
 
-def practice_flags(scorecard: Scorecard) -> dict[str, Column]:
-    """The yes/no summaries of apps, ledgers, stock checks, records and goals, by column name."""
+def practice_flags(scorecard: Scorecard) -> Derivation:
+    """The yes/no summaries of apps, ledgers, stock checks, records and goals."""
     apps = labels.any_selected(map(F.col, schemas.APPS))
     ledgers = labels.any_selected(F.col(r.column) for r in scorecard.question("pts_ledger").rules)
     updates_ledger = F.col("pts_ledger_update") <= 100
-    return {
+    flags = {
         "tdiapps_yesno": apps,
         "tdiapps_yesno_label": labels.yes_if(apps == 1),
         "pts_ledger_yesno": ledgers,
@@ -177,3 +175,4 @@ def practice_flags(scorecard: Scorecard) -> dict[str, Column]:
         "pts_records": labels.yes_if(question_points(scorecard.question("pts_records")) >= 1),
         "pp_goal_label": labels.yes_no_label(F.col("pp_goals")),
     }
+    return [flags]

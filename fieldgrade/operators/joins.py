@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Sequence
 
@@ -13,6 +12,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 from fieldgrade.cluster import checkpoint
 from fieldgrade.functions.branching import all_of
 from fieldgrade.functions.numbers import add_up, or_zero
+from fieldgrade.operators.skew import SALT, KeySplit
 
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 32
@@ -48,7 +48,9 @@ class Lookup:
         """Join the figures onto ``rows``, as :func:`join_on` would."""
         if self.size_in_bytes <= _broadcast_limit(rows.sparkSession):
             return join_on(rows, F.broadcast(self.figures), self.keys, how)
-        return _salted_join(rows, self.figures, self.keys, how)
+        split = KeySplit(rows, self.keys)
+        sides = split.salted(rows), split.copied(self.figures).hint("merge")
+        return join_on(*sides, [*self.keys, SALT], how).drop(SALT)
 
 
 def attach(
@@ -64,27 +66,6 @@ def with_group_figures(parts: DataFrame, keys: Sequence[str], *figures: Column)
     return attach(parts, parts.groupBy(*keys).agg(*figures), keys)
 
 
-def _salted_join(rows: DataFrame, figures: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Split each key that outgrows a task's fair share, and copy its figures to every part.
-
-    Fewer keys than there are tasks can exceed that share, which bounds the broadcast here.
-    The salt is a hash of the row, so a task that is run again sends it to the same place.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    fair_share = math.ceil(sizes.agg(or_zero(F.sum("_rows"))).first()[0] / tasks) or 1
-    oversized = sizes.select(*keys, F.ceil(F.col("_rows") / fair_share).alias("_parts"))
-    oversized = F.broadcast(oversized.where(F.col("_parts") > 1))
-
-    parts = F.coalesce("_parts", F.lit(1))
-    identity = ["row_id"] if "row_id" in rows.columns else rows.columns
-    split = join_on(rows, oversized, keys).withColumn("_salt", F.pmod(F.xxhash64(*identity), parts))
-    copied = join_on(figures, oversized, keys).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), parts - 1))
-    )
-    return join_on(split, copied.drop("_parts"), [*keys, "_salt"], how).drop("_parts", "_salt")
-
-
 def _row_bytes(df: DataFrame) -> Column:
     fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(df.columns)).cast("bigint")
     variable = [

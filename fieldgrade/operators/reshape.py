@@ -1,15 +1,20 @@
-"""Checking, stacking and spreading columns."""
+"""Checking, deriving, stacking and spreading columns."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import zip_longest
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgrade.forms import FORMS, Form
+from fieldgrade.functions.text import quoted
+
+# New or rewritten columns by name, in steps. A step reads the row as the step before left it.
+Derivation = Sequence[Mapping[str, Column]]
 
 
 class MissingColumnsError(ValueError):
@@ -27,6 +32,23 @@ def require_columns(df: DataFrame, names: Iterable[str], purpose: str) -> None:
         raise MissingColumnsError(purpose, missing)
 
 
+def derive(df: DataFrame, *derivations: Derivation) -> DataFrame:
+    """Apply independent derivations side by side, with one projection per step.
+
+    Each projection copies the whole row, which for hundreds of columns costs more than the
+    expressions do. New columns stand in the order of their derivations.
+    """
+    order = dict.fromkeys([*df.columns, *derived_names(*derivations)])
+    for steps in zip_longest(*derivations, fillvalue={}):
+        df = df.withColumns({name: column for step in steps for name, column in step.items()})
+    return df.selectExpr(*map(quoted, order)) if len(derivations) > 1 else df
+
+
+def derived_names(*derivations: Derivation) -> list[str]:
+    """The columns that the derivations write, in order."""
+    return [name for derivation in derivations for step in derivation for name in step]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that one lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -12,7 +12,7 @@ from fieldgrade.functions import points
 from fieldgrade.functions.bands import band, band_thirds, cap_score, gate_status
 from fieldgrade.functions.numbers import add_up, or_zero, round_even
 from fieldgrade.operators.cleaning import skipped_as_zero
-from fieldgrade.operators.reshape import require_columns, to_rows
+from fieldgrade.operators.reshape import Derivation, derive, require_columns, to_rows
 from fieldgrade.scorecard import BAND_CUTS, COLOURS, Category, Kind, Question, Rule, Scorecard
 
 # Report wording for the low, middle and high band.
@@ -34,13 +34,29 @@ def score(df: DataFrame, scorecard: Scorecard) -> DataFrame:
     * ``total_sc_final`` and ``total_sc_categ``: the total after the gates, and its colour.
     """
     require_columns(df, scorecard.columns, "the scorecard")
-    for step in _steps(scorecard):
-        df = df.withColumns(step)
-    return df
+    return derive(df, scores(scorecard))
 
 
-def with_wording(scored: DataFrame, scorecard: Scorecard) -> DataFrame:
-    """Add the gate verdicts and the bands in words.
+@lru_cache(maxsize=32)
+def scores(scorecard: Scorecard) -> Derivation:
+    """The columns of :func:`score`; kept, because each of their many parts takes a JVM call."""
+    weighted = {q.weighted_column: F.col(q.points_column) * q.weight for q in scorecard.questions}
+    categories = {}
+    for category in scorecard.categories:
+        earned = add_up(or_zero(weighted[q.weighted_column]) for q in category.questions)
+        categories[category.column] = round_even(earned * category.weight, 1)
+    total = total_score(map(F.col, categories))
+    final = final_score(total, scorecard)
+    colour = band(final, BAND_CUTS, COLOURS)
+    return (
+        {question.points_column: question_points(question) for question in scorecard.questions},
+        {**weighted, **categories},
+        {"total_sc": total, "total_sc_final": final, "total_sc_categ": colour},
+    )
+
+
+def wording(scorecard: Scorecard) -> Derivation:
+    """A scored row's gate verdicts, and its bands in words.
 
     ``score_band`` and ``score_third`` describe the total before the gates, and the other two
     the final score. All bands are fixed ranges of the scale, not shares of the cohort.
@@ -50,15 +66,13 @@ def with_wording(scored: DataFrame, scorecard: Scorecard) -> DataFrame:
         gate.status_column: gate_status(total, F.col(gate.answer), scorecard.cap, gate.reason)
         for gate in scorecard.gates
     }
-    return scored.withColumns(
-        {
-            **verdicts,
-            "score_band": band(total, BAND_CUTS, PERFORMANCE),
-            "score_third": band(total, BAND_CUTS, THIRDS),
-            "total_sc_grouping": band_thirds(final, PERFORMANCE),
-            "total_sc_desc": band(final, BAND_CUTS, DESCRIPTIONS),
-        }
-    )
+    bands = {
+        "score_band": band(total, BAND_CUTS, PERFORMANCE),
+        "score_third": band(total, BAND_CUTS, THIRDS),
+        "total_sc_grouping": band_thirds(final, PERFORMANCE),
+        "total_sc_desc": band(final, BAND_CUTS, DESCRIPTIONS),
+    }
+    return [{**verdicts, **bands}]
 
 
 def points_by_question(df: DataFrame, scorecard: Scorecard) -> DataFrame:
@@ -124,17 +138,3 @@ def final_score(total: Column, scorecard: Scorecard) -> Column:
 
 def _applies(rule: Rule) -> Column:
     return F.col(rule.applies_if) == 1 if rule.applies_if else F.lit(True)
-
-
-@lru_cache(maxsize=32)
-def _steps(scorecard: Scorecard) -> tuple[dict[str, Column], ...]:
-    """The scoring expressions, kept because each of their many parts takes a JVM call to build."""
-    questions, categories = scorecard.questions, scorecard.categories
-    return (
-        {q.points_column: question_points(q) for q in questions},
-        {q.weighted_column: F.col(q.points_column) * q.weight for q in questions},
-        {c.column: round_even(category_points(c) * c.weight, 1) for c in categories},
-        {"total_sc": total_score(F.col(c.column) for c in categories)},
-        {"total_sc_final": final_score(F.col("total_sc"), scorecard)},
-        {"total_sc_categ": band(F.col("total_sc_final"), BAND_CUTS, COLOURS)},
-    )

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from fieldgrade.cluster import checkpoint, run_together
 from fieldgrade.codebook import Codebook
 from fieldgrade.forms import Form
-from fieldgrade.functions.text import normalize_title
-from fieldgrade.operators import benchmarks, cleaning, indicators
+from fieldgrade.operators import benchmarks, cleaning, indicators, scoring
 from fieldgrade.operators.display import for_display
-from fieldgrade.operators.joins import attach, join_on
+from fieldgrade.operators.joins import Lookup, join_on
 from fieldgrade.operators.labelling import decoded_variables, with_labels, yes_no_variables
-from fieldgrade.operators.scoring import score, with_wording
+from fieldgrade.operators.reshape import Derivation, derive, require_columns
 from fieldgrade.scorecard import TOTAL_COLUMNS, Scorecard
 
 _NAME = "primary_resp_name_final"
@@ -28,7 +28,7 @@ def final_scores(
     identity: Sequence[str] = ("row_id", "submission_key"),
 ) -> DataFrame:
     """Each consenting row's ``identity``, raw cohort, respondent, scores and colour."""
-    scored = score(cleaning.tidy(cleaning.drop_refusals(submissions), _NAME), scorecard)
+    scored = scoring.score(cleaning.tidy(cleaning.drop_refusals(submissions), _NAME), scorecard)
     categories = (category.column for category in scorecard.categories)
     return scored.select(
         *identity, *form.cohort, form.respondent_key, _NAME, *categories, *TOTAL_COLUMNS
@@ -36,29 +36,40 @@ def final_scores(
 
 
 def full_report(
-    submissions: DataFrame, form: Form, scorecard: Scorecard, codebook: Codebook, run_date: date
+    submissions: DataFrame,
+    form: Form,
+    scorecard: Scorecard,
+    codebook: Codebook,
+    run_date: date,
+    figures: Lookup | None = None,
 ) -> DataFrame:
     """Each consenting row with all its answers, points, indicators, benchmarks and labels.
 
     The order of the steps matters. Scoring sees a profit of 0 before the trends blank it, the
-    reserve is benchmarked before its gaps become 0, and labels precede the sentinel.
+    reserve is benchmarked before its gaps become 0, and labels precede the sentinel. The cohort
+    columns stay raw, so that tidying never merges two cohorts.
 
-    The wide rows pass through projections and one lookup only. The cohort figures come from
-    separate scans of the few columns that each of them needs.
+    The wide rows only pass through projections and look up their :func:`cohort_figures`, which
+    are computed from ``submissions`` unless they are given.
     """
-    consenting = cleaning.drop_refusals(submissions)
-    scored = score(consenting, scorecard)
-    rows = _with_benchmarked_indicators(scored, form)
-    rows = attach(rows, _cohort_figures(rows, form, scorecard), form.cohort)
-    rows = cleaning.fill_zero(indicators.with_cohort_trend(rows), ["monthscashreserve"])
-
-    rows = with_wording(rows, scorecard)
-    rows = cleaning.with_dates_and_location(_tidied(rows, form), run_date)
-    rows = cleaning.clean_answers(rows, form, scorecard)
-    rows = rows.withColumns(indicators.practice_flags(scorecard))
-    for step in (indicators.with_areas, indicators.with_staffing, indicators.with_truck_labels):
-        rows = step(rows, form)
+    figures = figures or cohort_figures(submissions, form, scorecard)
+    rows = derive(
+        cleaning.drop_refusals(submissions),
+        # Filled beside the scoring, not after it: Spark's optimizer would then restate each
+        # checklist's sum for every subset of its filled items.
+        cleaning.cleaned_answers(form, scorecard, submissions.columns),
+        cleaning.texts_and_dates(form, run_date, kept_raw=form.cohort),
+        indicators.practice_flags(scorecard),
+        scoring.scores(scorecard),
+        *_benchmarked_indicators(form),
+        indicators.areas(form, submissions.columns),
+        indicators.staffing(form),
+        indicators.truck_labels(form),
+    )
+    rows = figures.onto(rows.select("*", indicators.cohort_trend_terms(form)))
 
+    rows = derive(rows, scoring.wording(scorecard), indicators.cohort_trend())
+    rows = cleaning.fill_zero(rows.drop(*indicators.TREND_INPUTS), ["monthscashreserve"])
     decoded = decoded_variables(rows, form, codebook)
     rows = with_labels(rows, [*yes_no_variables(rows, codebook), *decoded], form, codebook)
     return in_report_names(for_display(rows, form, decoded), form)
@@ -69,28 +80,31 @@ def in_report_names(df: DataFrame, form: Form) -> DataFrame:
     return df.withColumnsRenamed(dict(form.report.names))
 
 
-def _with_benchmarked_indicators(df: DataFrame, form: Form) -> DataFrame:
-    trends = indicators.with_financial_trends(indicators.with_loyalty_ratios(df, form), form)
-    return indicators.with_cash_reserve(trends).select("*", indicators.cohort_trend_terms(form))
+def cohort_figures(submissions: DataFrame, form: Form, scorecard: Scorecard) -> Lookup:
+    """The report's figures per cohort, from three scans of the few columns that each part needs."""
+    require_columns(submissions, [*form.required, *scorecard.columns], f"the {form.job} report")
+    consenting, keys = cleaning.drop_refusals(submissions), form.cohort
+    measured = derive(consenting, *_benchmarked_indicators(form))
 
+    def of_scores() -> DataFrame:
+        measures = [benchmarks.category_measure(c.name) for c in scorecard.categories]
+        measures.append(benchmarks.TOTAL)
+        tallies = benchmarks.score_tallies(scoring.score(consenting, scorecard), keys, measures)
+        return checkpoint(benchmarks.cohort_benchmarks(tallies, keys, measures).drop("respondents"))
 
-def _cohort_figures(rows: DataFrame, form: Form, scorecard: Scorecard) -> DataFrame:
-    keys = form.cohort
-    measures = [benchmarks.category_measure(category.name) for category in scorecard.categories]
-    measures.append(benchmarks.TOTAL)
-    tallies = benchmarks.score_tallies(rows, keys, measures)
-    of_scores = benchmarks.cohort_benchmarks(tallies, keys, measures).drop("respondents")
-    of_indicators = benchmarks.indicator_benchmarks(rows, keys, form.benchmarks)
-    trucks = [indicators.cohort_truck_label()] if form.report.cohort_truck_flag else []
-    sums = rows.groupBy(*keys).agg(*indicators.cohort_sums(), *trucks)
-    return join_on(join_on(of_scores, of_indicators, keys), sums, keys)
+    def of_indicators() -> DataFrame:
+        return checkpoint(benchmarks.indicator_benchmarks(measured, keys, form.benchmarks))
 
+    def sums() -> DataFrame:
+        terms = measured.select(*keys, "ofp_asset_truck", indicators.cohort_trend_terms(form))
+        trucks = [indicators.cohort_truck_label()] if form.report.cohort_truck_flag else []
+        return checkpoint(terms.groupBy(*keys).agg(*indicators.cohort_sums(), *trucks))
 
-def _tidied(df: DataFrame, form: Form) -> DataFrame:
-    """Tidy names and places. Cohort columns stay raw, beside a ``_tidy`` copy, so none merge."""
-    return df.withColumns(
-        {
-            f"{name}_tidy" if name in form.cohort else name: normalize_title(F.col(name))
-            for name in form.tidied
-        }
-    )
+    parts = run_together(submissions.sparkSession, [of_scores, of_indicators, sums])
+    return Lookup(reduce(partial(join_on, keys=keys), parts), keys)
+
+
+@cache
+def _benchmarked_indicators(form: Form) -> tuple[Derivation, ...]:
+    loyalty, trends = indicators.loyalty_ratios(form), indicators.financial_trends(form)
+    return loyalty, trends, indicators.cash_reserve()

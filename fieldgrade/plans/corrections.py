@@ -92,9 +92,11 @@ class ScoreBoard:
 
         scores = checkpoint(stack_forms(scores_of))
         tables = {"cohort_benchmarks": total_benchmarks(scores, COHORT), "current_scores": scores}
-        publish = Outputs(self.root, COHORT).publish
-        writes = (partial(publish, name, table, day, scope) for name, table in tables.items())
-        return run_together(self.portfolio.spark, writes)[0]
+
+        def publish(name: str) -> Publication:
+            return Outputs(self.root, COHORT).prepare(name, tables[name], day, scope).publish()
+
+        return run_together(self.portfolio.spark, (partial(publish, name) for name in tables))[0]
 
 
 def _submissions(portfolio: Portfolio, form: Form) -> DataFrame:

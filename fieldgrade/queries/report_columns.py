@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldgrade import presets, schemas
+from fieldgrade import presets
 from fieldgrade.forms import COHORT, FARMER, MONEY_SERIES, RETAILER, SALES, Form
 from fieldgrade.functions.clock import run_date
 from fieldgrade.operators import benchmarks, cleaning, display, indicators, labelling
 from fieldgrade.operators.joins import attach
-from fieldgrade.operators.reshape import stack_forms, to_rows
+from fieldgrade.operators.reshape import Derivation, derive, derived_names, stack_forms, to_rows
 from fieldgrade.operators.review import metadata_view
 from fieldgrade.operators.running import by_identifier, number_rows
 from fieldgrade.plans.assessment import in_report_names
@@ -27,13 +28,8 @@ def clean_submissions(
 ) -> DataFrame:
     """Tidied names and places, interview dates, the combined location and the bank year."""
     data = Portfolio(spark, data_dir)
-    sources = ("row_id", "starttime", "endtime", "ofp_bankacct_years")
-    tidied = stack_forms(
-        lambda form: cleaning.tidy(data.consenting(form).select(*sources, *form.tidied), *form.tidied)
-    )
-    return cleaning.with_dates_and_location(tidied, run_date(instant)).select(
-        "form", "row_id", *FARMER.tidied, "startdate", "enddate", "location_combine", "bankyear"
-    )
+    day = run_date(instant)
+    return _derived(data, lambda form: cleaning.texts_and_dates(form, day))
 
 
 def numbered_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +56,7 @@ def numbered_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def practice_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yes/no summaries of apps, ledgers, stock checks, ledger updates, records and goals."""
     data = Portfolio(spark, data_dir)
-
-    def flags(form: Form) -> DataFrame:
-        columns = indicators.practice_flags(data.scorecard(form))
-        return data.consenting(form).withColumns(columns).select("row_id", *columns)
-
-    return stack_forms(flags)
+    return _derived(data, lambda form: indicators.practice_flags(data.scorecard(form)))
 
 
 def farmer_loyalty_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +86,7 @@ def financial_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
 
     def trends(form: Form) -> DataFrame:
-        rows = indicators.with_financial_trends(data.consenting(form), form)
+        rows = derive(data.consenting(form), indicators.financial_trends(form))
         return to_rows(rows, ["row_id"], measures)
 
     return stack_forms(trends)
@@ -106,14 +97,13 @@ def cohort_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Portfolio(spark, data_dir)
 
     def terms(form: Form) -> DataFrame:
-        rows = indicators.with_financial_trends(
-            data.consenting(form), form, [form.cohort_trend_series]
-        )
+        trends = indicators.financial_trends(form, [form.cohort_trend_series])
+        rows = derive(data.consenting(form), trends)
         return rows.select(*_ROW, indicators.cohort_trend_terms(form))
 
     rows = stack_forms(terms)
     summed = attach(rows, rows.groupBy(*COHORT).agg(*indicators.cohort_sums()), COHORT)
-    return indicators.with_cohort_trend(summed)
+    return derive(summed, indicators.cohort_trend()).drop(*indicators.TREND_INPUTS)
 
 
 def sales_per_head_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +124,7 @@ def cash_reserve_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     A reserve that cannot be worked out is shown as 0, but does not enter the benchmarks.
     """
     interviews = Portfolio(spark, data_dir).interviews("ofp_cash_amnt", "ofp_monthlyexp")
-    rows = indicators.with_cash_reserve(cleaning.drop_refusals(interviews))
+    rows = derive(cleaning.drop_refusals(interviews), indicators.cash_reserve())
     rows = rows.select("form", *_ROW, "monthscashreserve")
     figures = benchmarks.indicator_summaries(rows, COHORT, ["monthscashreserve"]).select(
         *COHORT, *benchmarks.figures_by_form(lambda form: form.reserve_benchmark)
@@ -145,31 +135,24 @@ def cash_reserve_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_and_shed_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shed and land sizes in square metres, and those that the respondent said they know."""
     data = Portfolio(spark, data_dir)
-    converted = [f"{prefix}_size_converted" for prefix, _, _ in indicators.AREAS.values()]
-    shown = ("row_id", "shed_size_total", *converted, *indicators.AREAS)
-    return stack_forms(lambda form: indicators.with_areas(data.consenting(form), form).select(*shown))
+    return _derived(data, lambda form: indicators.areas(form, data.submissions(form).columns))
 
 
 def staffing_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid staff by sex, with a flag and a label for each kind of staff that a business lacks."""
     data = Portfolio(spark, data_dir)
-    flags = [f"{kind}_condition{end}" for kind in indicators.STAFF_KINDS for end in ("", "_label")]
 
     def staffing(form: Form) -> DataFrame:
-        names = ("empl_paid_men", "empl_paid_women", *flags)
-        unprefixed = (F.col(f"{form.staff_prefix}_{name}").alias(name) for name in names)
-        return indicators.with_staffing(data.consenting(form), form).select("row_id", *unprefixed)
+        staff = indicators.staffing(form)
+        rows = derive(data.consenting(form), staff).select("row_id", *derived_names(staff))
+        return rows.toDF(*(name.removeprefix(f"{form.staff_prefix}_") for name in rows.columns))
 
     return stack_forms(staffing)
 
 
 def truck_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Truck counts as report text, and whether anyone in the cohort owns a truck."""
-    data = Portfolio(spark, data_dir)
-    shown = (*_ROW, *(f"{name}_label" for name in schemas.TRUCK_COUNTS), "ofp_asset_truck")
-    rows = stack_forms(
-        lambda form: indicators.with_truck_labels(data.consenting(form), form).select(*shown)
-    )
+    rows = _derived(Portfolio(spark, data_dir), indicators.truck_labels, [*_ROW, "ofp_asset_truck"])
     owners = rows.groupBy(*COHORT).agg(indicators.cohort_truck_label())
     return attach(rows.drop("ofp_asset_truck"), owners, COHORT)
 
@@ -193,8 +176,8 @@ def yes_no_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Portfolio(spark, data_dir)
 
     def labelled(form: Form) -> DataFrame:
-        rows = cleaning.clean_answers(data.consenting(form), form, data.scorecard(form))
-        codebook = data.codebook(form)
+        rows, codebook = data.consenting(form), data.codebook(form)
+        rows = derive(rows, cleaning.cleaned_answers(form, data.scorecard(form), rows.columns))
         variables = labelling.yes_no_variables(rows, codebook)
         return labelling.labelled_answers(rows, ["row_id"], variables, form, codebook)
 
@@ -204,9 +187,13 @@ def yes_no_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_display_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The farmer table prepared for display, shown through one column of each kind of fill."""
     data = Portfolio(spark, data_dir)
-    rows = cleaning.clean_answers(data.consenting(FARMER), FARMER, presets.FARMER_SCORECARD)
-    rows = indicators.with_cash_reserve(indicators.with_financial_trends(rows, FARMER, [SALES]))
-    codebook = data.codebook(FARMER)
+    rows, codebook = data.consenting(FARMER), data.codebook(FARMER)
+    rows = derive(
+        rows,
+        cleaning.cleaned_answers(FARMER, presets.FARMER_SCORECARD, rows.columns),
+        indicators.cash_reserve(),
+        indicators.financial_trends(FARMER, [SALES]),
+    )
     decoded = labelling.decoded_variables(rows, FARMER, codebook)
     rows = labelling.with_labels(cleaning.tidy(rows, "businessname_final"), decoded, FARMER, codebook)
     return in_report_names(display.for_display(rows, FARMER, decoded), FARMER).select(
@@ -231,8 +218,20 @@ def report_display_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _derived(
+    data: Portfolio, derivation_of: Callable[[Form], Derivation], kept: Sequence[str] = ("row_id",)
+) -> DataFrame:
+    """Both forms' consenting rows, with the ``kept`` columns and those of one derivation."""
+
+    def rows_of(form: Form) -> DataFrame:
+        derivation = derivation_of(form)
+        return derive(data.consenting(form), derivation).select(*kept, *derived_names(derivation))
+
+    return stack_forms(rows_of)
+
+
 def _loyalty_ratios(data: Portfolio, form: Form) -> DataFrame:
     ratios = (ratio.name for ratio in form.loyalty_ratios)
-    rows = indicators.with_loyalty_ratios(data.consenting(form), form).select(*_ROW, *ratios)
+    rows = derive(data.consenting(form), indicators.loyalty_ratios(form)).select(*_ROW, *ratios)
     figures = benchmarks.indicator_benchmarks(rows, form.cohort, form.loyalty_benchmarks)
     return in_report_names(attach(rows, figures, form.cohort), form)

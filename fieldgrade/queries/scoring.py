@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldgrade.analysis import scorecard_audit
 from fieldgrade.forms import Form
-from fieldgrade.operators.reshape import stack_forms
-from fieldgrade.operators.scoring import points_by_question, score, with_wording
+from fieldgrade.operators.reshape import derive, derived_names, stack_forms
+from fieldgrade.operators.scoring import points_by_question, score, wording
 from fieldgrade.plans.portfolio import Portfolio
 from fieldgrade.scorecard import CATEGORY_COLUMNS, TOTAL_COLUMNS
 
@@ -29,17 +29,9 @@ def score_gates_and_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Portfolio(spark, data_dir)
 
     def worded(form: Form) -> DataFrame:
-        scorecard = data.scorecard(form)
-        return with_wording(score(data.consenting(form), scorecard), scorecard).select(
-            "row_id",
-            "total_sc",
-            "total_sc_final",
-            *(gate.status_column for gate in scorecard.gates),
-            "score_band",
-            "score_third",
-            "total_sc_grouping",
-            "total_sc_desc",
-        )
+        words = wording(data.scorecard(form))
+        rows = derive(score(data.consenting(form), data.scorecard(form)), words)
+        return rows.select("row_id", "total_sc", "total_sc_final", *derived_names(words))
 
     return stack_forms(worded)
 

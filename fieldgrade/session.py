@@ -10,6 +10,12 @@ _RUNTIME_SETTINGS = {
     # The JVM interprets methods above 8000 bytes instead of compiling them. A scorecard fused
     # into one method is larger, and scores about seven times slower than in separate methods.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Results are many small files of rows that are costly to process. At the default of 4 MB
+    # per file, Spark counts files rather than bytes and gives one task all the large ones.
+    "spark.sql.files.openCostInBytes": "128k",
+    # Inferring constraints takes longer than the work itself on hundreds of derived columns,
+    # and has nothing to offer joins in which null is a key like any other.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 _STARTUP_SETTINGS = {

@@ -15,10 +15,10 @@ that it wrote, so a run that fails leaves the earlier results, and repeating it
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from fieldgrade.cluster import checkpoint, exists, run_together
 from fieldgrade.forms import Form
 from fieldgrade.functions.text import quoted
+from fieldgrade.operators.skew import cluster_by
 
 FOLDER = "cohort"
 RUN_DATE = "run_date"
@@ -91,19 +92,18 @@ class Table:
 
         ``scope`` has the partition and key columns. A folder in it for which ``df`` has no rows
         is left holding only a marker. Small cohorts get one file and large ones many, after a
-        shuffle that ``clustered`` skips for rows that were read from such a table.
+        shuffle that ``clustered`` skips for rows that already lie that way.
         """
-        filed = self._filed(df)
-        written = filed.select(*self._folders).distinct()
-        due = self._stored_folders(written) if scope is None else self._filed(scope)
-
-        spread = filed if clustered else filed.hint("rebalance", *self._folders)
+        rows = df if clustered else cluster_by(df, [*self.partitions, *self.keys])
         options = _WRITE_OPTIONS[self.file_format]
-        replace_partitions(spread, self.path, self._folders, self.file_format, **options)
+        writes = [partial(self._write, self._filed(rows), self.file_format, options)]
 
+        written = self._filed(df).select(*self._folders).distinct()
+        due = self._stored_folders(written) if scope is None else self._filed(scope)
         if due is not None:
             markers = due.select(*self._folders).subtract(written).withColumn("value", F.lit(""))
-            replace_partitions(markers, self.path, self._folders, "text", **_EMPTY_MARKER)
+            writes.append(partial(self._write, markers, "text", _EMPTY_MARKER))
+        run_together(df.sparkSession, writes)
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The stored rows, given the schema that they were written with; none if never written."""
@@ -121,6 +121,9 @@ class Table:
     def _folders(self) -> list[str]:
         return [*self.partitions, FOLDER] if self.keys else list(self.partitions)
 
+    def _write(self, df: DataFrame, file_format: str, options: Mapping[str, str]) -> None:
+        replace_partitions(df, self.path, self._folders, file_format, **options)
+
     def _filed(self, df: DataFrame) -> DataFrame:
         return df.withColumn(FOLDER, cohort_folder(self.keys)) if self.keys else df
 
@@ -160,7 +163,7 @@ class Outputs:
         path = f"{self.history(zone, name).path}/{RUN_DATE}={run_date.isoformat()}"
         return Table(path, (), self.keys, _format_of(zone))
 
-    def publish(
+    def prepare(
         self,
         name: str,
         df: DataFrame,
@@ -168,35 +171,32 @@ class Outputs:
         scope: DataFrame | None = None,
         clustered: bool = False,
     ) -> Publication:
-        """Write ``df`` as both the day's and the latest result."""
-        publication = Publication(self, name, df, run_date, scope, clustered)
-        publication.write_both()
-        return publication
+        """Compute a result once for both its writes; see :meth:`Table.replace` for the options."""
+        rows = checkpoint(df if clustered else cluster_by(df, self.keys))
+        return Publication(self, name, rows, run_date, scope)
 
 
 @dataclass(frozen=True, eq=False)
 class Publication:
-    """A result and its two independent writes, each of which computes ``rows``.
-
-    ``scope`` and ``clustered`` are as in :meth:`Table.replace`.
-    """
+    """A computed result, and the two independent writes that publish it."""
 
     outputs: Outputs
     name: str
     rows: DataFrame
     run_date: date
-    scope: DataFrame | None = None
-    clustered: bool = False
+    scope: DataFrame | None
+
+    def publish(self) -> Publication:
+        """Write the result as both the day's and the latest one."""
+        run_together(self.rows.sparkSession, [self.write_dated, self.write_latest])
+        return self
 
     def write_dated(self) -> None:
         table = self.outputs.day("processed", self.name, self.run_date)
-        table.replace(self.rows, self.scope, self.clustered)
+        table.replace(self.rows, self.scope, clustered=True)
 
     def write_latest(self) -> None:
-        self.outputs.latest(self.name).replace(self._stamped, self.scope, self.clustered)
-
-    def write_both(self) -> None:
-        run_together(self.rows.sparkSession, [self.write_dated, self.write_latest])
+        self.outputs.latest(self.name).replace(self._stamped, self.scope, clustered=True)
 
     def read_latest(self) -> DataFrame:
         """The latest results as they are stored now, of all cohorts."""

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fieldgrade.forms import COHORT, Form
 from fieldgrade.functions.clock import clock_seconds, date_of, timestamp_of
 from fieldgrade.operators.cleaning import is_refusal
+from fieldgrade.operators.joins import Lookup
 from fieldgrade.operators.review import duration_totals, mean_durations
 from fieldgrade.sources.outputs import Outputs, column_names
 from fieldgrade.streaming.changelog import follow_interviews, refresh_groups
@@ -35,9 +36,9 @@ class LiveDurations:
     def job(self, interviews: DataFrame) -> DataStreamWriter:
         """The job over a stream of both forms' rows, with a ``form`` column."""
 
-        def publish(totals: DataFrame, touched: DataFrame) -> None:
+        def publish(totals: DataFrame, touched: Lookup) -> None:
             named = mean_durations(totals, COHORT).where(F.col("enumerator").isNotNull())
-            self.table.replace(named.select(*column_names(self.schema)), touched)
+            self.table.replace(named.select(*column_names(self.schema)), touched.figures)
 
         changes = duration_totals(interviews, COHORT).withColumn("live", F.lit(True))
         return refresh_groups(changes, COHORT, ("enumerator",), self.state_folder, publish)
@@ -64,7 +65,7 @@ class LiveProgress:
     def job(self, submissions: DataFrame) -> DataStreamWriter:
         """The job over a stream of one form's submissions."""
 
-        def publish(members: DataFrame, touched: DataFrame) -> None:
+        def publish(members: DataFrame, touched: Lookup) -> None:
             started = F.col("started")
             is_late = F.col("received_at") > timestamp_of(started + LATE_AFTER_SECONDS)
             days = members.groupBy(*self.cohort, date_of(started).alias("field_date")).agg(
@@ -73,7 +74,7 @@ class LiveProgress:
                 F.count_distinct("enumerator").alias("enumerators"),
                 F.count_if(is_late).alias("late_uploads"),
             )
-            self.table.replace(days, touched)
+            self.table.replace(days, touched.figures)
 
         timed = submissions.withColumn("started", clock_seconds(F.col("starttime")))
         changes = follow_interviews(timed, self.cohort, ["consent", "enumerator", "started"], F.min)

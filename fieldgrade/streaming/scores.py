@@ -8,21 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fieldgrade.codebook import Codebook
 from fieldgrade.forms import Form
 from fieldgrade.functions.clock import run_date
 from fieldgrade.operators import edits as editing
 from fieldgrade.operators.benchmarks import colour_counts, total_benchmarks
 from fieldgrade.operators.cleaning import is_refusal
-from fieldgrade.operators.joins import attach, join_on
+from fieldgrade.operators.joins import Lookup, attach, join_on
 from fieldgrade.operators.reshape import union_all
 from fieldgrade.operators.scoring import score
 from fieldgrade.operators.versions import VERSION_ORDER
+from fieldgrade.plans.publishing import Run, run_assessment
 from fieldgrade.scorecard import TOTAL_COLUMNS, Scorecard
 from fieldgrade.sources.outputs import Outputs, column_names
 from fieldgrade.streaming.changelog import ChangeLog, each_batch, follow_interviews, refresh_groups
@@ -35,6 +36,34 @@ _BENCHMARKS = (
 )
 
 
+def _now() -> datetime:
+    return datetime.now(timezone.utc)
+
+
+class LiveAssessment:
+    """All outputs of the batch assessment, kept equal to a run over the current interviews.
+
+    A batch reruns the assessment for the cohorts that its interviews are in or have been in.
+    The state holds whole interviews, so prefer :class:`LiveScores` where scores are enough.
+    """
+
+    def __init__(self, form: Form, scorecard: Scorecard, codebook: Codebook, root: str) -> None:
+        self.form, self.scorecard, self.codebook, self.root = form, scorecard, codebook, root
+        self.state_folder = f"{root}/state/{form.job}_live_assessment"
+
+    def job(self, submissions: DataFrame, clock: Callable[[], datetime] = _now) -> DataStreamWriter:
+        """The job over a stream of submissions; ``clock`` decides each batch's run date."""
+        cohort = self.form.cohort
+
+        def publish(members: DataFrame, touched: Lookup) -> None:
+            run = Run(self.form, self.root, clock(), only=touched)
+            run_assessment(run, members.select(submissions.columns), self.scorecard, self.codebook)
+
+        answers = submissions.drop(*_KEY, *VERSION_ORDER, *cohort).columns
+        changes = follow_interviews(submissions, cohort, answers, F.max)
+        return refresh_groups(changes, cohort, _KEY, self.state_folder, publish)
+
+
 class LiveScores:
     """Each current interview's scores beside its cohort's benchmarks, latest and dated.
 
@@ -51,18 +80,14 @@ class LiveScores:
             f"{form.respondent_key} string, {categories}, {_TOTALS}, {_BENCHMARKS}"
         )
 
-    def job(
-        self,
-        submissions: DataFrame,
-        clock: Callable[[], datetime] = partial(datetime.now, timezone.utc),
-    ) -> DataStreamWriter:
+    def job(self, submissions: DataFrame, clock: Callable[[], datetime] = _now) -> DataStreamWriter:
         """The job over a stream of submissions; ``clock`` decides each batch's run date."""
         cohort = self.form.cohort
 
-        def publish(members: DataFrame, touched: DataFrame) -> None:
+        def publish(members: DataFrame, touched: Lookup) -> None:
             scores = attach(members, total_benchmarks(members, cohort), cohort)
             scores = scores.select(*column_names(self.schema))
-            self.outputs.publish("live_scores", scores, run_date(clock()), touched)
+            self.outputs.prepare("live_scores", scores, run_date(clock()), touched.figures).publish()
 
         changes = _cohort_changes(submissions, self.form, self.scorecard)
         return refresh_groups(changes, cohort, _KEY, self.state_folder, publish)
@@ -85,10 +110,10 @@ class LiveBenchmarks:
         """The job over a stream of submissions."""
         cohort = self.form.cohort
 
-        def publish(members: DataFrame, touched: DataFrame) -> None:
+        def publish(members: DataFrame, touched: Lookup) -> None:
             colours = members.groupBy(*cohort).agg(*colour_counts())
             figures = join_on(colours, total_benchmarks(members, cohort), cohort)
-            self.table.replace(figures.select(*column_names(self.schema)), touched)
+            self.table.replace(figures.select(*column_names(self.schema)), touched.figures)
 
         changes = _cohort_changes(submissions, self.form, self.scorecard)
         return refresh_groups(changes, cohort, _KEY, self.state_folder, publish)
