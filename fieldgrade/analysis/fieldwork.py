@@ -117,14 +117,12 @@ def colocated_interviews(interviews: DataFrame, radius_metres: float = 30.0) ->
 def copied_answer_sheets(submissions: DataFrame, form: Form, scorecard: Scorecard) -> DataFrame:
     """Sets of identical coded answers that an enumerator gave for different respondents of a form.
 
-    A sheet is compared as the full text of its answers, so no two can collide as hashes could.
+    Sheets are compared answer by answer, so no two can collide as hashes could.
     """
     answers = scorecard.answer_columns(Kind.CHOICE, Kind.CHECKLIST)
-    sheet = F.array_join(F.array(*answers).cast("array<string>"), ",", "")
-    is_blank = F.coalesce(*answers).isNull()
-    sheets = current_versions(submissions.withColumn("sheet", F.when(~is_blank, sheet)))
+    sheets = drop_refusals(current_versions(submissions.withColumn("sheet", F.array(*answers))))
     groups = (
-        _with_named_enumerator(drop_refusals(sheets).where(F.col("sheet").isNotNull()))
+        _with_named_enumerator(sheets.where(F.array_max("sheet").isNotNull()))
         .groupBy(*form.cohort, "enumerator", "sheet")
         .agg(
             F.min("row_id").alias("first_row_id"),

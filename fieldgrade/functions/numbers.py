@@ -87,4 +87,6 @@ def parse_as(text: Column, sql_type: str) -> Column:
         return text
     if sql_type == "double":
         return F.when(text.rlike(_DECIMAL_NUMBER), finite_or_null(text.try_cast("double")))
-    return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(sql_type))
+    whole = F.substring_index(text, ".", 1).try_cast(sql_type)
+    # Most cells are a tick or the lack of one, and need no pattern.
+    return F.when(text == "0", 0).when(text == "1", 1).when(text.rlike(_WHOLE_NUMBER), whole)

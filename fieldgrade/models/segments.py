@@ -9,7 +9,8 @@ aggregation that returns a row per form and segment.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,8 +21,6 @@ from fieldgrade.operators.benchmarks import mean_score
 from fieldgrade.operators.running import by_identifier, number_rows
 from fieldgrade.scorecard import CATEGORY_COLUMNS
 
-Centres = Mapping[str, Sequence[Row]]
-
 
 def learn_segments(
     scored: DataFrame, segments: int = 4, tolerance: float = 0.01, max_passes: int = 100
@@ -34,23 +33,34 @@ def learn_segments(
     points = checkpoint(scored.select("form", "row_id", *CATEGORY_COLUMNS, "total_sc"))
     ranked = number_rows(points, ["form"], [F.col("total_sc"), *by_identifier("row_id")])
     run = F.floor((F.col("row_no") - 1) * segments / F.col("group_rows"))
-    centres = _by_form(_profiles(ranked.withColumn("segment", run)).collect())
+    seeds = _profiles(ranked.withColumn("segment", run)).collect()
+
+    # Rows belong to their nearest seed, and ``centres`` are the means that result.
+    by_seed, by_centre = _nearest("seeds", segments), _nearest("centres", segments)
+    arrivals = F.count_if(F.col("segment") != by_seed).alias("arrivals")
+
+    def beside(seeds: Sequence[Row], centres: Sequence[Row]) -> DataFrame:
+        constants = {"seeds": _constant(seeds, segments), "centres": _constant(centres, segments)}
+        return points.withColumns(constants)
 
-    assigned = points.withColumn("segment", _nearest(centres))
-    centres = _by_form(_profiles(assigned).collect())
+    def next_centres(seeds: Sequence[Row], centres: Sequence[Row]) -> list[Row]:
+        moved = beside(seeds, centres).withColumn("segment", by_centre)
+        return _profiles(moved, arrivals).collect()
+
+    centres = next_centres(seeds, seeds)
     for _ in range(max_passes):
-        moved = assigned.withColumnRenamed("segment", "before").withColumn("segment", _nearest(centres))
-        arrivals = F.count_if(F.col("segment") != F.col("before")).alias("arrivals")
-        following = _by_form(_profiles(moved, arrivals).collect())
-        if all(_share_moved(profiles) <= tolerance for profiles in following.values()):
+        following = next_centres(seeds, centres)
+        if all(_share_moved(own) <= tolerance for own in _by_form(following).values()):
             break
-        assigned, centres = points.withColumn("segment", _nearest(centres)), following
+        seeds, centres = centres, following
 
-    own = F.col("centre")
-    members = assigned.withColumn("centre", _own_centre(centres)).withColumns(
-        {"segment": own["number"], "centre_distance": F.sqrt(_squared_distance(own))}
+    centre = F.col("centre")
+    placed = beside(seeds, centres).withColumn("centre", F.col("centres")[by_seed])
+    members = placed.withColumns(
+        {"segment": centre["number"], "centre_distance": F.sqrt(_squared_distance(centre))}
     )
-    return members.select("form", "row_id", "total_sc", "segment", "centre_distance"), _profiles(members)
+    shown = ("form", "row_id", "total_sc", "segment", "centre_distance")
+    return members.select(*shown), _profiles(members)
 
 
 def _profiles(assigned: DataFrame, *more: Column) -> DataFrame:
@@ -58,37 +68,34 @@ def _profiles(assigned: DataFrame, *more: Column) -> DataFrame:
     return assigned.groupBy("form", "segment").agg(F.count("*").alias("respondents"), *means, *more)
 
 
-def _by_form(profiles: list[Row]) -> Centres:
-    ordered = sorted(profiles, key=lambda profile: (profile.total_sc, profile.segment))
-    return {form: [p for p in ordered if p.form == form] for form in sorted({p.form for p in ordered})}
+def _by_form(profiles: Sequence[Row]) -> dict[str, list[Row]]:
+    ordered = sorted(profiles, key=lambda p: (p.form, p.total_sc, p.segment))
+    return {form: list(own) for form, own in groupby(ordered, key=lambda p: p.form)}
 
 
 def _share_moved(profiles: Sequence[Row]) -> float:
     return sum(p.arrivals for p in profiles) / sum(p.respondents for p in profiles)
 
 
-def _centres_of_form(centres: Centres) -> Column:
-    """The row's form's centres, as an array. Passed as JSON, they are one constant in the plan."""
-    listed = {
-        form: [{**centre.asDict(), "number": number} for number, centre in enumerate(own, 1)]
-        for form, own in centres.items()
-    }
+def _constant(profiles: Sequence[Row], segments: int) -> Column:
+    """The centres of the row's form, indexed by segment and null for an empty one.
+
+    As one JSON constant they are data rather than code, so all passes share a compiled plan.
+    """
+    listed = {}
+    for form, own in _by_form(profiles).items():
+        numbered = {p.segment: {**p.asDict(), "number": n} for n, p in enumerate(own, start=1)}
+        listed[form] = [numbered.get(segment) for segment in range(segments)]
     fields = ", ".join(f"{name}: double" for name in CATEGORY_COLUMNS)
-    schema = f"map<string, array<struct<segment: bigint, number: int, {fields}>>>"
+    schema = f"map<string, array<struct<number: int, {fields}>>>"
     return F.from_json(F.lit(json.dumps(listed)), schema)[F.col("form")]
 
 
 def _squared_distance(centre: Column) -> Column:
-    return add_up(F.pow(F.col(name) - centre[name], 2) for name in CATEGORY_COLUMNS)
-
-
-def _nearest(centres: Centres) -> Column:
-    options = F.transform(
-        _centres_of_form(centres),
-        lambda centre: F.struct(_squared_distance(centre), centre["segment"].alias("segment")),
-    )
-    return F.array_min(options)["segment"]
+    gaps = (F.col(name) - centre[name] for name in CATEGORY_COLUMNS)
+    return add_up(gap * gap for gap in gaps)
 
 
-def _own_centre(centres: Centres) -> Column:
-    return F.filter(_centres_of_form(centres), lambda c: c["segment"] == F.col("segment"))[0]
+def _nearest(centres: str, segments: int) -> Column:
+    distances = F.array(*(_squared_distance(F.col(centres)[n]) for n in range(segments)))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

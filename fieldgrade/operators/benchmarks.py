@@ -36,6 +36,13 @@ class Measure:
     final_column: str
     final_prefix: str
 
+    @property
+    def names(self) -> dict[str, str]:
+        """What each figure of :func:`score_benchmarks` is called in a row per cohort."""
+        figures = ("avg", "min", "max", "median", "variance")
+        names = {f"score_{figure}": f"{self.prefix}_{figure}" for figure in figures}
+        return {**names, "score_topq": f"{self.final_prefix}_topq"}
+
 
 def category_measure(category: str) -> Measure:
     """The measure for one category's score."""
@@ -93,15 +100,14 @@ def cohort_benchmarks(
     """:func:`score_benchmarks` as one row per group, with columns such as ``total_sc_avg``."""
     cells = {"respondents": (measures[0].name, "respondents")}
     for measure in measures:
-        for figure in ("avg", "min", "max", "median", "variance"):
-            cells[f"{measure.prefix}_{figure}"] = (measure.name, f"score_{figure}")
-        cells[f"{measure.final_prefix}_topq"] = (measure.name, "score_topq")
+        cells.update({name: (measure.name, figure) for figure, name in measure.names.items()})
     return to_columns(score_benchmarks(tallies, keys), keys, "measure", cells)
 
 
 def total_benchmarks(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`cohort_benchmarks` of the total score alone."""
-    return cohort_benchmarks(score_tallies(scored, keys, [TOTAL]), keys, [TOTAL])
+    figures = score_benchmarks(score_tallies(scored, keys, [TOTAL]), keys)
+    return figures.drop("measure").withColumnsRenamed(TOTAL.names)
 
 
 def describe_scores(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:

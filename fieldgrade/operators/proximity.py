@@ -1,17 +1,18 @@
 """Exact neighbour counts within a radius, without listing the pairs in a crowded place.
 
 Rows are first merged into spots: one position, respondent and enumerator. Each spot then probes
-the grid cells that its radius touches. A cell with few spots is compared directly. A crowded
-one is judged by its bounding box: if the box is out of reach it is dropped, if it is wholly
-within reach its totals are added at once, and otherwise the probe moves on to the finer cells
-inside it. A probe also follows the few cells that could hold its nearest neighbour.
+the grid cells that its radius touches. A cell with few spots, a leaf, is compared directly. A
+crowded one is judged by its bounding box: if the box is out of reach it is dropped, if it is
+wholly within reach its totals are added at once, and otherwise the probe moves on to the finer
+cells inside it. A probe also follows the few cells that could hold its nearest neighbour.
 
-So a million forms filled in at one desk cost a few lookups each, not a million comparisons each.
+So a million forms filled in at one desk cost some dozens of lookups each, not a million.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,39 +37,16 @@ def with_neighbours(
 ) -> DataFrame:
     """The rows with another respondent of their group within ``radius`` metres.
 
-    ``points`` has a ``row_id`` that is unique in its group, ``latitude``, ``longitude``,
-    ``respondent_key`` and ``enumerator``. The result adds ``neighbours``, ``same_enumerator``
-    and ``nearest_metres``. ``spots_per_leaf`` affects speed only.
+    ``points`` has ``latitude``, ``longitude``, a non-null ``respondent_key`` and ``enumerator``.
+    The result adds ``neighbours``, ``same_enumerator`` and ``nearest_metres``.
+    ``spots_per_leaf`` affects speed only.
     """
-    points = checkpoint(points.withColumn("group", F.struct(F.lit(0).alias("all"), *keys)))
+    points = checkpoint(points.withColumn("group", F.struct(*keys)))
     spots = points.groupBy("group", *_SPOT).agg(F.count("*").alias("rows"))
     spots = spots.withColumns(cartesian("latitude", "longitude"))
     spots = checkpoint(spots.select("group", F.struct(*_SPOT, *AXES, "rows").alias("spot")))
-
-    side = radius * _FIRST_CELL_IN_RADII
-    probes, members, findings = _first_probes(spots, radius, side), spots, []
-    while True:
-        members = members.withColumn("cell", _cell_of(side))
-        cells = _describe_cells(members, side, spots_per_leaf)
-        crowded = Lookup(cells.where(~F.col("is_leaf")).select(*_CELL), _CELL)
-        if crowded.is_empty and not findings:
-            findings.append(_compare_directly(probes, members, radius))
-            break
-        met = checkpoint(_meet(probes, cells, radius))
-        leaf_members = crowded.onto(members, "left_anti")
-        findings.append(_compare_directly(met.where("is_leaf"), leaf_members, radius))
-        if crowded.is_empty:
-            break
-        members = checkpoint(crowded.onto(members, "left_semi"))
-        met = met.where(~F.col("is_leaf"))
-        findings += [_count_whole_cells(met, members), _nearest_in_single_positions(met)]
-        probes = _finer_probes(met)
-        if probes.isEmpty():
-            break
-        side /= _REFINEMENT
-
     totals = (
-        union_all(findings)
+        union_all(_findings(spots, radius, spots_per_leaf))
         .groupBy("group", *(F.col("probe")[name].alias(name) for name in _SPOT))
         .agg(
             F.sum("neighbours").alias("neighbours"),
@@ -80,6 +58,33 @@ def with_neighbours(
     return attach(points, totals, ["group", *_SPOT], "inner").drop("group")
 
 
+def _findings(spots: DataFrame, radius: float, spots_per_leaf: int) -> Iterator[DataFrame]:
+    """Descend the grid, yielding rows that each hold part of a probe's counts or a distance.
+
+    A probe is ``counted`` inside a cell whose totals it has already taken, and goes on there
+    only to find its nearest neighbour.
+    """
+    side = radius * _FIRST_CELL_IN_RADII
+    probes = _first_probes(spots, radius, side)
+    for depth in count():
+        spots = spots.withColumn("cell", _cell_of(side))
+        side /= _REFINEMENT
+        crowded = _crowded_cells(spots, spots_per_leaf, side)
+        if depth > 0 or not crowded.is_empty:
+            probes = checkpoint(_judge(probes, _bounding_boxes(spots), radius))
+        yield _compare_directly(probes, crowded.onto(spots, "left_anti"), radius)
+        if crowded.is_empty:
+            return
+
+        spots = checkpoint(crowded.onto(spots, "left_semi"))
+        judged = crowded.onto(probes, "inner")
+        yield _count_whole_cells(judged, spots)
+        yield judged.where("is_position AND within").select("group", "probe", "metres")
+        probes = _finer_probes(judged)
+        if probes.isEmpty():
+            return
+
+
 def _cell_of(side: float) -> Column:
     return F.struct(*(F.floor(F.col("spot")[axis] / side).alias(axis) for axis in AXES))
 
@@ -95,61 +100,73 @@ def _first_probes(spots: DataFrame, radius: float, side: float) -> DataFrame:
         F.struct(*AXES).alias("cell"),
         F.col("spot").alias("probe"),
         F.lit(False).alias("counted"),
+        F.lit(reach).alias("nearest_seen"),
+    )
+
+
+def _crowded_cells(spots: DataFrame, spots_per_leaf: int, finer_side: float) -> Lookup:
+    """The cells that are no leaves, with those of their 64 finer cells that hold a spot."""
+    finer = spots.groupBy(*_CELL, _cell_of(finer_side).alias("finer_cell")).count()
+    cells = finer.groupBy(*_CELL).agg(
+        F.sum("count").alias("spots"), F.collect_list("finer_cell").alias("finer_cells")
     )
+    return Lookup(cells.where(F.col("spots") > spots_per_leaf).drop("spots"), _CELL)
 
 
-def _describe_cells(members: DataFrame, side: float, spots_per_leaf: int) -> DataFrame:
-    """Each cell's bounding box, range of respondents, and finer cells (at most 64)."""
+def _bounding_boxes(spots: DataFrame) -> DataFrame:
+    """Each cell's box, and a spot each of its ``first`` and ``last`` respondent."""
     spot = F.col("spot")
-    cells = members.groupBy(*_CELL).agg(
-        (F.count("*") <= spots_per_leaf).alias("is_leaf"),
+    by_respondent = F.struct("spot.respondent_key", "spot.latitude", "spot.longitude")
+    cells = spots.groupBy(*_CELL).agg(
         F.struct(*(F.min(spot[axis]).alias(axis) for axis in AXES)).alias("low"),
         F.struct(*(F.max(spot[axis]).alias(axis) for axis in AXES)).alias("high"),
-        F.min(F.struct("spot.respondent_key", "spot.latitude", "spot.longitude")).alias("first"),
-        F.max(F.struct("spot.respondent_key", "spot.latitude", "spot.longitude")).alias("last"),
-        F.collect_set(_cell_of(side / _REFINEMENT)).alias("finer_cells"),
+        F.min(by_respondent).alias("first"),
+        F.max(by_respondent).alias("last"),
     )
     extent = F.greatest(*(F.col("high")[axis] - F.col("low")[axis] for axis in AXES))
     return cells.withColumn("is_position", extent <= _RESOLUTION_METRES)
 
 
-def _meet(probes: DataFrame, cells: DataFrame, radius: float) -> DataFrame:
-    """Keep the probes whose cell still matters, for its count or for the nearest neighbour."""
+def _judge(probes: DataFrame, boxes: DataFrame, radius: float) -> DataFrame:
+    """Keep the probes whose cell still matters, and mark those that have it wholly ``within``.
+
+    ``metres`` is the distance to some spot of another respondent in the cell. The least of
+    these so far rules out the cells that lie further away as holders of the nearest neighbour.
+    """
     probe, reach = F.col("probe"), chord(radius)
     least, greatest = distances_to_box(probe, F.col("low"), F.col("high"))
-    # A spot of another respondent in the cell, if there is any.
-    witness = F.coalesce(
-        *(
-            F.when(F.col(end)["respondent_key"] != probe["respondent_key"], F.col(end))
-            for end in ("first", "last")
-        )
-    )
-    metres = F.when(F.col("witness").isNotNull(), surface_metres(probe, F.col("witness")))
-    met = attach(probes, cells, _CELL, "inner").withColumns({"least": least, "witness": witness})
-    met = met.where(F.col("least") <= reach + _MARGIN_METRES).withColumn("metres", metres)
-
-    nearest_witness = F.min("metres").over(Window.partitionBy("group", "probe"))
+    ends = F.col("first"), F.col("last")
+    other = F.coalesce(*(F.when(e["respondent_key"] != probe["respondent_key"], e) for e in ends))
     within = F.when(F.col("is_position"), F.col("metres") <= radius).otherwise(
         greatest <= reach - _MARGIN_METRES
     )
-    judged = met.where(F.col("metres").isNotNull()).select(
-        *_CELL,
-        "probe",
-        "counted",
-        "is_leaf",
-        "is_position",
-        "metres",
-        F.when(~F.col("is_leaf"), F.col("finer_cells")).alias("finer_cells"),
-        within.alias("within"),
-        (F.col("least") <= nearest_witness + _RESOLUTION_METRES).alias("may_be_nearest"),
+    measured = (
+        attach(probes, boxes, _CELL, "inner")
+        .withColumns({"least": least, "other": other})
+        .where((F.col("least") <= reach + _MARGIN_METRES) & F.isnotnull("other") & _is_open())
+        .withColumn("metres", surface_metres(probe, F.col("other")))
+        .withColumn("within", within)
+        .drop("low", "high", "first", "last", "other")
     )
-    return judged.where(~F.col("counted") | F.col("may_be_nearest"))
+    nearest = F.least("nearest_seen", F.min("metres").over(Window.partitionBy("group", "probe")))
+    return measured.withColumn("nearest_seen", nearest).where(_is_open())
+
+
+def _is_open() -> Column:
+    return ~F.col("counted") | (F.col("least") <= F.col("nearest_seen") + _RESOLUTION_METRES)
 
 
-def _compare_directly(probes: DataFrame, members: DataFrame, radius: float) -> DataFrame:
-    """Measure from each probe to each of the bounded number of spots in its leaf cell."""
+def _finer_probes(judged: DataFrame) -> DataFrame:
+    taken = judged.withColumn("counted", F.col("counted") | F.col("within"))
+    return taken.where(~F.col("is_position") & _is_open()).select(
+        "group", F.explode("finer_cells").alias("cell"), "probe", "counted", "nearest_seen"
+    )
+
+
+def _compare_directly(probes: DataFrame, leaf_spots: DataFrame, radius: float) -> DataFrame:
+    """Measure from each probe of a leaf to each of the bounded number of spots in it."""
     probe, spot = F.col("probe"), F.col("spot")
-    pairs = attach(probes.select(*_CELL, "probe", "counted"), members, _CELL, "inner")
+    pairs = attach(probes.select(*_CELL, "probe", "counted"), leaf_spots, _CELL, "inner")
     rows = F.when(F.col("counted"), 0).otherwise(spot["rows"])
     same_enumerator = F.when(probe["enumerator"] == spot["enumerator"], rows).otherwise(0)
     measured = pairs.where(probe["respondent_key"] != spot["respondent_key"]).select(
@@ -162,11 +179,11 @@ def _compare_directly(probes: DataFrame, members: DataFrame, radius: float) -> D
     return measured.where(F.col("metres") <= radius)
 
 
-def _count_whole_cells(met: DataFrame, members: DataFrame) -> DataFrame:
-    """Count cells that lie wholly within reach: all their rows, less the probe's own respondent's."""
+def _count_whole_cells(judged: DataFrame, spots: DataFrame) -> DataFrame:
+    """Count the cells wholly within reach: all their rows, less the probe's own respondent's."""
     tag = ["by_respondent", "by_enumerator", "respondent_key", "enumerator"]
-    tallies = _tagged(members, "spot").groupBy(*_CELL, *tag).agg(F.sum("spot.rows").alias("rows"))
-    due = _tagged(met.where(F.col("within") & ~F.col("counted")), "probe")
+    tallies = _tagged(spots, "spot").groupBy(*_CELL, *tag).agg(F.sum("spot.rows").alias("rows"))
+    due = _tagged(judged.where("within AND NOT counted"), "probe")
     signed = F.when(F.col("by_respondent"), -F.col("rows")).otherwise(F.col("rows"))
     return attach(due, tallies, [*_CELL, *tag], "inner").select(
         "group",
@@ -189,15 +206,3 @@ def _tagged(df: DataFrame, spot: str) -> DataFrame:
         for by_enumerator in (False, True)
     )
     return to_rows(df, [*_CELL, spot], tags)
-
-
-def _nearest_in_single_positions(met: DataFrame) -> DataFrame:
-    return met.where(F.col("is_position") & F.col("within")).select("group", "probe", "metres")
-
-
-def _finer_probes(met: DataFrame) -> DataFrame:
-    counted = F.col("counted") | F.col("within")
-    open_cells = met.where(~F.col("is_position") & (~counted | F.col("may_be_nearest")))
-    return open_cells.select(
-        "group", F.explode("finer_cells").alias("cell"), "probe", counted.alias("counted")
-    )

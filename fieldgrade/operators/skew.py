@@ -65,3 +65,9 @@ class KeySplit:
 def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows together, as far as that leaves the tasks evenly loaded."""
     return KeySplit(rows, keys).spread(rows)
+
+
+def cluster_figures(figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`cluster_by` without its count, for aggregates that have few rows per key."""
+    cores = figures.sparkSession.sparkContext.defaultParallelism
+    return figures.repartition(cores, F.xxhash64(*keys))

@@ -15,6 +15,7 @@ from fieldgrade.operators import edits as editing
 from fieldgrade.operators.benchmarks import total_benchmarks
 from fieldgrade.operators.joins import Lookup
 from fieldgrade.operators.reshape import stack_forms, union_all
+from fieldgrade.operators.skew import cluster_figures
 from fieldgrade.operators.versions import current_versions
 from fieldgrade.plans.assessment import final_scores
 from fieldgrade.plans.portfolio import Portfolio
@@ -31,7 +32,7 @@ def merge_edits(portfolio: Portfolio, edits: DataFrame, root: str) -> dict[Form,
     def write_corrected(form: Form) -> DataFrame:
         table = Table(f"{root}/corrected/{form.name}_submissions", ("form",))
         current = current_versions(_submissions(portfolio, form))
-        return table.stored(editing.corrected(current, net_edits), clustered=True)
+        return table.stored(editing.corrected(current, net_edits))
 
     def write_rejected() -> None:
         rejected = editing.rejected_edits(edits, portfolio.interviews())
@@ -91,12 +92,13 @@ class ScoreBoard:
             return scores.withColumnRenamed(form.respondent_key, "respondent_key")
 
         scores = checkpoint(stack_forms(scores_of))
-        tables = {"cohort_benchmarks": total_benchmarks(scores, COHORT), "current_scores": scores}
-
-        def publish(name: str) -> Publication:
-            return Outputs(self.root, COHORT).prepare(name, tables[name], day, scope).publish()
-
-        return run_together(self.portfolio.spark, (partial(publish, name) for name in tables))[0]
+        prepare = partial(Outputs(self.root, COHORT).prepare, run_date=day, scope=scope)
+        figures = cluster_figures(total_benchmarks(scores, COHORT), COHORT)
+        steps = [
+            lambda: prepare("cohort_benchmarks", figures, clustered=True).publish(),
+            lambda: prepare("current_scores", scores).publish(),
+        ]
+        return run_together(self.portfolio.spark, steps)[0]
 
 
 def _submissions(portfolio: Portfolio, form: Form) -> DataFrame:

@@ -18,6 +18,10 @@ _RUNTIME_SETTINGS = {
     "spark.sql.constraintPropagation.enabled": "false",
 }
 
+# A table's cohort folders are listed by a task per core, where Spark would start one per folder.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_LISTING_TASKS = 16
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site per expression takes seconds for a report of 450 columns.
@@ -29,7 +33,8 @@ _STARTUP_SETTINGS = {
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings to a session, except those that it has already set."""
-    for name, value in _RUNTIME_SETTINGS.items():
+    listing_tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+    for name, value in {**_RUNTIME_SETTINGS, _LISTING_TASKS: str(listing_tasks)}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -31,7 +31,6 @@ from fieldgrade.operators.skew import cluster_by
 
 FOLDER = "cohort"
 RUN_DATE = "run_date"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 # Quotes are doubled, and line breaks and outer white space are kept, so text survives unchanged.
 _CSV_DIALECT = {
@@ -94,13 +93,13 @@ class Table:
         is left holding only a marker. Small cohorts get one file and large ones many, after a
         shuffle that ``clustered`` skips for rows that already lie that way.
         """
-        rows = df if clustered else cluster_by(df, [*self.partitions, *self.keys])
+        rows = df if clustered or not self.keys else cluster_by(df, [*self.partitions, *self.keys])
         options = _WRITE_OPTIONS[self.file_format]
         writes = [partial(self._write, self._filed(rows), self.file_format, options)]
 
-        written = self._filed(df).select(*self._folders).distinct()
-        due = self._stored_folders(written) if scope is None else self._filed(scope)
+        due = self._stored_folders(df.sparkSession) if scope is None else self._filed(scope)
         if due is not None:
+            written = self._filed(df).select(*self._folders).distinct()
             markers = due.select(*self._folders).subtract(written).withColumn("value", F.lit(""))
             writes.append(partial(self._write, markers, "text", _EMPTY_MARKER))
         run_together(df.sparkSession, writes)
@@ -112,9 +111,9 @@ class Table:
         rows = reader.format(self.file_format).load(paths)
         return rows.selectExpr(*map(quoted, column_names(schema)))
 
-    def stored(self, df: DataFrame, clustered: bool = False) -> DataFrame:
+    def stored(self, df: DataFrame) -> DataFrame:
         """Replace the whole table with ``df``, and read it back."""
-        self.replace(df, clustered=clustered)
+        self.replace(df)
         return self.read(df.sparkSession, df.schema)
 
     @property
@@ -127,12 +126,13 @@ class Table:
     def _filed(self, df: DataFrame) -> DataFrame:
         return df.withColumn(FOLDER, cohort_folder(self.keys)) if self.keys else df
 
-    def _stored_folders(self, like: DataFrame) -> DataFrame | None:
-        """The folders that hold data before the write, found without opening a file."""
-        if not exists(like.sparkSession, self.path):
+    def _stored_folders(self, spark: SparkSession) -> DataFrame | None:
+        """The folders that hold data before the write, if any, found without opening a file."""
+        if not exists(spark, self.path):
+            return None
+        files = spark.read.format("binaryFile").load(self.path)
+        if not set(self._folders) <= set(files.columns):
             return None
-        reader = like.sparkSession.read.schema(f"{BINARY_FILE_SCHEMA}, {like.schema.toDDL()}")
-        files = reader.format("binaryFile").load(self.path)
         return checkpoint(files.select(*self._folders).distinct())
 
 

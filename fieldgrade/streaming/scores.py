@@ -22,11 +22,12 @@ from fieldgrade.operators.cleaning import is_refusal
 from fieldgrade.operators.joins import Lookup, attach, join_on
 from fieldgrade.operators.reshape import union_all
 from fieldgrade.operators.scoring import score
+from fieldgrade.operators.skew import cluster_by, cluster_figures
 from fieldgrade.operators.versions import VERSION_ORDER
 from fieldgrade.plans.publishing import Run, run_assessment
 from fieldgrade.scorecard import TOTAL_COLUMNS, Scorecard
-from fieldgrade.sources.outputs import Outputs, column_names
-from fieldgrade.streaming.changelog import ChangeLog, each_batch, follow_interviews, refresh_groups
+from fieldgrade.sources.outputs import Outputs, Table, column_names
+from fieldgrade.streaming.changelog import follow_interviews, refresh_groups
 
 _KEY = ("submission_key",)
 _TOTALS = "total_sc double, total_sc_final double, total_sc_categ string"
@@ -113,7 +114,8 @@ class LiveBenchmarks:
         def publish(members: DataFrame, touched: Lookup) -> None:
             colours = members.groupBy(*cohort).agg(*colour_counts())
             figures = join_on(colours, total_benchmarks(members, cohort), cohort)
-            self.table.replace(figures.select(*column_names(self.schema)), touched.figures)
+            figures = cluster_figures(figures.select(*column_names(self.schema)), cohort)
+            self.table.replace(figures, touched.figures, clustered=True)
 
         changes = _cohort_changes(submissions, self.form, self.scorecard)
         return refresh_groups(changes, cohort, _KEY, self.state_folder, publish)
@@ -123,14 +125,16 @@ class LiveBenchmarks:
 
 
 class LiveEditedScores:
-    """Each interview's score after the edits so far, upserted or deleted row by row.
+    """Each interview's score after the edits so far.
 
-    An edit waits in the state for its interview, and applies to later versions of it too.
+    An edit waits in the state for its interview, and applies to later versions of it too. The
+    table is split into ``shards`` by a hash of the key, which no edit can change, and a batch
+    rewrites the shards that it touches. Their number must stay the same for an output root.
     """
 
-    def __init__(self, form: Form, scorecard: Scorecard, root: str) -> None:
-        self.form, self.scorecard = form, scorecard
-        self.table = ChangeLog(f"{root}/realtime/{form.job}_edited_scores", _KEY, ())
+    def __init__(self, form: Form, scorecard: Scorecard, root: str, shards: int = 16) -> None:
+        self.form, self.scorecard, self.shards = form, scorecard, shards
+        self.table = Table(f"{root}/realtime/{form.job}_edited_scores", ("shard",))
         self.state_folder = f"{root}/state/{form.job}_edited_scores"
         fields = ", ".join(f"{name} {sql_type}" for name, sql_type in editing.EDITABLE.items())
         self.schema = f"submission_key string, row_id bigint, {fields}, {_TOTALS}"
@@ -145,18 +149,22 @@ class LiveEditedScores:
             .groupBy(*_KEY)
             .agg(F.max("version").alias("version"), *editing.correction_aggregates())
         )
-        return each_batch(interviews, self.state_folder, self._upsert)
+
+        def publish(members: DataFrame, touched: Lookup) -> None:
+            self.table.replace(cluster_by(members, ["shard"]), touched.figures)
+
+        return refresh_groups(self._scores(interviews), ("shard",), _KEY, self.state_folder, publish)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark, self.schema)
 
-    def _upsert(self, interviews: DataFrame, batch_id: int) -> None:
+    def _scores(self, interviews: DataFrame) -> DataFrame:
         arrived = interviews.where(F.col("version").isNotNull()).select("*", "version.*")
-        scored = score(editing.with_edited_fields(arrived), self.scorecard)
-        live = ~F.col("deleted") & ~is_refusal()
-        # A deleted or refused interview leaves its key in the table, and none of its answers.
-        cells = (F.when(live, F.col(name)).alias(name) for name in column_names(self.schema)[1:])
-        self.table.write(scored.select(*_KEY, *cells, live.alias("live")), batch_id)
+        return score(editing.with_edited_fields(arrived), self.scorecard).select(
+            *column_names(self.schema),
+            F.pmod(F.xxhash64(*_KEY), F.lit(self.shards)).alias("shard"),
+            (~F.col("deleted") & ~is_refusal()).alias("live"),
+        )
 
 
 def _cohort_changes(submissions: DataFrame, form: Form, scorecard: Scorecard) -> DataFrame:

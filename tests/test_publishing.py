@@ -75,9 +75,11 @@ def test_a_run_for_one_cohort_leaves_the_files_of_the_others(spark, root):
     assert files_under(root) == southern
 
 
-def test_a_cohort_without_rows_is_no_error(spark, root):
-    run = Run(FARMER, root, RUN_AT, only=("Nowhere", "Baseline"))
-    assert run_scoring(run, submissions(spark, FARMER, {}), FARMER_SCORECARD).read_latest().isEmpty()
+def test_a_cohort_without_rows_is_no_error_for_this_run_or_the_next(spark, root):
+    rows = submissions(spark, FARMER, {})
+    for only, published in [(("Nowhere", "Baseline"), 0), (None, 1)]:
+        run = Run(FARMER, root, RUN_AT, only)
+        assert run_scoring(run, rows, FARMER_SCORECARD).read_latest().count() == published
 
 
 def test_nothing_is_written_if_columns_are_missing(spark, root):
