@@ -16,10 +16,8 @@ def money_quartiles(consenting: DataFrame, accuracy: int = 2000) -> DataFrame:
 
     A quartile's rank is off by about ``1 / accuracy`` of the number of values at most.
     """
-    amounts = (
-        {"measure": series.measure, "value": F.try_divide(zero_as_null(F.col(series.nearest)), "heads")}
-        for series in MONEY_SERIES
-    )
+    given = {series.measure: zero_as_null(F.col(series.nearest)) for series in MONEY_SERIES}
+    amounts = ({"measure": name, "value": F.try_divide(given[name], "heads")} for name in given)
     fractions = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
     sketched = (
         to_rows(consenting, COHORT, amounts)

@@ -28,7 +28,9 @@ _ROW = ("form", "row_id", "project", "phase_pl", "enumerator")
 def enumerator_review(scored: DataFrame) -> DataFrame:
     """Per cohort and tidied enumerator: workload, refusals, usual length, and mean scores."""
     keys = [*COHORT, "enumerator"]
-    if_consenting = (F.when(~is_refusal(), F.col(n)).alias(n) for n in ("duration", "total_sc_final"))
+    if_consenting = (
+        F.when(~is_refusal(), F.col(n)).alias(n) for n in ("duration", "total_sc_final")
+    )
     current = tidy(current_versions(scored), "enumerator")
     rows = checkpoint(current.select(*keys, "consent", *if_consenting))
 

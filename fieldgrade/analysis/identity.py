@@ -23,7 +23,9 @@ def identity_groups(consenting: DataFrame) -> DataFrame:
     """
     rows = consenting.where(F.col("respondent_key").isNotNull())
     digits = F.array(*(F.regexp_replace(phone, "[^0-9]", "") for phone in PHONES))
-    phones = rows.select("form", F.col("respondent_key").alias("node"), F.explode(digits).alias("phone"))
+    phones = rows.select(
+        "form", F.col("respondent_key").alias("node"), F.explode(digits).alias("phone")
+    )
     phones = checkpoint(phones.where(F.col("phone").rlike(_REAL_NUMBER)).distinct())
     shared = (
         phones.groupBy("form", "phone")

@@ -126,7 +126,8 @@ def raked_endline(respondents: DataFrame, large_from: int = 100, sweeps: int = 2
     cell = 3 * flag(normalize_title(F.col("resp_sex_pl")) == "Female") + F.col("size")
 
     def by_cell(phase: str, column: str) -> Column:
-        return F.array(*(_phase_sum(phase, F.when(F.col("cell") == n, F.col(column))) for n in _CELLS))
+        in_cell = (F.when(F.col("cell") == n, F.col(column)) for n in _CELLS)
+        return F.array(*(_phase_sum(phase, value) for value in in_cell))
 
     projects = (
         counted.withColumn("cell", cell)
@@ -154,7 +155,10 @@ def raked_endline(respondents: DataFrame, large_from: int = 100, sweeps: int = 2
     return projects.withColumn("weights", fitted).select(
         *PROJECT,
         *(f"{name}_rows" for name in ENDS),
-        *(mean_of_tenths(F.col(f"{n}_tenths"), F.col(f"{n}_rows")).alias(f"{n}_mean") for n in ENDS),
+        *(
+            mean_of_tenths(F.col(f"{n}_tenths"), F.col(f"{n}_rows")).alias(f"{n}_mean")
+            for n in ENDS
+        ),
         mean_of_tenths(weighted("scores"), weighted("counts")).alias("raked_endline_mean"),
         F.try_divide(F.pow(weighted("counts"), 2), weighted("counts", 2)).alias("effective_rows"),
     )

@@ -34,13 +34,13 @@ def token_match_changes(df: DataFrame, scorecard: Scorecard, question_name: str)
     takes whole tokens only, and gives nothing for a missing answer.
     """
     question = scorecard.question(question_name)
-    strict = scorecard.with_question(replace(question, kind=Kind.FIRST_TOKEN))
+    by_token = replace(question, kind=Kind.FIRST_TOKEN)
     outcome = [question.points_column, "total_sc_final", "total_sc_categ"]
-    differing = df.where(question_points(question) != question_points(strict.question(question_name)))
+    differing = df.where(question_points(question) != question_points(by_token))
     published = score(differing, scorecard).select(
         "row_id", *scorecard.columns, F.struct(*outcome).alias("published")
     )
-    return score(published, strict).select(
+    return score(published, scorecard.with_question(by_token)).select(
         "row_id",
         question.rules[0].column,
         F.col("published")[question.points_column].alias("substring_points"),
@@ -60,7 +60,9 @@ def checklist_losses(df: DataFrame, keys: Sequence[str], scorecard: Scorecard) -
             "weight": question.weight * category.weight,
             "is_wiped": question_points(question).isNull(),
             "is_started": any_of(F.isnotnull(rule.column) for rule in question.rules),
-            "earned": score_checklist((or_zero(rule.column), rule.points) for rule in question.rules),
+            "earned": score_checklist(
+                (or_zero(rule.column), rule.points) for rule in question.rules
+            ),
         }
         for category, question in scorecard.entries
         if question.kind is Kind.CHECKLIST
@@ -123,7 +125,9 @@ def weight_sensitivity(
     rescored = scenarios.withColumn("total", total_score(map(reweighted, names))).withColumn(
         "final", final_score(F.col("total"), scorecard)
     )
-    before, after = (band(F.col(name), BAND_CUTS, [1, 2, 3]) for name in ("total_sc_final", "final"))
+    before, after = (
+        band(F.col(name), BAND_CUTS, [1, 2, 3]) for name in ("total_sc_final", "final")
+    )
     return rescored.groupBy(*keys, "stressed_category").agg(
         F.count("*").alias("respondents"),
         mean_score("total_sc_final").alias("base_mean"),

@@ -1,5 +1,4 @@
-"""The command line: ``python -m fieldgrade <command>``, or this package's ``__main__.py`` under
-``spark-submit``."""
+"""The command line: ``python -m fieldgrade <command>``."""
 
 from __future__ import annotations
 
@@ -54,7 +53,7 @@ _OPTIONS = {
     "--codebook": dict(required=True, help="the form's label sheet, as CSV or Parquet"),
     "--rules": dict(help="a scorecard table, as CSV or Parquet; default: the standard scorecards"),
     "--cohort": dict(nargs=2, metavar=("PROJECT", "PHASE"), help="run this cohort only"),
-    "--at": dict(type=datetime.fromisoformat, help="the run's time, UTC unless stated; default: now"),
+    "--at": dict(type=datetime.fromisoformat, help="the run's time in UTC; default: now"),
     "--every": dict(help='keep running, such as every "5 seconds"; default: catch up and stop'),
     "--output": dict(required=True, help="the folder to write under"),
 }

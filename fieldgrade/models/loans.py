@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldgrade.cluster import checkpoint
 from fieldgrade.functions.numbers import add_up, or_zero, round_even
 from fieldgrade.operators.scoring import score
-from fieldgrade.scorecard import Question, Scorecard
+from fieldgrade.scorecard import Scorecard
 
 # Answers that give the outcome away, and so may not enter a predictor.
 _OUTCOME_ANSWERS = {"ofp_borrowed", "ofp_borrowed_issues", "ofp_borrowed_lender"}
@@ -26,7 +26,7 @@ def with_predictors(submissions: DataFrame, scorecard: Scorecard) -> DataFrame:
     """
     practices, finance = [F.lit(0.0)], [F.lit(0.0)]
     for category in scorecard.categories:
-        fair = [question for question in category.questions if not _reveals_outcome(question)]
+        fair = [q for q in category.questions if _OUTCOME_ANSWERS.isdisjoint(q.columns)]
         if len(fair) == len(category.questions):
             practices.append(F.col(category.column))
         else:
@@ -62,7 +62,8 @@ def fit_loan_model(rows: DataFrame) -> LogisticRegressionModel:
 def loan_probabilities(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Each row's ``probability`` of having borrowed, beside the known outcome."""
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(_with_features(rows)).select("row_id", "borrowed", "is_training", probability)
+    predicted = model.transform(_with_features(rows))
+    return predicted.select("row_id", "borrowed", "is_training", probability)
 
 
 def train_and_score(current: DataFrame, model_path: str) -> DataFrame:
@@ -72,11 +73,6 @@ def train_and_score(current: DataFrame, model_path: str) -> DataFrame:
     return loan_probabilities(rows, LogisticRegressionModel.load(model_path))
 
 
-def _reveals_outcome(question: Question) -> bool:
-    read = {name for rule in question.rules for name in (rule.column, rule.zero_if, rule.applies_if)}
-    return not _OUTCOME_ANSWERS.isdisjoint({*read, question.base})
-
-
 def _on_scale(points: Column) -> Column:
     """Points to one decimal, held to the scale so that a mistyped count has no leverage."""
     return F.greatest(F.least(round_even(points, 1), F.lit(_FULL_SCALE)), F.lit(0.0))

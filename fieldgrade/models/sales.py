@@ -83,5 +83,6 @@ def _fit_effect(training: DataFrame) -> Column:
     regression = LinearRegression(
         labelCol="log_sales", solver="normal", regParam=1e-4, standardization=False
     )
-    model = regression.fit(deviations.withColumn("features", array_to_vector(F.array(*_PREDICTORS))))
-    return add_up(F.col(name) * float(slope) for name, slope in zip(_PREDICTORS, model.coefficients))
+    features = array_to_vector(F.array(*_PREDICTORS))
+    slopes = regression.fit(deviations.withColumn("features", features)).coefficients
+    return add_up(F.col(name) * float(slope) for name, slope in zip(_PREDICTORS, slopes))

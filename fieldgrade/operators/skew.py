@@ -42,7 +42,8 @@ class KeySplit:
 
     def salted(self, rows: DataFrame) -> DataFrame:
         """Add the row's part. It is a hash of the row, so a task that is run again agrees."""
-        identity = ["row_id"] if "row_id" in rows.columns else map(quoted, rows.columns)
+        hashable = [quoted(name) for name, sql_type in rows.dtypes if "map<" not in sql_type]
+        identity = ["row_id"] if "row_id" in rows.columns else hashable
         salt = F.when(F.col("_parts") > 1, F.pmod(F.xxhash64(*identity), "_parts")).otherwise(0)
         return self._with_parts(rows).withColumn(SALT, salt).drop("_parts")
 
@@ -52,7 +53,7 @@ class KeySplit:
         return self._with_parts(figures).withColumn(SALT, salts).drop("_parts")
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Shuffle so that a small key lies in one task, and a large one's parts in successive ones."""
+        """Shuffle a small key into one task, and the parts of a large one into successive tasks."""
         task = (F.pmod(self._key, F.lit(self.tasks)) + F.col(SALT)).cast("int")
         return self.salted(rows).repartitionById(self.tasks, task).drop(SALT)
 
@@ -67,7 +68,7 @@ def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return KeySplit(rows, keys).spread(rows)
 
 
-def cluster_figures(figures: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`cluster_by` without its count, for aggregates that have few rows per key."""
-    cores = figures.sparkSession.sparkContext.defaultParallelism
-    return figures.repartition(cores, F.xxhash64(*keys))
+def cluster_small_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`cluster_by` without its count, for tables that have few rows per key."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, F.xxhash64(*keys))

@@ -15,7 +15,7 @@ from fieldgrade.operators import edits as editing
 from fieldgrade.operators.benchmarks import total_benchmarks
 from fieldgrade.operators.joins import Lookup
 from fieldgrade.operators.reshape import stack_forms, union_all
-from fieldgrade.operators.skew import cluster_figures
+from fieldgrade.operators.skew import cluster_small_keys
 from fieldgrade.operators.versions import current_versions
 from fieldgrade.plans.assessment import final_scores
 from fieldgrade.plans.portfolio import Portfolio
@@ -93,7 +93,7 @@ class ScoreBoard:
 
         scores = checkpoint(stack_forms(scores_of))
         prepare = partial(Outputs(self.root, COHORT).prepare, run_date=day, scope=scope)
-        figures = cluster_figures(total_benchmarks(scores, COHORT), COHORT)
+        figures = cluster_small_keys(total_benchmarks(scores, COHORT), COHORT)
         steps = [
             lambda: prepare("cohort_benchmarks", figures, clustered=True).publish(),
             lambda: prepare("current_scores", scores).publish(),

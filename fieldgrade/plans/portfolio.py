@@ -26,7 +26,7 @@ class Portfolio:
 
     The names are ``farmer_submissions``, ``retailer_submissions``, ``farmer_codebook``,
     ``retailer_codebook``, ``scorecard_rules``, ``export_files``, ``submission_edits`` and
-    ``refresh_ticks``.
+    ``refresh_ticks``. Opening a portfolio applies :func:`~fieldgrade.session.tune`.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -12,7 +12,7 @@ from fieldgrade.cluster import new_folder, run_together
 from fieldgrade.forms import FORMS
 from fieldgrade.operators import exports
 from fieldgrade.operators.edits import EDITABLE
-from fieldgrade.operators.reshape import stack_forms
+from fieldgrade.operators.reshape import stack_forms, union_all
 from fieldgrade.plans import ingest
 from fieldgrade.plans.corrections import merge_edits
 from fieldgrade.plans.portfolio import Portfolio
@@ -32,8 +32,9 @@ def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     sheds = F.array_compact(F.concat(F.array(*schemas.SHED_SIZES), F.map_values("more_shed_sizes")))
     shed_sum = F.when(F.size(sheds) > 0, F.aggregate(sheds, F.lit(0.0), lambda a, b: a + b))
-    records = stack_forms(
-        lambda form: tables[form].drop("form").withColumnRenamed(form.respondent_key, "respondent_key")
+    records = union_all(
+        table.withColumnRenamed(form.respondent_key, "respondent_key")
+        for form, table in tables.items()
     )
     return records.select(
         "file_id",

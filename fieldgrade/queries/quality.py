@@ -25,7 +25,7 @@ def qc_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enumerator_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sheet per enumerator: workload, refusal rate, usual length, and scores against colleagues."""
+    """Per enumerator: workload, refusal rate, usual length, and scores against colleagues."""
     return fieldwork.enumerator_review(Portfolio(spark, data_dir).scored("enumerator", "duration"))
 
 
@@ -51,7 +51,9 @@ def copied_answer_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enumerators who handed in the same scored answers for different respondents."""
     data = Portfolio(spark, data_dir)
     return stack_forms(
-        lambda form: fieldwork.copied_answer_sheets(data.submissions(form), form, data.scorecard(form))
+        lambda form: fieldwork.copied_answer_sheets(
+            data.submissions(form), form, data.scorecard(form)
+        )
     )
 
 

@@ -65,7 +65,7 @@ def farmer_loyalty_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retailer_loyalty_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each retailer's share of loyal customers by sex, beside the cohort's mean and top quartile."""
+    """Each retailer's loyal customers by sex, beside the cohort's mean and top quartile."""
     return _loyalty_ratios(Portfolio(spark, data_dir), RETAILER)
 
 
@@ -93,7 +93,7 @@ def financial_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicators that mix a row with its cohort's sums: sales per cohort head, and the trend."""
+    """Indicators that mix a row with its cohort's sums: sales per cohort head, and the trend."""
     data = Portfolio(spark, data_dir)
 
     def terms(form: Form) -> DataFrame:
@@ -166,7 +166,8 @@ def decode_answer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         variables = labelling.decoded_variables(rows, form, codebook)
         marked = F.col("variable_name").isin(sorted(display.sentinel_variables(form, variables)))
         answers = labelling.labelled_answers(rows, ["row_id"], variables, form, codebook)
-        return answers.withColumn("report_code", F.coalesce("code", F.when(marked, display.SENTINEL)))
+        report_code = F.coalesce("code", F.when(marked, display.SENTINEL))
+        return answers.withColumn("report_code", report_code)
 
     return stack_forms(decoded)
 
@@ -195,7 +196,8 @@ def report_display_fills(spark: SparkSession, data_dir: str) -> DataFrame:
         indicators.financial_trends(FARMER, [SALES]),
     )
     decoded = labelling.decoded_variables(rows, FARMER, codebook)
-    rows = labelling.with_labels(cleaning.tidy(rows, "businessname_final"), decoded, FARMER, codebook)
+    rows = cleaning.tidy(rows, "businessname_final")
+    rows = labelling.with_labels(rows, decoded, FARMER, codebook)
     return in_report_names(display.for_display(rows, FARMER, decoded), FARMER).select(
         "row_id",
         "pts_ledger_update",

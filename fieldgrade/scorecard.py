@@ -77,6 +77,12 @@ class Question:
         if len(readings) > 1 and self.kind not in (Kind.CHECKLIST, Kind.SHARE):
             raise ValueError(f"the rules of question {self.name} must read the same answer")
 
+    @property
+    def columns(self) -> list[str]:
+        """Every column that the question reads."""
+        named = [name for r in self.rules for name in (r.column, r.zero_if, r.applies_if)]
+        return [name for name in (*named, self.base) if name]
+
     @property
     def points_column(self) -> str:
         return f"{self.name}_sc"
@@ -144,10 +150,8 @@ class Scorecard:
     @property
     def columns(self) -> list[str]:
         """Every column that scoring reads."""
-        named = [name for r in self.rules for name in (r.column, r.zero_if, r.applies_if)]
-        named += [question.base for question in self.questions]
-        named += [gate.answer for gate in self.gates]
-        return list(dict.fromkeys(filter(None, named)))
+        read = [name for question in self.questions for name in question.columns]
+        return list(dict.fromkeys([*read, *(gate.answer for gate in self.gates)]))
 
     def answer_columns(self, *kinds: Kind) -> list[str]:
         """The distinct answers read by questions of these kinds, or of any kind."""

@@ -41,7 +41,7 @@ class SubmissionStore:
         current_versions(submissions).withColumns(history).write.parquet(f"{self.path}/loaded")
 
     def merge(self, records: DataFrame) -> None:
-        """Insert new interviews from typed export records, and replace those they are newer than."""
+        """Insert the new interviews among typed export records, and update the revised ones."""
         incoming = checkpoint(newest_records(records))
         versions = self._part("loaded").unionByName(self._part("merged"))
         stored = attach(versions, incoming.select(*_KEY), _KEY, "left_semi")
@@ -55,6 +55,7 @@ class SubmissionStore:
             "outcome": F.when(is_new, "inserted").otherwise("updated"),
             "version_at": F.col("landed_at"),
             "received_at": F.col("landed_at"),
+            "row_id": F.xxhash64("file_id", "record_no"),
         }
         rows = winners.withColumns(history).drop("form", "landed_at", "stored_at")
         rows.write.mode("append").parquet(f"{self.path}/merged")

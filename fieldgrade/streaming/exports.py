@@ -33,7 +33,7 @@ class ExportLoader:
         self.state_folder = f"{root}/state/export_loader"
 
     def job(self, files: DataFrame) -> DataStreamWriter:
-        """The job over a stream of deliveries: ``file_id``, ``form``, ``landed_at``, ``content``."""
+        """The job over a stream with one row per delivery of a file."""
         return each_batch(files, self.state_folder, self.load_batch)
 
     def ledger(self, spark: SparkSession) -> DataFrame:
@@ -44,7 +44,8 @@ class ExportLoader:
         spark = files.sparkSession
         earlier = self.ledger(spark).where(F.col("batch") < batch_id).select("file_id")
         repeated = earlier.intersect(files.select("file_id").distinct())
-        parsed = checkpoint(exports.parse_exports(attach(files, repeated, ["file_id"], "left_anti")))
+        new_files = attach(files, repeated, ["file_id"], "left_anti")
+        parsed = checkpoint(exports.parse_exports(new_files))
         tables = {
             **{f"{form.name}_records": exports.typed_records(parsed, form) for form in FORMS},
             "quarantine": exports.problems(parsed),

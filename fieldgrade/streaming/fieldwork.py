@@ -11,7 +11,7 @@ from fieldgrade.functions.clock import clock_seconds, date_of, timestamp_of
 from fieldgrade.operators.cleaning import is_refusal
 from fieldgrade.operators.joins import Lookup
 from fieldgrade.operators.review import duration_totals, mean_durations
-from fieldgrade.operators.skew import cluster_figures
+from fieldgrade.operators.skew import cluster_small_keys
 from fieldgrade.sources.outputs import Outputs, column_names
 from fieldgrade.streaming.changelog import follow_interviews, refresh_groups
 
@@ -39,7 +39,7 @@ class LiveDurations:
 
         def publish(totals: DataFrame, touched: Lookup) -> None:
             named = mean_durations(totals, COHORT).where(F.col("enumerator").isNotNull())
-            figures = cluster_figures(named.select(*column_names(self.schema)), COHORT)
+            figures = cluster_small_keys(named.select(*column_names(self.schema)), COHORT)
             self.table.replace(figures, touched.figures, clustered=True)
 
         changes = duration_totals(interviews, COHORT).withColumn("live", F.lit(True))
@@ -76,7 +76,9 @@ class LiveProgress:
                 F.count_distinct("enumerator").alias("enumerators"),
                 F.count_if(is_late).alias("late_uploads"),
             )
-            self.table.replace(cluster_figures(days, self.cohort), touched.figures, clustered=True)
+            self.table.replace(
+                cluster_small_keys(days, self.cohort), touched.figures, clustered=True
+            )
 
         timed = submissions.withColumn("started", clock_seconds(F.col("starttime")))
         changes = follow_interviews(timed, self.cohort, ["consent", "enumerator", "started"], F.min)

@@ -22,7 +22,7 @@ from fieldgrade.operators.cleaning import is_refusal
 from fieldgrade.operators.joins import Lookup, attach, join_on
 from fieldgrade.operators.reshape import union_all
 from fieldgrade.operators.scoring import score
-from fieldgrade.operators.skew import cluster_by, cluster_figures
+from fieldgrade.operators.skew import cluster_by, cluster_small_keys
 from fieldgrade.operators.versions import VERSION_ORDER
 from fieldgrade.plans.publishing import Run, run_assessment
 from fieldgrade.scorecard import TOTAL_COLUMNS, Scorecard
@@ -88,7 +88,8 @@ class LiveScores:
         def publish(members: DataFrame, touched: Lookup) -> None:
             scores = attach(members, total_benchmarks(members, cohort), cohort)
             scores = scores.select(*column_names(self.schema))
-            self.outputs.prepare("live_scores", scores, run_date(clock()), touched.figures).publish()
+            day = run_date(clock())
+            self.outputs.prepare("live_scores", scores, day, touched.figures).publish()
 
         changes = _cohort_changes(submissions, self.form, self.scorecard)
         return refresh_groups(changes, cohort, _KEY, self.state_folder, publish)
@@ -114,7 +115,7 @@ class LiveBenchmarks:
         def publish(members: DataFrame, touched: Lookup) -> None:
             colours = members.groupBy(*cohort).agg(*colour_counts())
             figures = join_on(colours, total_benchmarks(members, cohort), cohort)
-            figures = cluster_figures(figures.select(*column_names(self.schema)), cohort)
+            figures = cluster_small_keys(figures.select(*column_names(self.schema)), cohort)
             self.table.replace(figures, touched.figures, clustered=True)
 
         changes = _cohort_changes(submissions, self.form, self.scorecard)
@@ -153,7 +154,8 @@ class LiveEditedScores:
         def publish(members: DataFrame, touched: Lookup) -> None:
             self.table.replace(cluster_by(members, ["shard"]), touched.figures)
 
-        return refresh_groups(self._scores(interviews), ("shard",), _KEY, self.state_folder, publish)
+        changes = self._scores(interviews)
+        return refresh_groups(changes, ("shard",), _KEY, self.state_folder, publish)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark, self.schema)

@@ -1,4 +1,4 @@
-"""A small portfolio that is harder than the sample tables. All its damage is made up for the tests."""
+"""A small portfolio, harder than the sample tables. All its damage is made up for the tests."""
 
 from __future__ import annotations
 

@@ -55,7 +55,12 @@ def test_exports_are_loaded_from_a_folder(spark, landing, root, command, table):
 
 def test_scores_follow_an_inbox(spark, awkward_tables, tmp_path, root):
     submissions(spark, RETAILER, {"ee_reg": 0}).write.parquet(f"{tmp_path}/inbox")
-    inputs = ["--inbox", f"{tmp_path}/inbox", "--rules", f"{awkward_tables}/scorecard_rules.parquet"]
+    inputs = [
+        "--inbox",
+        f"{tmp_path}/inbox",
+        "--rules",
+        f"{awkward_tables}/scorecard_rules.parquet",
+    ]
     main(["follow-scores", "--job", "retailer", *inputs, "--output", root])
     assert published(f"{root}/realtime", "total_sc", "total_sc_final") == [("98.0", "66.0")]
 

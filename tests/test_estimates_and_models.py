@@ -69,7 +69,9 @@ def test_raking_cells_equals_raking_rows(spark):
         for phase in ("Baseline", "Endline", "Midline") * size
     ]
     rows += [("disjoint", "Baseline", "Female", 5, 10.0), ("disjoint", "Endline", "Male", 5, 20.0)]
-    columns = "project string, phase_pl string, resp_sex_pl string, heads int, total_sc_final double"
+    columns = (
+        "project string, phase_pl string, resp_sex_pl string, heads int, total_sc_final double"
+    )
     df = table(spark, columns, [*rows, ("unfinished", "Baseline", "Male", 5, 10.0)])
 
     raked = by(progress.raked_endline(df.withColumn("form", F.lit("farmer"))), "project")
@@ -130,14 +132,18 @@ def test_segments_are_stable_and_tighter_than_equal_runs(forms_of):
         assert np.mean(own <= distances.min(axis=1) + 1e-9) >= 0.95
 
         ranked = rows.sort_values(["total_sc", "row_id"])[SCORES].values
-        assert (own**2).sum() <= sum(((run - run.mean(0)) ** 2).sum() for run in np.array_split(ranked, 4))
+        assert (own**2).sum() <= sum(
+            ((run - run.mean(0)) ** 2).sum() for run in np.array_split(ranked, 4)
+        )
 
 
 @pytest.mark.parametrize("count", [0, 9])
 def test_equal_points_share_one_segment(spark, count):
     scores = ", ".join(f"{name} double" for name in [*SCORES, "total_sc"])
     rows = [("farmer", n, 1.1, 2.0, 3.0, 4.0, 5.0, 15.1) for n in range(9)]
-    members, profiles = learn_segments(table(spark, f"form string, row_id bigint, {scores}", rows).limit(count))
+    members, profiles = learn_segments(
+        table(spark, f"form string, row_id bigint, {scores}", rows).limit(count)
+    )
     assert members.select("segment", "centre_distance").collect() == [(1, 0)] * count
     assert sum(by(profiles, "segment", "respondents").values()) == count
 
@@ -151,7 +157,9 @@ def roc_area(outcome: pd.Series, estimate: pd.Series) -> float:
 def test_the_loan_model_is_calibrated_and_ranks_unseen_interviews_well(forms_of):
     for rows in forms_of(predictions.loan_access_model):
         assert rows.probability.between(0, 1).all()
-        assert (rows.is_training == (rows.ofp_borrowed.isin([0, 1]) & (rows.phase_pl == "Baseline"))).all()
+        assert (
+            rows.is_training == (rows.ofp_borrowed.isin([0, 1]) & (rows.phase_pl == "Baseline"))
+        ).all()
         training, unseen = rows[rows.is_training], rows[~rows.is_training & rows.borrowed.notna()]
         assert training.probability.mean() == pytest.approx(training.borrowed.mean(), abs=0.03)
         yardstick = roc_area(unseen.borrowed, unseen[SCORES[:4]].sum(axis=1))
@@ -161,7 +169,9 @@ def test_the_loan_model_is_calibrated_and_ranks_unseen_interviews_well(forms_of)
 @pytest.mark.parametrize("phase", ["Baseline", "Endline"])
 def test_the_loan_model_never_sees_the_outcome_and_needs_no_variety(spark, root, phase):
     unseen = ({"phase_pl": None, "ofp_borrowed": answer} for answer in (0, 1, 99, None))
-    rows = loans.with_predictors(submissions(spark, FARMER, {"phase_pl": phase}, *unseen), FARMER_SCORECARD)
+    rows = loans.with_predictors(
+        submissions(spark, FARMER, {"phase_pl": phase}, *unseen), FARMER_SCORECARD
+    )
     (probability,) = set(by(loans.train_and_score(rows, root), "row_id", "probability").values())
     assert 0 < probability < 1
 
@@ -179,12 +189,29 @@ def test_imputed_sales_beat_each_currencys_median(forms_of):
 
 def test_sales_are_learned_from_the_baseline_alone(spark):
     def business(currency, heads, amount, phase="Baseline"):
-        return dict(countrycurrency_pl=currency, cms_network=heads, ofp_valuenearestyear=amount, phase_pl=phase)
+        return dict(
+            countrycurrency_pl=currency,
+            cms_network=heads,
+            ofp_valuenearestyear=amount,
+            phase_pl=phase,
+        )
 
-    unseen = [business("A", 50, 1e9, "Endline"), business(None, 50, 0.0), business("new", None, -1.0)]
-    training = [business(c, n, n * rate) for c, rate in [("A", 10.0), (None, 7e3)] for n in (5, 20, 300)]
-    for rows, expected in [(unseen + training, [500, 350_000]), (unseen, [1, 1]), (unseen + training[:1], [50, 50])]:
-        imputed = sales.impute_sales(sales.with_predictors(submissions(spark, FARMER, *rows), FARMER))
+    unseen = [
+        business("A", 50, 1e9, "Endline"),
+        business(None, 50, 0.0),
+        business("new", None, -1.0),
+    ]
+    training = [
+        business(c, n, n * rate) for c, rate in [("A", 10.0), (None, 7e3)] for n in (5, 20, 300)
+    ]
+    for rows, expected in [
+        (unseen + training, [500, 350_000]),
+        (unseen, [1, 1]),
+        (unseen + training[:1], [50, 50]),
+    ]:
+        imputed = sales.impute_sales(
+            sales.with_predictors(submissions(spark, FARMER, *rows), FARMER)
+        )
         predicted = by(imputed, "row_id", "predicted_sales")
         assert [predicted[0], predicted[1]] == pytest.approx(expected, rel=0.01)
         assert 0 < predicted[2] < math.inf

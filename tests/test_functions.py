@@ -52,7 +52,9 @@ def test_ratios_are_null_instead_of_infinite(check):
 
 
 def test_only_plain_numbers_are_parsed(check):
-    unreadable = dict.fromkeys(["1,200", "+1", " 1", "1\n", "1.", ".5", "1e3", "NaN", "١", "", None])
+    unreadable = dict.fromkeys(
+        ["1,200", "+1", " 1", "1\n", "1.", ".5", "1e3", "NaN", "١", "", None]
+    )
     whole = {"1.0": 1, "-007": -7, "2.5": None, "2147483647": 2**31 - 1, "2147483648": None}
     check("x string", lambda x: numbers.parse_as(x, "int"), {**unreadable, **whole})
     decimal = {"2.5": 2.5, "-3": -3.0, "9" * 400: None}
@@ -105,7 +107,10 @@ def test_lengths_wrap_around_the_clock(check):
 
 
 def test_the_reporting_day_starts_at_five_in_the_afternoon_utc(check):
-    days = {datetime(2025, 1, 14, 16, 59): date(2025, 1, 14), datetime(2025, 1, 14, 17): date(2025, 1, 15)}
+    days = {
+        datetime(2025, 1, 14, 16, 59): date(2025, 1, 14),
+        datetime(2025, 1, 14, 17): date(2025, 1, 15),
+    }
     check("x timestamp_ntz", clock.local_date, days)
     assert {instant: clock.run_date(instant) for instant in days} == days
     assert clock.run_date(datetime(2025, 1, 14, 12, tzinfo=timezone(-timedelta(hours=5)))).day == 15
@@ -123,8 +128,16 @@ def test_codes_match_in_listed_order_as_substrings_or_tokens(check):
 
 
 def test_the_two_kinds_of_band_differ_near_their_cuts(check):
-    check("x double", lambda x: bands.band(x, (33, 66), "LMH"), {33: "L", 33.3: "M", 66.6: "H", None: None})
-    check("x double", lambda x: bands.band_thirds(x, "LMH"), {33.3: "L", 66.6: "M", 66.7: "H", None: None})
+    check(
+        "x double",
+        lambda x: bands.band(x, (33, 66), "LMH"),
+        {33: "L", 33.3: "M", 66.6: "H", None: None},
+    )
+    check(
+        "x double",
+        lambda x: bands.band_thirds(x, "LMH"),
+        {33.3: "L", 66.6: "M", 66.7: "H", None: None},
+    )
 
 
 def test_a_negative_base_flips_a_change(check):
@@ -140,4 +153,6 @@ def test_row_means_skip_nulls(check):
 def test_a_repeat_group_is_summed_up_to_its_count(check):
     totals = {(2, 10, 20): 30, (1, 10, None): 10, (2, 10, None): None, (3, 10, 20): None}
     nothing = {(count, 10, 20): 0 for count in (None, 0, -1)}
-    check("n int, a double, b double", lambda n, *sizes: areas.sum_repeat(sizes, n), totals | nothing)
+    check(
+        "n int, a double, b double", lambda n, *sizes: areas.sum_repeat(sizes, n), totals | nothing
+    )

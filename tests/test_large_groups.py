@@ -33,7 +33,8 @@ def test_rows_are_numbered_across_blocks_of_any_spacing(spark):
     numbered = by(number_rows(df, ["key"], by_identifier("row_id")), "row_id")
     for key, row_id in rows:
         group = sorted(other for other_key, other in rows if other_key == key)
-        assert (numbered[row_id].row_no, numbered[row_id].group_rows) == (group.index(row_id) + 1, len(group))
+        assert numbered[row_id].row_no == group.index(row_id) + 1
+        assert numbered[row_id].group_rows == len(group)
 
 
 def test_quantiles_agree_with_numpy(spark):
@@ -63,7 +64,8 @@ def test_a_salted_join_keeps_each_row_once(spark, without_broadcasts, how):
 
 
 def test_clustering_splits_a_hot_key_and_keeps_the_others_whole(spark):
-    placed = cluster_by(with_a_hot_null_key(spark), ["key"]).withColumn("task", F.spark_partition_id())
+    clustered = cluster_by(with_a_hot_null_key(spark), ["key"])
+    placed = clustered.withColumn("task", F.spark_partition_id())
     tasks = Counter(row.key for row in placed.select("key", "task").distinct().collect())
     assert tasks.pop(None) == spark.sparkContext.defaultParallelism
     assert set(tasks.values()) == {1}
@@ -72,7 +74,12 @@ def test_clustering_splits_a_hot_key_and_keeps_the_others_whole(spark):
 def test_overlaps_agree_with_comparing_every_pair(spark):
     chance = random.Random(4)
     rows = []
-    for key, span in [("dense", 12), ("mixed", 400), (None, 6000), *((str(n), 30) for n in range(60))]:
+    for key, span in [
+        ("dense", 12),
+        ("mixed", 400),
+        (None, 6000),
+        *((str(n), 30) for n in range(60)),
+    ]:
         for _ in range(5 if span == 30 else 120):
             start = chance.randrange(-span, span)
             rows.append((key, len(rows), start, start + chance.choice([1, 2, 5, 9, 20, 60])))
@@ -102,20 +109,34 @@ def crowds(chance):
             yield latitude + north, (longitude + east + 180) % 360 - 180
     for _ in range(40):
         yield chance.choice([90.0, 89.9998]), chance.uniform(-180, 180)
-    yield from [(40.0, 8.0), (40 + 29.9999 / METRES_PER_DEGREE, 8.0), (40 - 30.0001 / METRES_PER_DEGREE, 8.0)]
+    yield from [
+        (40.0, 8.0),
+        (40 + 29.9999 / METRES_PER_DEGREE, 8.0),
+        (40 - 30.0001 / METRES_PER_DEGREE, 8.0),
+    ]
 
 
 @pytest.mark.parametrize("spots_per_leaf", [6, 1000])
 def test_neighbours_agree_with_comparing_every_pair(spark, spots_per_leaf):
     chance = random.Random(5)
     rows = [
-        (None, index, *position, chance.choice(["regular", f"r{index}"]), chance.choice(["a", "b", None]))
+        (
+            None,
+            index,
+            *position,
+            chance.choice(["regular", f"r{index}"]),
+            chance.choice(["a", "b", None]),
+        )
         for index, position in enumerate(crowds(chance))
     ]
     rows += [("elsewhere", -1, 9.0, 17.0, "alone", "a"), ("elsewhere", -2, 9.0, 17.0, "alone", "a")]
     expected = {}
     for key, row_id, *position, respondent, enumerator in rows:
-        others = [(metres_between(position, r[2:4]), r[5]) for r in rows if r[0] == key and r[4] != respondent]
+        others = [
+            (metres_between(position, r[2:4]), r[5])
+            for r in rows
+            if r[0] == key and r[4] != respondent
+        ]
         if near := [(metres, name) for metres, name in others if metres <= 30]:
             same = sum(name is not None and name == enumerator for _, name in near)
             expected[row_id] = (len(near), same, pytest.approx(min(m for m, _ in near), abs=1e-7))
@@ -134,8 +155,9 @@ def test_components_follow_long_chains_hubs_and_cycles(spark):
     links += zip(cycle, [*cycle[1:], cycle[0]])
     rows = [("a", *link) for link in links * 2] + [("b", chain[0], hub[0])]
 
+    roots = component_roots(table(spark, "key string, node int, other int", rows), ["key"])
     found = defaultdict(set)
-    for row in component_roots(table(spark, "key string, node int, other int", rows), ["key"]).collect():
+    for row in roots.collect():
         assert row.node not in found[row.key, row.root]
         found[row.key, row.root] |= {row.node, row.root}
     groups = [("a", chain), ("a", hub), ("a", cycle), ("b", [chain[0], hub[0]])]

@@ -48,12 +48,18 @@ def test_the_wide_report_is_a_few_projections_around_one_broadcast(spark, awkwar
 
 def test_top_rows_are_cut_before_every_shuffle(spark, awkward_tables, plan_of):
     plan = plan_of(QUERIES["top_performers"](spark, awkward_tables))
-    assert len(re.findall(r"row_number\(\), \d+, Partial", plan)) == operators(plan).count("Exchange")
+    early_limits = re.findall(r"row_number\(\), \d+, Partial", plan)
+    assert len(early_limits) == operators(plan).count("Exchange")
 
 
 @pytest.mark.parametrize(
     "name",
-    ["numbered_metadata", "sales_per_head_benchmarks", "cohort_score_benchmarks", "band_transitions"],
+    [
+        "numbered_metadata",
+        "sales_per_head_benchmarks",
+        "cohort_score_benchmarks",
+        "band_transitions",
+    ],
 )
 def test_no_python_cross_join_or_single_task(spark, awkward_tables, plan_of, name):
     plan = plan_of(QUERIES[name](spark, awkward_tables))

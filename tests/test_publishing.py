@@ -25,7 +25,10 @@ def test_values_and_cohorts_survive_exactly(spark, root, file_format):
     keys = [None, "", " ", "a", "A", "a/b: 100%", "é", "è", "..", "x" * 400, "x" * 401]
     pieces = ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "🌾", "N/A"]
     texts = [None, *("".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(400))]
-    rows = [(text, n, keys[n % len(keys)], chance.random() * 10.0 ** (n % 30 - 9)) for n, text in enumerate(texts)]
+    rows = [
+        (text, n, keys[n % len(keys)], chance.random() * 10.0 ** (n % 30 - 9))
+        for n, text in enumerate(texts)
+    ]
     df = table(spark, "text string, row_id bigint, key string, amount double", rows)
 
     stored = Table(root, keys=("key",), file_format=file_format).stored(df.repartition(3))
@@ -37,7 +40,9 @@ def test_a_write_that_fails_leaves_the_earlier_results(spark, root):
     results = Table(root, keys=("key",))
     good = table(spark, "key string, x bigint", [("a", 1)])
     results.replace(good)
-    bad = spark.range(1).select(F.lit("a").alias("key"), F.raise_error("lost").cast("bigint").alias("x"))
+    bad = spark.range(1).select(
+        F.lit("a").alias("key"), F.raise_error("lost").cast("bigint").alias("x")
+    )
     with pytest.raises(PySparkException, match="lost"):
         results.replace(bad)
     assert results.read(spark, good.schema).collect() == [("a", 1)]
@@ -63,7 +68,9 @@ def test_a_rerun_replaces_its_day_and_keeps_the_others(spark, root):
 
 
 def test_a_run_for_one_cohort_leaves_the_files_of_the_others(spark, root):
-    run_scoring(Run(FARMER, root, RUN_AT), submissions(spark, FARMER, *TWO_PROJECTS), FARMER_SCORECARD)
+    run_scoring(
+        Run(FARMER, root, RUN_AT), submissions(spark, FARMER, *TWO_PROJECTS), FARMER_SCORECARD
+    )
     southern = {path for path in files_under(root) if "South" in path}
 
     run = Run(FARMER, root, RUN_AT, only=("North", "Baseline"))

@@ -14,7 +14,12 @@ def test_query_matches_its_sql(spark, awkward_tables, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["respondent_scores", "cohort_score_benchmarks", "financial_trends", "sales_per_head_benchmarks"],
+    [
+        "respondent_scores",
+        "cohort_score_benchmarks",
+        "financial_trends",
+        "sales_per_head_benchmarks",
+    ],
 )
 def test_rounding_ties_agree_on_many_rows(spark, name):
     folder = data_folder("sf0.01")

@@ -13,12 +13,27 @@ from fieldgrade.sources.codebooks import load_codebook
 from tests.comparing import assert_same_table, run_sql
 from tests.samples import CODEBOOK, by, submissions, table
 
-SALES = {"ofp_valuefurthestyear": 100.0, "ofp_valuemiddleyear": 150.0, "ofp_valuenearestyear": 120.0}
+SALES = {
+    "ofp_valuefurthestyear": 100.0,
+    "ofp_valuemiddleyear": 150.0,
+    "ofp_valuenearestyear": 120.0,
+}
 CASES = {
     "growing": {**SALES, "ofp_cash_amnt": 900.0, "ofp_monthlyexp": 400.0, "trucksize_s": 2},
-    "gap_year": {**SALES, "ofp_valuemiddleyear": 0.0, "ofp_valuenearestyear": 80.0, "ofp_monthlyexp": 0.0},
+    "gap_year": {
+        **SALES,
+        "ofp_valuemiddleyear": 0.0,
+        "ofp_valuenearestyear": 80.0,
+        "ofp_monthlyexp": 0.0,
+    },
     "no_books": {"pts_bk": 0, "ofp_profit_nearestyear": 0.0, "ofp_valuenearestyear_refused": 99},
-    "unsure": {"ee_reg": 99, "ofp_acct": 99, "ee_group": 99, "pp_goals": 0, "ofp_bankacct_years": 3},
+    "unsure": {
+        "ee_reg": 99,
+        "ofp_acct": 99,
+        "ee_group": 99,
+        "pp_goals": 0,
+        "ofp_bankacct_years": 3,
+    },
     "blank": dict.fromkeys(["pts_bk_how", "pts_inventory", "pts_ledger_update", "app_acct"]),
     "acres": {"land_ag_know": 1, "land_ag_size": 2.0, "land_ag_um": 4, "land_comm_know": 1},
     "other_unit": {"land_ag_know": 1, "land_ag_size": 2.0, "land_ag_um": 97},
@@ -75,8 +90,14 @@ def test_a_profit_of_zero_is_scored_before_it_is_blanked(farmer):
 
 
 def test_a_missing_reserve_is_shown_as_zero_but_not_benchmarked(farmer, retailer):
-    assert (farmer["gap_year"].monthscashreserve, farmer["gap_year"].monthscashreserve_avg) == (0, 2.2)
-    assert (farmer["apart"].monthscashreserve_avg, retailer["apart"].monthscashreserve_avg) == (None, 0)
+    assert (
+        farmer["gap_year"].monthscashreserve,
+        farmer["gap_year"].monthscashreserve_avg,
+    ) == (0, 2.2)
+    assert (
+        farmer["apart"].monthscashreserve_avg,
+        retailer["apart"].monthscashreserve_avg,
+    ) == (None, 0)
 
 
 def test_a_capped_score_keeps_the_band_of_its_total(farmer):
@@ -90,7 +111,9 @@ def test_an_unclear_gate_answer_gives_no_verdict_and_no_cap(farmer):
 
 
 def test_skip_logic_is_for_retailers_and_spares_the_budget(farmer, retailer):
-    plans = [(r.pp_ap, r.pp_written, r.pp_ap_budget) for r in (farmer["unsure"], retailer["unsure"])]
+    plans = [
+        (r.pp_ap, r.pp_written, r.pp_ap_budget) for r in (farmer["unsure"], retailer["unsure"])
+    ]
     assert plans == [(1, 1, 1), (0, 0, 1)]
 
 
@@ -154,7 +177,12 @@ def test_conflicting_codes_are_reported_and_left_unlabelled(spark, caplog):
     sheet = table(
         spark,
         "original_name string, choice_labels string, value string, Label string",
-        [("q", "list", "1", "One"), ("q", "list", "1", "One"), ("q", None, "2", "Two"), ("q", None, "2", "2")],
+        [
+            ("q", "list", "1", "One"),
+            ("q", "list", "1", "One"),
+            ("q", None, "2", "Two"),
+            ("q", None, "2", "2"),
+        ],
     )
     codebook = load_codebook(sheet, FARMER)
     assert (codebook.labels, codebook.conflicts) == ({"q": {1.0: "One"}}, (("q", 2.0),))

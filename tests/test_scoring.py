@@ -67,7 +67,9 @@ def test_loyalty_counts_only_the_activities_that_apply(spark):
         {"cms_network": 1, "cms_loyals": 2**31 - 1, "cms_loyalp": 2**31 - 1},
     )
     scored = by(score(rows, FARMER_SCORECARD), "row_id")
-    assert [scored[n].cms_loyal_network_sc for n in range(5)] == [30, 0, None, None, (2**31 - 1) * 100]
+    assert [
+        scored[n].cms_loyal_network_sc for n in range(5)
+    ] == [30, 0, None, None, (2**31 - 1) * 100]
     assert scored[3].total_sc == 85
 
 
@@ -116,5 +118,7 @@ def test_only_an_explicit_no_is_a_refusal(spark):
 
 def test_a_cohort_is_matched_exactly(spark):
     rows = submissions(spark, FARMER, *({"project": p} for p in ("North", "north", "North ", None)))
-    assert list(by(select_cohort(rows, {"project": "North", "phase_pl": "Baseline"}), "row_id")) == [0]
+    assert list(
+        by(select_cohort(rows, {"project": "North", "phase_pl": "Baseline"}), "row_id")
+    ) == [0]
     assert list(by(select_cohort(rows, {"project": None}), "row_id")) == [3]
