@@ -46,8 +46,8 @@ _OPTIONS = {
     "name": dict(choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s"),
     "--data": dict(required=True, help="the folder of input tables"),
     "--job": dict(choices=list(JOBS), required=True, help="the form and its kind of cohort"),
-    "--submissions": dict(required=True, help="the form's table, or its CSV exports"),
-    "--format": dict(choices=["parquet", "orc", "csv"], default="parquet"),
+    "--submissions": dict(required=True, help="the form's table, CSV exports or merged store"),
+    "--format": dict(choices=["parquet", "orc", "csv", "store"], default="parquet"),
     "--inbox": dict(required=True, help="the folder that Parquet submissions arrive in"),
     "--landing": dict(required=True, help="the folder of CSV exports, in form=<name> subfolders"),
     "--codebook": dict(required=True, help="the form's label sheet, as CSV or Parquet"),

@@ -44,7 +44,6 @@ def test_an_export_and_a_label_sheet_are_enough_for_an_assessment(landing, tmp_p
     ("command", "table"),
     [
         ("ingest-exports", "typed/retailer_records"),
-        ("merge-exports", "current/retailer_submissions/merged"),
         ("follow-exports", "loaded/retailer_records"),
     ],
 )
@@ -53,6 +52,13 @@ def test_exports_are_loaded_from_a_folder(spark, landing, root, command, table):
     assert spark.read.parquet(f"{root}/{table}").count() == 2
 
 
+def test_merged_exports_can_be_scored(landing, root):
+    main(["merge-exports", "--landing", landing, "--output", root])
+    inputs = ["--submissions", f"{root}/current/retailer_submissions", "--format", "store"]
+    main(["score", "--job", "retailer", *inputs, "--cohort", "North", "Baseline", "--output", root])
+    assert published(f"{root}/realtime", "submission_key", "total_sc_final") == [("s1", "66.0")]
+
+
 def test_scores_follow_an_inbox(spark, awkward_tables, tmp_path, root):
     submissions(spark, RETAILER, {"ee_reg": 0}).write.parquet(f"{tmp_path}/inbox")
     inputs = [

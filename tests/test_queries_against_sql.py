@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fieldgrade.cli import QUERIES
@@ -5,11 +7,28 @@ from fieldgrade.queries import sql
 from tests.comparing import assert_same_table, data_folder, run_sql
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_tables):
+    """The selected queries, a few at a time, as on small tables they mostly wait for planning."""
+    selected = [
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.function is test_query_matches_its_sql
+    ]
+
+    def run(name):
+        return QUERIES[name](spark, awkward_tables).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_sql(spark, awkward_tables, name):
+def test_query_matches_its_sql(results, awkward_tables, name):
     expected = run_sql(sql.statement(name), awkward_tables)
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, awkward_tables), expected)
+    assert_same_table(results[name].result(), expected)
 
 
 @pytest.mark.parametrize(
