@@ -25,9 +25,8 @@ def consistency_rules(form: Form) -> dict[str, Column]:
         "women_above_loyal": any_of(col(f"{name}_women") > col(name) for name in form.loyal_counts),
         "zero_heads": col(form.heads) == 0,
         "unpaid_above_staff": any_of(
-            col(
-                f"{staff}_empl_unpaid_{sex}"
-            ) > col(f"{staff}_empl_{sex}") for sex in ("men", "women")
+            col(f"{staff}_empl_unpaid_{sex}") > col(f"{staff}_empl_{sex}")
+            for sex in ("men", "women")
         ),
         "plan_without_goals": (col("pp_goals") == 0) & any_of(col(name) == 1 for name in plan),
         "sheds_not_exported": col("shed_num_count") > schemas.DECLARED_SHEDS,

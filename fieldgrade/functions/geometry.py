@@ -32,9 +32,8 @@ def chord(metres: float) -> float:
 def surface_metres(one: Column, other: Column) -> Column:
     """The haversine distance between two structs with ``latitude`` and ``longitude``."""
     north, east = (
-        F.pow(
-            F.sin(F.radians(other[name] - one[name]) / 2), 2
-        ) for name in ("latitude", "longitude")
+        F.pow(F.sin(F.radians(other[name] - one[name]) / 2), 2)
+        for name in ("latitude", "longitude")
     )
     narrowing = F.cos(F.radians(one["latitude"])) * F.cos(F.radians(other["latitude"]))
     return 2 * EARTH_RADIUS_METRES * F.asin(F.sqrt(F.least(north + narrowing * east, F.lit(1.0))))

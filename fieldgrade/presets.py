@@ -119,9 +119,11 @@ def _yes(name: str, weight: float, column: str = "", follows: str | None = None)
 
 
 def _coded(
-    name: str, weight: float, points: Mapping[
-        int, float
-    ], column: str = "", kind: Kind = Kind.CHOICE
+    name: str,
+    weight: float,
+    points: Mapping[int, float],
+    column: str = "",
+    kind: Kind = Kind.CHOICE,
 ) -> Question:
     rules = tuple(Rule(column or name, worth, code) for code, worth in points.items())
     return Question(name, weight, kind, rules)

@@ -24,7 +24,7 @@ _MIN_LISTING_TASKS = 16
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording a Python call site per expression takes seconds for a report of 450 columns.
+    # Recording a Python call site per expression takes seconds for the widest reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Spark drops a checkpoint that it wrote once nothing refers to it, as a stream needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

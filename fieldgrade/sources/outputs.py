@@ -68,9 +68,11 @@ def cohort_folder(keys: Sequence[str]) -> Column:
 
 
 def replace_partitions(
-    df: DataFrame, path: str, partitions: Sequence[
-        str
-    ], file_format: str = "parquet", **options: str
+    df: DataFrame,
+    path: str,
+    partitions: Sequence[str],
+    file_format: str = "parquet",
+    **options: str,
 ) -> None:
     """Write ``df`` in place of those partitions of the table that it has rows for."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
