@@ -26,6 +26,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site per expression takes seconds for the widest reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each batch of a stream needs the same generated classes, and more than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Spark drops a checkpoint that it wrote once nothing refers to it, as a stream needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldgrade.cluster import checkpoint
+from fieldgrade.cluster import checkpoint, exists
 from fieldgrade.forms import Form
 from fieldgrade.operators.exports import newest_records
 from fieldgrade.operators.joins import attach
@@ -36,9 +36,12 @@ class SubmissionStore:
     form: Form
 
     def load(self, submissions: DataFrame) -> None:
-        """Start the table from the newest version of each interview; refuses to start it twice."""
+        """Start the table from each interview's newest version, unless merging has begun."""
+        if exists(self.spark, f"{self.path}/merged"):
+            return
         history = {"outcome": F.lit("kept"), "version_at": F.col("received_at")}
-        current_versions(submissions).withColumns(history).write.parquet(f"{self.path}/loaded")
+        rows = current_versions(submissions).withColumns(history)
+        Table(f"{self.path}/loaded", ("outcome",)).replace(rows)
 
     def merge(self, records: DataFrame) -> None:
         """Insert the new interviews among typed export records, and update the revised ones."""

@@ -14,7 +14,6 @@ def spark():
             "spark.driver.memory": "4g",
             # The tests run many small plans, for which the JVM's quick compiler is the faster one.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, to show that no result depends on the session's.
