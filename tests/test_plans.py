@@ -1,11 +1,12 @@
 """Properties of the physical plans that small data would never reveal."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from fieldgrade.cli import QUERIES
-from fieldgrade.cluster import SHARED_FOLDER_SETTING, new_folder
+from fieldgrade.cluster import SHARED_FOLDER_SETTING, new_folder, shared_folder
 from fieldgrade.forms import FARMER
 from fieldgrade.operators.cleaning import select_cohort
 from fieldgrade.operators.joins import attach
@@ -85,3 +86,15 @@ def test_the_sessions_own_settings_are_respected(spark, tmp_path):
     session.conf.set("spark.sql.codegen.hugeMethodLimit", "1234")
     assert new_folder(session, "job").startswith(f"{tmp_path}/job-")
     assert tune(session).conf.get("spark.sql.codegen.hugeMethodLimit") == "1234"
+
+
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        shared_folder(session)
+
+    session.sparkContext.master = "local[8]"
+    folder = shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
