@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,19 @@ _STARTUP_SETTINGS = {
 }
 
 
+@contextmanager
+def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the ``settings`` that a session has not set itself, and take them back afterwards."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings to a session, except those that it has already set."""
     listing_tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
