@@ -23,13 +23,16 @@ from fieldgrade.scorecard import CATEGORY_COLUMNS
 
 
 def learn_segments(
-    scored: DataFrame, segments: int = 4, tolerance: float = 0.01, max_passes: int = 100
+    scored: DataFrame, segments: int = 4, tolerance: float = 0.01
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's ``segment`` and ``centre_distance``, and each segment's size and mean scores.
 
     Segments are numbered from 1 by ascending mean total. Learning ends once at most
     ``tolerance`` of each form's rows are nearer to another segment's mean than to their own.
+    Every pass tightens the fit, so that point is always reached.
     """
+    if tolerance < 0:
+        raise ValueError("tolerance must not be negative")
     points = checkpoint(scored.select("form", "row_id", *CATEGORY_COLUMNS, "total_sc"))
     ranked = number_rows(points, ["form"], [F.col("total_sc"), *by_identifier("row_id")])
     run = F.floor((F.col("row_no") - 1) * segments / F.col("group_rows"))
@@ -48,7 +51,7 @@ def learn_segments(
         return _profiles(moved, arrivals).collect()
 
     centres = next_centres(seeds, seeds)
-    for _ in range(max_passes):
+    while True:
         following = next_centres(seeds, centres)
         if all(_share_moved(own) <= tolerance for own in _by_form(following).values()):
             break
