@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from fieldgrade.forms import Form
 from fieldgrade.functions.branching import all_of
 from fieldgrade.functions.clock import interview_date, years_before
-from fieldgrade.functions.numbers import or_zero
 from fieldgrade.functions.text import combine_location, normalize_title
 from fieldgrade.operators.reshape import Derivation
 from fieldgrade.scorecard import Scorecard
@@ -65,19 +64,21 @@ def skipped_as_zero(answer: Column, parent: str) -> Column:
     return F.when(F.col(parent) == 0, 0).otherwise(answer)
 
 
-def cleaned_answers(form: Form, scorecard: Scorecard, columns: Collection[str]) -> Derivation:
-    """Those of ``columns`` that scores and indicators read as 0 when blank or skipped, so filled.
+def cleaned_answers(form: Form, scorecard: Scorecard, df: DataFrame) -> Derivation:
+    """The answers in ``df`` that scores and indicators read as 0 when blank or skipped, so filled.
 
     This makes the labels agree with the points. A gate's answer is left alone, since a blank
-    there must not read as a no.
+    there must not read as a no. A column of text stays text, and is filled with "0".
     """
+    zeros = {name: "0" if sql_type == "string" else 0 for name, sql_type in df.dtypes}
     scored = [rule.column for rule in scorecard.rules if rule.fill_zero]
     staff = [f"{form.staff_prefix}_{name}" for name in _BLANK_MEANS_NO_STAFF]
-    answers = {name: or_zero(name) for name in (*scored, *staff, *_BLANK_MEANS_NO)}
+    filled = (name for name in (*scored, *staff, *_BLANK_MEANS_NO) if name in zeros)
+    answers = {name: F.coalesce(name, F.lit(zeros[name])) for name in filled}
     for child, parent in {r.column: r.zero_if for r in scorecard.rules if r.zero_if}.items():
         answers[child] = skipped_as_zero(answers.get(child, F.col(child)), parent)
     gates = {gate.answer for gate in scorecard.gates}
-    return [{name: answers[name] for name in answers if name in columns and name not in gates}]
+    return [{name: answers[name] for name in answers if name in zeros and name not in gates}]
 
 
 def texts_and_dates(form: Form, run_date: date, kept_raw: Collection[str] = ()) -> Derivation:

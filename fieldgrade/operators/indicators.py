@@ -5,8 +5,8 @@ Each is a derivation from raw answers, to be applied with :func:`~.reshape.deriv
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -119,8 +119,7 @@ def cash_reserve() -> Derivation:
 
 def areas(form: Form, columns: Iterable[str]) -> Derivation:
     """The total of the sheds among ``columns``, all sizes in square metres, and the known ones."""
-    sheds = [name for name in columns if re.fullmatch(schemas.SHED_SIZE_PATTERN, name)]
-    sheds.sort(key=lambda name: int(name.rpartition("_")[2]))
+    sheds = takewhile(set(columns).__contains__, (f"shed_size_{number}" for number in count(1)))
     total = sum_repeat([F.col(name) for name in sheds], F.col("shed_num_count"))
     converted, shown = {}, {}
     for cell, (prefix, size, known) in AREAS.items():

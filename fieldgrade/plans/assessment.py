@@ -57,7 +57,7 @@ def full_report(
         cleaning.drop_refusals(submissions),
         # Filled beside the scoring, not after it: Spark's optimizer would then restate each
         # checklist's sum for every subset of its filled items.
-        cleaning.cleaned_answers(form, scorecard, submissions.columns),
+        cleaning.cleaned_answers(form, scorecard, submissions),
         cleaning.texts_and_dates(form, run_date, kept_raw=form.cohort),
         indicators.practice_flags(scorecard),
         scoring.scores(scorecard),

@@ -178,7 +178,7 @@ def yes_no_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def labelled(form: Form) -> DataFrame:
         rows, codebook = data.consenting(form), data.codebook(form)
-        rows = derive(rows, cleaning.cleaned_answers(form, data.scorecard(form), rows.columns))
+        rows = derive(rows, cleaning.cleaned_answers(form, data.scorecard(form), rows))
         variables = labelling.yes_no_variables(rows, codebook)
         return labelling.labelled_answers(rows, ["row_id"], variables, form, codebook)
 
@@ -191,7 +191,7 @@ def report_display_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, codebook = data.consenting(FARMER), data.codebook(FARMER)
     rows = derive(
         rows,
-        cleaning.cleaned_answers(FARMER, presets.FARMER_SCORECARD, rows.columns),
+        cleaning.cleaned_answers(FARMER, presets.FARMER_SCORECARD, rows),
         indicators.cash_reserve(),
         indicators.financial_trends(FARMER, [SALES]),
     )
