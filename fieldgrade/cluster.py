@@ -9,11 +9,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +24,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
+_passing: ContextVar[list[str] | None] = ContextVar("passing_checkpoints", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach; only a local session may leave it unset."""
@@ -44,13 +49,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in shared storage."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    kept = df.checkpoint()
+    if (made := _passing.get()) is not None:
+        made.append(kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return kept
+
+
+@contextmanager
+def passing_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints that a block makes as soon as it ends, whatever the session."""
+    token = _passing.set(made := [])
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for path in made:
+            file_system, location = _located(spark, path)
+            file_system.delete(location, True)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any file system that Spark can read."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    """Whether anything matches ``path``, a glob, on any file system that Spark can read."""
+    file_system, location = _located(spark, path)
+    return bool(file_system.globStatus(location))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -60,5 +81,10 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     """
     inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(inheriting), 1)) as pool:
-        futures = [pool.submit(action) for action in inheriting]
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]
+
+
+def _located(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -69,6 +69,10 @@ def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def cluster_small_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`cluster_by` without its count, for tables that have few rows per key."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, F.xxhash64(*keys))
+    """:func:`cluster_by` without its count, for tables that have few rows per key.
+
+    Creating a file takes as long whatever its size, so every core gets a share of the keys.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, partitions), *keys)

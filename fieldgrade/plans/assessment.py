@@ -8,7 +8,7 @@ from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame
 
-from fieldgrade.cluster import checkpoint, run_together
+from fieldgrade.cluster import checkpoint
 from fieldgrade.codebook import Codebook
 from fieldgrade.forms import Form
 from fieldgrade.operators import benchmarks, cleaning, indicators, scoring
@@ -66,6 +66,7 @@ def full_report(
         indicators.staffing(form),
         indicators.truck_labels(form),
     )
+    rows = rows.drop(*{*figures.figures.columns, *indicators.TREND_INPUTS}.difference(form.cohort))
     rows = figures.onto(rows.select("*", indicators.cohort_trend_terms(form)))
 
     rows = derive(rows, scoring.wording(scorecard), indicators.cohort_trend())
@@ -81,26 +82,29 @@ def in_report_names(df: DataFrame, form: Form) -> DataFrame:
 
 
 def cohort_figures(submissions: DataFrame, form: Form, scorecard: Scorecard) -> Lookup:
-    """The report's figures per cohort, from three scans of the few columns that each part needs."""
+    """The report's figures per cohort, from one scan that keeps some twenty numbers per row."""
     require_columns(submissions, [*form.required, *scorecard.columns], f"the {form.job} report")
-    consenting, keys = cleaning.drop_refusals(submissions), form.cohort
-    measured = derive(consenting, *_benchmarked_indicators(form))
-
-    def of_scores() -> DataFrame:
-        measures = [benchmarks.category_measure(c.name) for c in scorecard.categories]
-        measures.append(benchmarks.TOTAL)
-        tallies = benchmarks.score_tallies(scoring.score(consenting, scorecard), keys, measures)
-        return checkpoint(benchmarks.cohort_benchmarks(tallies, keys, measures).drop("respondents"))
-
-    def of_indicators() -> DataFrame:
-        return checkpoint(benchmarks.indicator_benchmarks(measured, keys, form.benchmarks))
-
-    def sums() -> DataFrame:
-        terms = measured.select(*keys, "ofp_asset_truck", indicators.cohort_trend_terms(form))
-        trucks = [indicators.cohort_truck_label()] if form.report.cohort_truck_flag else []
-        return checkpoint(terms.groupBy(*keys).agg(*indicators.cohort_sums(), *trucks))
-
-    parts = run_together(submissions.sparkSession, [of_scores, of_indicators, sums])
+    keys, consenting = form.cohort, cleaning.drop_refusals(submissions)
+    measured = derive(consenting, scoring.scores(scorecard), *_benchmarked_indicators(form))
+    numbers = checkpoint(
+        measured.select(
+            *keys,
+            *(category.column for category in scorecard.categories),
+            *TOTAL_COLUMNS,
+            *(benchmark.indicator for benchmark in form.benchmarks),
+            "ofp_asset_truck",
+            indicators.cohort_trend_terms(form),
+        )
+    )
+    measures = [benchmarks.category_measure(category.name) for category in scorecard.categories]
+    measures.append(benchmarks.TOTAL)
+    tallies = benchmarks.score_tallies(numbers, keys, measures)
+    trucks = [indicators.cohort_truck_label()] if form.report.cohort_truck_flag else []
+    parts = [
+        benchmarks.cohort_benchmarks(tallies, keys, measures).drop("respondents"),
+        benchmarks.indicator_benchmarks(numbers, keys, form.benchmarks),
+        numbers.groupBy(*keys).agg(*indicators.cohort_sums(), *trucks),
+    ]
     return Lookup(reduce(partial(join_on, keys=keys), parts), keys)
 
 

@@ -19,7 +19,7 @@ from fieldgrade.operators.skew import cluster_small_keys
 from fieldgrade.operators.versions import current_versions
 from fieldgrade.plans.assessment import final_scores
 from fieldgrade.plans.portfolio import Portfolio
-from fieldgrade.sources.outputs import Outputs, Publication, Table
+from fieldgrade.sources.outputs import Outputs, Publication, Scope, Table
 
 
 def merge_edits(portfolio: Portfolio, edits: DataFrame, root: str) -> dict[Form, DataFrame]:
@@ -81,11 +81,11 @@ class ScoreBoard:
             versions = involved.onto(_submissions(self.portfolio, form), "left_semi")
             return touched.onto(editing.corrected(current_versions(versions), net), "left_semi")
 
-        self._publish({form: members(form) for form in FORMS}, day, touched.figures)
+        self._publish({form: members(form) for form in FORMS}, day, Scope(touched.figures, COHORT))
         return touched.figures
 
     def _publish(
-        self, current: dict[Form, DataFrame], day: date, scope: DataFrame | None
+        self, current: dict[Form, DataFrame], day: date, scope: Scope | None
     ) -> Publication:
         def scores_of(form: Form) -> DataFrame:
             scores = final_scores(current[form], form, self.portfolio.scorecard(form))

@@ -14,7 +14,6 @@ from fieldgrade.operators.cleaning import drop_refusals
 from fieldgrade.operators.reshape import stack_forms
 from fieldgrade.operators.scoring import score
 from fieldgrade.scorecard import CATEGORY_COLUMNS, TOTAL_COLUMNS, Scorecard
-from fieldgrade.session import tune
 from fieldgrade.sources.codebooks import load_codebook
 from fieldgrade.sources.rules import load_scorecards
 
@@ -26,11 +25,11 @@ class Portfolio:
 
     The names are ``farmer_submissions``, ``retailer_submissions``, ``farmer_codebook``,
     ``retailer_codebook``, ``scorecard_rules``, ``export_files``, ``submission_edits`` and
-    ``refresh_ticks``. Opening a portfolio applies :func:`~fieldgrade.session.tune`.
+    ``refresh_ticks``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = tune(spark)
+        self.spark = spark
         self.folder = folder
         self._tables: dict[str, DataFrame] = {}
 

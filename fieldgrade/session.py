@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,26 +37,34 @@ _STARTUP_SETTINGS = {
 @contextmanager
 def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the ``settings`` that a session has not set itself, and take them back afterwards."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    added = _set_missing(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in added:
             spark.conf.unset(name)
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings to a session, except those that it has already set."""
-    listing_tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
-    for name, value in {**_RUNTIME_SETTINGS, _LISTING_TASKS: str(listing_tasks)}.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+def tuned(spark: SparkSession) -> AbstractContextManager[None]:
+    """The runtime settings, for the length of a job on any session."""
+    return defaulting(spark, _runtime_settings(spark))
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A tuned session. The master and resources come from ``spark-submit`` or ``settings``."""
     builder = SparkSession.builder.appName("fieldgrade")
-    return tune(builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_missing(spark, _runtime_settings(spark))
+    return spark
+
+
+def _runtime_settings(spark: SparkSession) -> dict[str, str]:
+    listing_tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+    return {**_RUNTIME_SETTINGS, _LISTING_TASKS: str(listing_tasks)}
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing

@@ -2,34 +2,43 @@
 
 ::
 
-    <root>/raw/<table>/run_date=<day>/cohort=<name>/        Parquet; holds refusals
-    <root>/validate/<table>/run_date=<day>/cohort=<name>/   CSV; holds refusals
-    <root>/processed/<table>/run_date=<day>/cohort=<name>/  CSV; each day's last run
-    <root>/realtime/<table>/cohort=<name>/                  CSV; the latest run
+    <root>/raw/<table>/run_date=<day>/cohort_folder=<name>/        Parquet; holds refusals
+    <root>/validate/<table>/run_date=<day>/cohort_folder=<name>/   CSV; holds refusals
+    <root>/processed/<table>/run_date=<day>/cohort_folder=<name>/  CSV; each day's last run
+    <root>/realtime/<table>/cohort_folder=<name>/                  CSV; the latest run
 
 The zone comes first so that access to the two zones with refusals can be restricted as a whole.
 
 Nothing is cleared ahead of a write. Spark stages the new files and swaps in only the folders
-that it wrote, so a run that fails leaves the earlier results, and repeating it is always safe.
+that it wrote, and emptied folders are cleared after that. So a write that fails leaves the
+earlier results, and repeating it is always safe.
+
+Cohorts and days may have different columns. A file's name carries a hash of its header, so that
+files can be grouped by header without opening them all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import hashlib
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from fieldgrade.cluster import checkpoint, exists, run_together
+from fieldgrade.cluster import exists
 from fieldgrade.forms import Form
 from fieldgrade.functions.text import quoted
+from fieldgrade.operators.joins import attach
+from fieldgrade.operators.reshape import union_all
 from fieldgrade.operators.skew import cluster_by
+from fieldgrade.sources.settings import collect_settings
 
-FOLDER = "cohort"
+FOLDER = "cohort_folder"
 RUN_DATE = "run_date"
 
 # Quotes are doubled, and line breaks and outer white space are kept, so text survives unchanged.
@@ -44,16 +53,23 @@ _CSV_DIALECT = {
 _WRITE_OPTIONS = {"csv": _CSV_DIALECT, "parquet": {}}
 # Null is written as nothing and empty text as "". Spark tells them apart on reading only if its
 # null marker is something else; U+FFFF is reserved never to occur in text.
-_READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\uffff"}, "parquet": {}}
+_READ_OPTIONS = {
+    "csv": {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\uffff", "enforceSchema": "false"},
+    "parquet": {},
+}
 
 # Readers skip files whose names start with an underscore.
 _EMPTY_MARKER = {"mapreduce.output.basename": "_NO_ROWS"}
 _READABLE_NAME_LENGTH = 80
+_HEADER_HASH = r"\Apart-h[0-9a-f]+-"
+_PLAIN_DECIMAL = "0.0" + "#" * 339
+# Beyond this many cohorts, listing a whole table is quicker than naming their folders.
+_FOLDERS_WORTH_NAMING = 32
 
 
 def column_names(schema: StructType | str) -> list[str]:
     """The column names of a schema, which may be given as DDL."""
-    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
+    return _as_struct(schema).names
 
 
 def cohort_folder(keys: Sequence[str]) -> Column:
@@ -79,6 +95,23 @@ def replace_partitions(
     writer.options(**options).partitionBy(*partitions).format(file_format).save(path)
 
 
+@dataclass(frozen=True, eq=False)
+class Scope:
+    """Some folders of a table: ``rows`` with its partition columns and its cohort ``keys``."""
+
+    rows: DataFrame
+    keys: tuple[str, ...] = ()
+
+    @cached_property
+    def pattern(self) -> str | None:
+        """A glob for the cohorts' folders, if they are few."""
+        if not self.keys:
+            return None
+        named = self.rows.select(cohort_folder(self.keys)).take(_FOLDERS_WORTH_NAMING + 1)
+        names = ",".join(sorted({name for (name,) in named}))
+        return f"{FOLDER}={{{names}}}" if 0 < len(named) <= _FOLDERS_WORTH_NAMING else None
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of results, split by the columns ``partitions`` and then by the cohort ``keys``."""
@@ -88,56 +121,102 @@ class Table:
     keys: tuple[str, ...] = ()
     file_format: str = "parquet"
 
-    def replace(
-        self, df: DataFrame, scope: DataFrame | None = None, clustered: bool = False
-    ) -> None:
+    def replace(self, df: DataFrame, scope: Scope | None = None, clustered: bool = False) -> str:
         """Make ``df`` the contents of the folders in ``scope``, or by default of all of them.
 
-        ``scope`` has the partition and key columns. A folder in it for which ``df`` has no rows
-        is left holding only a marker. Small cohorts get one file and large ones many, after a
-        shuffle that ``clustered`` skips for rows that already lie that way.
+        A folder that loses all its rows is left holding only a marker. Small cohorts get one
+        file and large ones many, after a shuffle that ``clustered`` skips for rows that already
+        lie that way. Returns the start of the new files' names.
         """
+        refuse_columns(df, FOLDER)
+        spark, was_used = df.sparkSession, exists(df.sparkSession, self._location(scope))
+        prefix = f"{self._header_hash(df.schema)}{uuid.uuid4().hex[:12]}"
         rows = df if clustered or not self.keys else cluster_by(df, [*self.partitions, *self.keys])
-        options = _WRITE_OPTIONS[self.file_format]
-        writes = [partial(self._write, self._filed(rows), self.file_format, options)]
-
-        due = self._stored_folders(df.sparkSession) if scope is None else self._filed(scope)
-        if due is not None:
-            written = self._filed(df).select(*self._folders).distinct()
-            markers = due.select(*self._folders).subtract(written).withColumn("value", F.lit(""))
-            writes.append(partial(self._write, markers, "text", _EMPTY_MARKER))
-        run_together(df.sparkSession, writes)
+        rows = _without_exponents(rows) if self.file_format == "csv" else rows
+        options = {**_WRITE_OPTIONS[self.file_format], "mapreduce.output.basename": prefix}
+        self._write(self._filed(rows), self.file_format, options)
+
+        if was_used and set(self._folders) <= set((files := self._files(spark, scope)).columns):
+            outdated = files.where(~F.col("name").startswith(prefix))
+            if scope is not None and (self.partitions or not scope.pattern):
+                outdated = outdated.join(self._filed(scope.rows), self._folders, "left_semi")
+            self._write(outdated.select(*self._folders, F.lit("")), "text", _EMPTY_MARKER)
+        return prefix
+
+    def stored(
+        self, df: DataFrame, scope: Scope | None = None, clustered: bool = False
+    ) -> DataFrame:
+        """:meth:`replace`, and then read back only the files that it wrote."""
+        spark, prefix = df.sparkSession, self.replace(df, scope, clustered)
+        rows = self._load(spark, self._reader(spark, prefix).schema(df.schema), scope)
+        return rows.selectExpr(*map(quoted, df.columns))
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
-        """The stored rows, given the schema that they were written with; none if never written."""
-        reader = spark.read.schema(schema).options(**_READ_OPTIONS[self.file_format])
-        paths = [self.path] if exists(spark, self.path) else []
-        rows = reader.format(self.file_format).load(paths)
-        return rows.selectExpr(*map(quoted, column_names(schema)))
-
-    def stored(self, df: DataFrame) -> DataFrame:
-        """Replace the whole table with ``df``, and read it back."""
-        self.replace(df)
-        return self.read(df.sparkSession, df.schema)
+        """The columns of ``schema``, matched by name; null in the files that lack one."""
+        schema = _as_struct(schema)
+        if self.file_format == "csv":
+            nothing = spark.read.schema(schema).parquet().limit(0)
+            rows = union_all([nothing, *self.by_header(spark, schema=schema)])
+        else:
+            rows = self._load(spark, self._reader(spark).schema(schema), None)
+        return rows.selectExpr(*map(quoted, schema.names))
+
+    def by_header(self, spark: SparkSession, schema: StructType) -> Iterator[DataFrame]:
+        """The stored rows and their folders, as one table for each header that the files have.
+
+        CSV columns that ``schema`` does not type are text. Reading fails if a file's header
+        is not that of its group.
+        """
+        types = {field.name: field.dataType for field in schema}
+        prefix = F.coalesce(F.regexp_substr("name", F.lit(_HEADER_HASH)), "name")
+        groups = self._files(spark, None).groupBy(prefix).agg(F.min("path"))
+        for prefix, example in collect_settings(groups, "the list of headers"):
+            stored = schema
+            if prefix != self._header_hash(schema):
+                stored = self._reader(spark).load(example).schema
+            if self.file_format == "csv":
+                fields = [StructField(name, types.get(name, StringType())) for name in stored.names]
+                stored = StructType(fields)
+            yield self._load(spark, self._reader(spark, prefix).schema(stored), None)
+
+    def narrowed(self, rows: DataFrame, scope: Scope) -> DataFrame:
+        """Those rows of :meth:`by_header` that lie in the folders of ``scope``."""
+        folders = self._filed(scope.rows).select(*self._folders)
+        return attach(rows, folders, self._folders, "left_semi").drop(FOLDER)
 
     @property
     def _folders(self) -> list[str]:
         return [*self.partitions, FOLDER] if self.keys else list(self.partitions)
 
+    def _header_hash(self, schema: StructType) -> str:
+        fields = [field for field in schema if field.name not in self.partitions]
+        header = [f.name if self.file_format == "csv" else f.simpleString() for f in fields]
+        return f"part-h{hashlib.sha256(repr(header).encode()).hexdigest()[:16]}-"
+
     def _write(self, df: DataFrame, file_format: str, options: Mapping[str, str]) -> None:
         replace_partitions(df, self.path, self._folders, file_format, **options)
 
     def _filed(self, df: DataFrame) -> DataFrame:
         return df.withColumn(FOLDER, cohort_folder(self.keys)) if self.keys else df
 
-    def _stored_folders(self, spark: SparkSession) -> DataFrame | None:
-        """The folders that hold data before the write, if any, found without opening a file."""
-        if not exists(spark, self.path):
-            return None
-        files = spark.read.format("binaryFile").load(self.path)
-        if not set(self._folders) <= set(files.columns):
-            return None
-        return checkpoint(files.select(*self._folders).distinct())
+    def _location(self, scope: Scope | None) -> str:
+        if scope is None or scope.pattern is None:
+            return self.path
+        return "/".join([self.path, *(f"{name}=*" for name in self.partitions), scope.pattern])
+
+    def _reader(self, spark: SparkSession, prefix: str = "") -> DataFrameReader:
+        reader = spark.read.format(self.file_format).options(**_READ_OPTIONS[self.file_format])
+        return reader.option("pathGlobFilter", f"{prefix}*")
+
+    def _load(self, spark: SparkSession, reader: DataFrameReader, scope: Scope | None) -> DataFrame:
+        if not exists(spark, self._location(scope)):
+            return reader.load([])
+        return reader.option("basePath", self.path).load(self._location(scope))
+
+    def _files(self, spark: SparkSession, scope: Scope | None) -> DataFrame:
+        """The ``path``, ``name`` and folders of the data files, found without opening one."""
+        files = self._load(spark, spark.read.format("binaryFile"), scope)
+        return files.withColumn("name", F.substring_index("path", "/", -1))
 
 
 @dataclass(frozen=True)
@@ -172,48 +251,76 @@ class Outputs:
         name: str,
         df: DataFrame,
         run_date: date,
-        scope: DataFrame | None = None,
+        scope: Scope | None = None,
         clustered: bool = False,
     ) -> Publication:
-        """Compute a result once for both its writes; see :meth:`Table.replace` for the options."""
-        rows = checkpoint(df if clustered else cluster_by(df, self.keys))
-        return Publication(self, name, rows, run_date, scope)
+        """A result that is ready to be published; see :meth:`Table.replace` for the options."""
+        refuse_columns(df, RUN_DATE)
+        return Publication(self, name, df, run_date, scope, clustered)
 
 
 @dataclass(frozen=True, eq=False)
 class Publication:
-    """A computed result, and the two independent writes that publish it."""
+    """A result, and the two writes that publish it.
+
+    It is computed once, for the dated files. The latest ones are copied from those.
+    """
 
     outputs: Outputs
     name: str
     rows: DataFrame
     run_date: date
-    scope: DataFrame | None
+    scope: Scope | None
+    clustered: bool
 
     def publish(self) -> Publication:
         """Write the result as both the day's and the latest one."""
-        run_together(self.rows.sparkSession, [self.write_dated, self.write_latest])
+        stamp = F.lit(self.run_date.isoformat()).cast("date")
+        latest = self.write_dated().withColumn(RUN_DATE, stamp)
+        self.outputs.latest(self.name).replace(latest, self.scope, clustered=True)
         return self
 
-    def write_dated(self) -> None:
+    def write_dated(self) -> DataFrame:
+        """The first write alone. Returns what it wrote."""
         table = self.outputs.day("processed", self.name, self.run_date)
-        table.replace(self.rows, self.scope, clustered=True)
-
-    def write_latest(self) -> None:
-        self.outputs.latest(self.name).replace(self._stamped, self.scope, clustered=True)
+        return table.stored(_without_exponents(self.rows), self.scope, self.clustered)
 
     def read_latest(self) -> DataFrame:
         """The latest results as they are stored now, of all cohorts."""
-        return self.outputs.latest(self.name).read(self.rows.sparkSession, self._stamped.schema)
+        return self._read(self.outputs.latest(self.name))
 
     def read_history(self) -> DataFrame:
         """The dated results as they are stored now, of all cohorts and days."""
-        table = self.outputs.history("processed", self.name)
-        return table.read(self.rows.sparkSession, self._stamped.schema)
+        return self._read(self.outputs.history("processed", self.name))
 
-    @cached_property
-    def _stamped(self) -> DataFrame:
-        return self.rows.withColumn(RUN_DATE, F.lit(self.run_date.isoformat()).cast("date"))
+    def _read(self, table: Table) -> DataFrame:
+        return table.read(self.rows.sparkSession, f"{self.rows.schema.toDDL()}, {RUN_DATE} date")
+
+
+def refuse_columns(df: DataFrame, *reserved: str) -> None:
+    """Fail if a column has a name that the folders use, as its values would be lost."""
+    if clashes := [name for name in df.columns if name.lower() in reserved]:
+        raise ValueError(f"the output folders use these names; rename: {', '.join(clashes)}")
+
+
+def _without_exponents(df: DataFrame) -> DataFrame:
+    """Floating-point columns as plain decimal text: "12345678.0", never "1.2345678E7"."""
+
+    def cell(name: str, sql_type: str) -> str:
+        if sql_type not in ("float", "double"):
+            return name
+        has_exponent = f"{name} != 0 AND (abs({name}) < 1E-3 OR abs({name}) >= 1E7)"
+        plain = f"format_number({name}, '{_PLAIN_DECIMAL}')"
+        is_finite = f"abs({name}) < DOUBLE('Infinity')"
+        return f"IF({has_exponent} AND {is_finite}, {plain}, STRING({name})) AS {name}"
+
+    if not {"float", "double"} & {sql_type for _, sql_type in df.dtypes}:
+        return df
+    return df.selectExpr(*(cell(quoted(name), sql_type) for name, sql_type in df.dtypes))
+
+
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def _format_of(zone: str) -> str:

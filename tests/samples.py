@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -102,3 +103,19 @@ def by(df: DataFrame, key: str, value: str | None = None) -> dict:
 def files_under(folder: str) -> set[str]:
     """The data files under a folder. Their names differ from write to write."""
     return {str(path) for path in Path(folder).rglob("part-*")}
+
+
+def stored_tables(root: str) -> dict[str, list[dict]]:
+    """The rows of every table in the four output zones, as any reader of the files sees them."""
+    tables: dict[str, list[dict]] = {}
+    for path in sorted(files_under(root)):
+        zone, name, *folders, _ = Path(path).relative_to(root).parts
+        if zone == "raw":
+            rows = pq.ParquetFile(path).read().to_pylist()
+        elif zone in ("validate", "processed", "realtime"):
+            with open(path, newline="") as file:
+                rows = list(csv.DictReader(file))
+        else:
+            continue
+        tables.setdefault(f"{zone}/{name}", []).extend({**row, "in": folders} for row in rows)
+    return {n: sorted(rows, key=lambda r: (r["in"], r["row_id"])) for n, rows in tables.items()}

@@ -10,12 +10,14 @@ from fieldgrade.cluster import SHARED_FOLDER_SETTING, new_folder, shared_folder
 from fieldgrade.forms import FARMER
 from fieldgrade.operators.cleaning import select_cohort
 from fieldgrade.operators.joins import attach
+from fieldgrade.plans import history
 from fieldgrade.plans.assessment import final_scores, full_report
 from fieldgrade.plans.portfolio import Portfolio
+from fieldgrade.plans.publishing import Run, run_assessment, run_scoring
 from fieldgrade.presets import FARMER_SCORECARD
-from fieldgrade.session import tune
+from fieldgrade.session import tuned
 from fieldgrade.sources.settings import MAX_SETTINGS_ROWS, collect_settings
-from tests.samples import CODEBOOK, RUN_AT
+from tests.samples import CODEBOOK, RUN_AT, submissions
 
 
 @pytest.fixture
@@ -85,7 +87,32 @@ def test_the_sessions_own_settings_are_respected(spark, tmp_path):
     session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
     session.conf.set("spark.sql.codegen.hugeMethodLimit", "1234")
     assert new_folder(session, "job").startswith(f"{tmp_path}/job-")
-    assert tune(session).conf.get("spark.sql.codegen.hugeMethodLimit") == "1234"
+    with tuned(session):
+        assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "1234"
+
+
+def test_a_job_leaves_the_callers_session_as_it_was(spark, awkward_tables):
+    session = spark.newSession()
+    before = session.conf.getAll
+    QUERIES["single_cohort_job"](session, awkward_tables)
+    assert session.conf.getAll == before
+
+
+def test_a_run_for_one_cohort_reads_only_its_folder_and_keeps_no_wide_copy(spark, root, plan_of):
+    rows = submissions(spark, FARMER, {}, {"project": "South"})
+    run_scoring(Run(FARMER, root, RUN_AT), rows, FARMER_SCORECARD)
+    run = Run(FARMER, root, RUN_AT, only=("North", "Baseline"))
+    report = run_assessment(run, rows, FARMER_SCORECARD, CODEBOOK).rows
+    (listed,) = re.findall(r"Location: InMemoryFileIndex \[(.*)\]", plan_of(report))
+    assert "/raw/" in listed and "/cohort_folder=North-Baseline_" in listed
+
+
+def test_history_rows_are_shuffled_once_and_before_they_are_copied(spark, awkward_tables, plan_of):
+    data = Portfolio(spark, awkward_tables)
+    days = history.run_days(data.table("refresh_ticks"))
+    plan = plan_of(history._on_each_day(data.submissions(FARMER), FARMER, days))
+    (shuffled,) = re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE)
+    assert "run_date" not in shuffled
 
 
 def test_only_a_local_session_may_do_without_a_shared_folder():

@@ -1,6 +1,7 @@
 import csv
 import random
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,10 +12,10 @@ from fieldgrade.operators.edits import EDIT_SCHEMA
 from fieldgrade.operators.reshape import MissingColumnsError
 from fieldgrade.plans.corrections import ScoreBoard, merge_edits
 from fieldgrade.plans.portfolio import Portfolio
-from fieldgrade.plans.publishing import Run, prepare_current_scores, run_scoring
+from fieldgrade.plans.publishing import Run, prepare_current_scores, run_assessment, run_scoring
 from fieldgrade.presets import FARMER_SCORECARD, SCORECARDS
-from fieldgrade.sources.outputs import Table
-from tests.samples import RUN_AT, by, edit, files_under, submissions, table
+from fieldgrade.sources.outputs import Outputs, Scope, Table
+from tests.samples import CODEBOOK, RUN_AT, by, edit, files_under, stored_tables, submissions, table
 
 TWO_PROJECTS = ({}, {"project": "South"}, {"project": "South", "consent": 0})
 
@@ -36,18 +37,77 @@ def test_values_and_cohorts_survive_exactly(spark, root, file_format):
     assert len(files_under(root)) == len(keys)
 
 
-def test_a_write_that_fails_leaves_the_earlier_results(spark, root):
+@pytest.mark.parametrize("key", ["a", "moved"])
+def test_a_write_that_fails_leaves_the_earlier_results(spark, root, key):
     results = Table(root, keys=("key",))
     good = table(spark, "key string, x bigint", [("a", 1)])
     results.replace(good)
     bad = spark.range(1).select(
-        F.lit("a").alias("key"), F.raise_error("lost").cast("bigint").alias("x")
+        F.lit(key).alias("key"), F.raise_error("lost").cast("bigint").alias("x")
     )
     with pytest.raises(PySparkException, match="lost"):
         results.replace(bad)
     assert results.read(spark, good.schema).collect() == [("a", 1)]
 
 
+def test_numbers_are_written_without_exponents(spark, root):
+    cells = {12345678.0: "12345678.0", -1.5e-7: "-0.00000015", 2.5: "2.5", 1e21: f"1{'0' * 21}.0"}
+    Table(root, keys=("key",), file_format="csv").replace(
+        table(spark, "key string, x double", [("a", number) for number in (*cells, None)])
+    )
+    (path,) = files_under(root)
+    with open(path, newline="") as file:
+        assert {row["x"] for row in csv.DictReader(file)} == {*cells.values(), ""}
+
+
+def test_cohorts_and_days_with_different_headers_are_read_by_name(spark, root):
+    outputs, days = Outputs(root, ("key",)), [date(2025, 1, day) for day in (1, 2)]
+    results = [
+        (days[0], table(spark, "key string, x double, y string", [("a", 1.0, "one")])),
+        (days[1], table(spark, "y string, new int, key string, x double", [("two", 7, "b", 2.0)])),
+    ]
+    for day, rows in results:
+        published = outputs.prepare("result", rows, day, Scope(rows.select("key"), ("key",)))
+        published.publish()
+    expected = [("one", None, "a", 1.0, days[0]), ("two", 7, "b", 2.0, days[1])]
+    assert sorted(published.read_latest().collect()) == expected
+    assert sorted(published.read_history().collect()) == expected
+
+
+def test_a_file_whose_header_was_changed_is_not_misread(spark, root):
+    results, schema = Table(root, keys=("key",), file_format="csv"), "key string, x int, y int"
+    results.replace(table(spark, schema, [("a", 1, 2)]))
+    (path,) = files_under(root)
+    Path(f"{path}.edited.csv").write_text("key,y,x\na,2,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        results.read(spark, schema).collect()
+
+
+def test_a_scope_of_many_cohorts_clears_only_its_own(spark, root):
+    results, rows = Table(root, keys=("id",)), spark.range(50)
+    results.replace(rows)
+    results.replace(rows.where("id < 5"), Scope(rows.where("id < 45"), ("id",)))
+    assert set(by(results.read(spark, rows.schema), "id")) == {*range(5), *range(45, 50)}
+
+
+def test_a_cohort_column_survives_the_snapshot_and_a_reserved_name_is_refused(spark, root):
+    rows, run = submissions(spark, FARMER, {}), Run(FARMER, root, RUN_AT)
+    with pytest.raises(ValueError, match="rename: Run_Date"):
+        run_scoring(run, rows.withColumn("Run_Date", F.lit("soon")), FARMER_SCORECARD)
+    assert not files_under(root)
+    run_scoring(run, rows.withColumn("cohort", F.lit("Wave 2")), FARMER_SCORECARD)
+    assert spark.read.parquet(f"{root}/raw/farmer_submissions").first().cohort == "Wave 2"
+
+
+def test_a_repeated_assessment_replaces_every_table(spark, root):
+    rows, run = submissions(spark, FARMER, *TWO_PROJECTS), Run(FARMER, root, RUN_AT)
+    for current in (rows, rows.where("row_id = 1")):
+        run_assessment(run, current, FARMER_SCORECARD, CODEBOOK)
+    written = stored_tables(root)
+    assert len(written) == 9
+    assert all([int(row["row_id"]) for row in rows] == [1] for rows in written.values())
+
+
 def test_a_rerun_replaces_its_day_and_keeps_the_others(spark, root):
     rows = submissions(spark, FARMER, *TWO_PROJECTS)
     run_scoring(Run(FARMER, root, RUN_AT - timedelta(days=1)), rows, FARMER_SCORECARD)
@@ -96,12 +156,11 @@ def test_nothing_is_written_if_columns_are_missing(spark, root):
     assert not files_under(root)
 
 
-@pytest.mark.parametrize("first_write", ["write_dated", "write_latest"])
-def test_a_run_that_stopped_between_its_writes_can_be_repeated(spark, root, first_write):
+def test_a_run_that_stopped_between_its_writes_can_be_repeated(spark, root):
     run = Run(FARMER, root, RUN_AT)
     prepare_current_scores(run, submissions(spark, FARMER, {}), FARMER_SCORECARD).publish()
     moved = submissions(spark, FARMER, {}, {"submission_key": "s0", "project": "South"})
-    getattr(prepare_current_scores(run, moved, FARMER_SCORECARD), first_write)()
+    prepare_current_scores(run, moved, FARMER_SCORECARD).write_dated()
     published = prepare_current_scores(run, moved, FARMER_SCORECARD).publish()
     for zone in (published.read_latest(), published.read_history()):
         assert by(zone, "submission_key", "project") == {"s0": "South"}
