@@ -69,7 +69,7 @@ def export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data, root = Portfolio(spark, data_dir), new_folder(spark, "export-upsert")
     stores = {form: ingest.submission_store(spark, root, form) for form in FORMS}
     run_together(spark, (partial(stores[form].load, data.submissions(form)) for form in FORMS))
-    ingest.merge_exports(data.table("export_files"), root)
+    ingest.merge_exports(exports.parse_exports(data.table("export_files")), root)
 
     history = ("submission_key", "outcome", "version_at", "file_id")
     answers = ("project", "phase_pl", "consent", "pts_bk", "ofp_valuenearestyear")
