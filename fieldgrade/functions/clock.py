@@ -55,6 +55,10 @@ def local_date(utc_timestamp: Column, zone: str = REPORTING_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_timestamp).cast("date")
 
 
+def now() -> datetime:
+    return datetime.now(timezone.utc)
+
+
 def run_date(instant: datetime, zone: str = REPORTING_ZONE) -> date:
     """The day that a run at ``instant`` is filed under. An instant without a zone is UTC."""
     return _in_utc(instant).astimezone(ZoneInfo(zone)).date()

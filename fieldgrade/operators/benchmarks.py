@@ -135,6 +135,11 @@ def mean_score(column: str = "total_sc_final") -> Column:
     return mean_of_tenths(sum_of_tenths(column), F.count(column))
 
 
+def rows_where(condition: Column) -> Column:
+    """Aggregate over tallies: the number of ``rows`` that meet a condition."""
+    return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
+
 def colour_counts() -> list[Column]:
     """Aggregates: the numbers of ``red``, ``yellow`` and ``green`` rows."""
     return [F.count_if(F.col("total_sc_categ") == c).alias(c.lower()) for c in COLOURS]

@@ -12,6 +12,7 @@ from fieldgrade.cluster import checkpoint, run_together
 from fieldgrade.forms import FORMS
 from fieldgrade.operators import exports
 from fieldgrade.operators.joins import attach
+from fieldgrade.sources.landing import empty_files, landed_chunks, stream_landed
 from fieldgrade.sources.outputs import Table, replace_partitions
 from fieldgrade.streaming.changelog import each_batch
 
@@ -34,18 +35,27 @@ class ExportLoader:
 
     def job(self, files: DataFrame) -> DataStreamWriter:
         """The job over a stream with one row per delivery of a file."""
-        return each_batch(files, self.state_folder, self.load_batch)
+
+        def load(batch: DataFrame, batch_id: int) -> None:
+            self.load_batch(exports.parse_exports(self._unseen(batch, batch_id)), batch_id)
+
+        return each_batch(files, self.state_folder, load)
+
+    def folder_job(self, spark: SparkSession, folder: str) -> DataStreamWriter:
+        """The job over a landing folder."""
+
+        def load(lines: DataFrame, batch_id: int) -> None:
+            chunks = checkpoint(landed_chunks(lines, empty_files(spark, folder)))
+            self.load_batch(exports.parse_chunks(self._unseen(chunks, batch_id)), batch_id)
+
+        return each_batch(stream_landed(spark, folder), self.state_folder, load)
 
     def ledger(self, spark: SparkSession) -> DataFrame:
         """One row per file, with the ``batch`` that took it in."""
         return Table(f"{self.folder}/ledger").read(spark, _LEDGER_SCHEMA)
 
-    def load_batch(self, files: DataFrame, batch_id: int) -> None:
-        spark = files.sparkSession
-        earlier = self.ledger(spark).where(F.col("batch") < batch_id).select("file_id")
-        repeated = earlier.intersect(files.select("file_id").distinct())
-        new_files = attach(files, repeated, ["file_id"], "left_anti")
-        parsed = checkpoint(exports.parse_exports(new_files))
+    def load_batch(self, parsed: DataFrame, batch_id: int) -> None:
+        spark, parsed = parsed.sparkSession, checkpoint(parsed)
         tables = {
             **{f"{form.name}_records": exports.typed_records(parsed, form) for form in FORMS},
             "quarantine": exports.problems(parsed),
@@ -57,3 +67,8 @@ class ExportLoader:
             replace_partitions(rows, f"{self.folder}/{name}", ["batch"])
 
         run_together(spark, (partial(write, name) for name in tables))
+
+    def _unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        earlier = self.ledger(rows.sparkSession).where(F.col("batch") < batch_id).select("file_id")
+        repeated = earlier.intersect(rows.select("file_id").distinct())
+        return attach(rows, repeated, ["file_id"], "left_anti")

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fieldgrade.forms import COHORT, Form
 from fieldgrade.functions.clock import clock_seconds, date_of, timestamp_of
+from fieldgrade.operators.benchmarks import rows_where
 from fieldgrade.operators.cleaning import is_refusal
-from fieldgrade.operators.joins import Lookup
 from fieldgrade.operators.review import duration_totals, mean_durations
 from fieldgrade.operators.skew import cluster_small_keys
-from fieldgrade.sources.outputs import Outputs, column_names
-from fieldgrade.streaming.changelog import follow_interviews, refresh_groups
+from fieldgrade.sources.outputs import Outputs, Scope, column_names
+from fieldgrade.streaming.changelog import follow_interviews, refresh_groups, refresh_tallies
 
 LATE_AFTER_SECONDS = 72 * 3600
 
@@ -37,13 +37,14 @@ class LiveDurations:
     def job(self, interviews: DataFrame) -> DataStreamWriter:
         """The job over a stream of both forms' rows, with a ``form`` column."""
 
-        def publish(totals: DataFrame, touched: Lookup) -> None:
+        def publish(totals: DataFrame, touched: Scope) -> None:
             named = mean_durations(totals, COHORT).where(F.col("enumerator").isNotNull())
             figures = cluster_small_keys(named.select(*column_names(self.schema)), COHORT)
-            self.table.replace(figures, touched.figures, clustered=True)
+            self.table.replace(figures, touched, clustered=True)
 
         changes = duration_totals(interviews, COHORT).withColumn("live", F.lit(True))
-        return refresh_groups(changes, COHORT, ("enumerator",), self.state_folder, publish)
+        group = ("project", "phase_pl", "form")
+        return refresh_groups(changes, group, ("enumerator",), self.state_folder, publish, COHORT)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark, self.schema)
@@ -67,22 +68,24 @@ class LiveProgress:
     def job(self, submissions: DataFrame) -> DataStreamWriter:
         """The job over a stream of one form's submissions."""
 
-        def publish(members: DataFrame, touched: Lookup) -> None:
-            started = F.col("started")
-            is_late = F.col("received_at") > timestamp_of(started + LATE_AFTER_SECONDS)
-            days = members.groupBy(*self.cohort, date_of(started).alias("field_date")).agg(
-                F.count("*").alias("interviews"),
-                F.count_if(is_refusal()).alias("refusals"),
+        def publish(tallies: DataFrame, touched: Scope) -> None:
+            days = tallies.groupBy(*self.cohort, "field_date").agg(
+                F.sum("rows").alias("interviews"),
+                rows_where(F.col("refused")).alias("refusals"),
                 F.count_distinct("enumerator").alias("enumerators"),
-                F.count_if(is_late).alias("late_uploads"),
+                rows_where(F.col("late")).alias("late_uploads"),
             )
-            self.table.replace(
-                cluster_small_keys(days, self.cohort), touched.figures, clustered=True
-            )
-
-        timed = submissions.withColumn("started", clock_seconds(F.col("starttime")))
-        changes = follow_interviews(timed, self.cohort, ["consent", "enumerator", "started"], F.min)
-        return refresh_groups(changes, self.cohort, ("submission_key",), self.state_folder, publish)
+            self.table.replace(cluster_small_keys(days, self.cohort), touched, clustered=True)
+
+        started = clock_seconds(F.col("starttime"))
+        facts = {
+            "field_date": date_of(started),
+            "refused": is_refusal(),
+            "late": F.col("received_at") > timestamp_of(started + LATE_AFTER_SECONDS),
+        }
+        counted, key = ("enumerator", *facts), ("submission_key",)
+        changes = follow_interviews(submissions.withColumns(facts), self.cohort, counted, F.min)
+        return refresh_tallies(changes, self.cohort, key, counted, self.state_folder, publish)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark, self.schema)

@@ -7,27 +7,32 @@ applies before the shuffle as well, and which ignores order and repeated deliver
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timezone
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fieldgrade.codebook import Codebook
 from fieldgrade.forms import Form
-from fieldgrade.functions.clock import run_date
+from fieldgrade.functions.clock import now, run_date
+from fieldgrade.functions.numbers import scaled
 from fieldgrade.operators import edits as editing
-from fieldgrade.operators.benchmarks import colour_counts, total_benchmarks
+from fieldgrade.operators.benchmarks import TOTAL, rows_where, score_benchmarks, total_benchmarks
 from fieldgrade.operators.cleaning import is_refusal
-from fieldgrade.operators.joins import Lookup, attach, join_on
+from fieldgrade.operators.joins import attach, join_on
 from fieldgrade.operators.reshape import union_all
 from fieldgrade.operators.scoring import score
 from fieldgrade.operators.skew import cluster_by, cluster_small_keys
 from fieldgrade.operators.versions import VERSION_ORDER
-from fieldgrade.plans.publishing import Run, run_assessment
-from fieldgrade.scorecard import TOTAL_COLUMNS, Scorecard
-from fieldgrade.sources.outputs import Outputs, Table, column_names
-from fieldgrade.streaming.changelog import follow_interviews, refresh_groups
+from fieldgrade.scorecard import COLOURS, TOTAL_COLUMNS, Scorecard
+from fieldgrade.sources.outputs import Outputs, Scope, Table, column_names
+from fieldgrade.sources.submissions import conform
+from fieldgrade.streaming.changelog import (
+    bucket_of,
+    follow_interviews,
+    refresh_groups,
+    refresh_tallies,
+)
 
 _KEY = ("submission_key",)
 _TOTALS = "total_sc double, total_sc_final double, total_sc_categ string"
@@ -37,34 +42,6 @@ _BENCHMARKS = (
 )
 
 
-def _now() -> datetime:
-    return datetime.now(timezone.utc)
-
-
-class LiveAssessment:
-    """All outputs of the batch assessment, kept equal to a run over the current interviews.
-
-    A batch reruns the assessment for the cohorts that its interviews are in or have been in.
-    The state holds whole interviews, so prefer :class:`LiveScores` where scores are enough.
-    """
-
-    def __init__(self, form: Form, scorecard: Scorecard, codebook: Codebook, root: str) -> None:
-        self.form, self.scorecard, self.codebook, self.root = form, scorecard, codebook, root
-        self.state_folder = f"{root}/state/{form.job}_live_assessment"
-
-    def job(self, submissions: DataFrame, clock: Callable[[], datetime] = _now) -> DataStreamWriter:
-        """The job over a stream of submissions; ``clock`` decides each batch's run date."""
-        cohort = self.form.cohort
-
-        def publish(members: DataFrame, touched: Lookup) -> None:
-            run = Run(self.form, self.root, clock(), only=touched)
-            run_assessment(run, members.select(submissions.columns), self.scorecard, self.codebook)
-
-        answers = submissions.drop(*_KEY, *VERSION_ORDER, *cohort).columns
-        changes = follow_interviews(submissions, cohort, answers, F.max)
-        return refresh_groups(changes, cohort, _KEY, self.state_folder, publish)
-
-
 class LiveScores:
     """Each current interview's scores beside its cohort's benchmarks, latest and dated.
 
@@ -81,15 +58,14 @@ class LiveScores:
             f"{form.respondent_key} string, {categories}, {_TOTALS}, {_BENCHMARKS}"
         )
 
-    def job(self, submissions: DataFrame, clock: Callable[[], datetime] = _now) -> DataStreamWriter:
+    def job(self, submissions: DataFrame, clock: Callable[[], datetime] = now) -> DataStreamWriter:
         """The job over a stream of submissions; ``clock`` decides each batch's run date."""
         cohort = self.form.cohort
 
-        def publish(members: DataFrame, touched: Lookup) -> None:
-            scores = attach(members, total_benchmarks(members, cohort), cohort)
-            scores = scores.select(*column_names(self.schema))
-            day = run_date(clock())
-            self.outputs.prepare("live_scores", scores, day, touched.figures).publish()
+        def publish(members: DataFrame, touched: Scope) -> None:
+            scores = attach(cluster_by(members, cohort), total_benchmarks(members, cohort), cohort)
+            scores, day = scores.select(*column_names(self.schema)), run_date(clock())
+            self.outputs.prepare("live_scores", scores, day, touched, clustered=True).publish()
 
         changes = _cohort_changes(submissions, self.form, self.scorecard)
         return refresh_groups(changes, cohort, _KEY, self.state_folder, publish)
@@ -112,14 +88,20 @@ class LiveBenchmarks:
         """The job over a stream of submissions."""
         cohort = self.form.cohort
 
-        def publish(members: DataFrame, touched: Lookup) -> None:
-            colours = members.groupBy(*cohort).agg(*colour_counts())
-            figures = join_on(colours, total_benchmarks(members, cohort), cohort)
-            figures = cluster_small_keys(figures.select(*column_names(self.schema)), cohort)
-            self.table.replace(figures, touched.figures, clustered=True)
+        def publish(tallies: DataFrame, touched: Scope) -> None:
+            counts = (rows_where(F.col("total_sc_categ") == c).alias(c.lower()) for c in COLOURS)
+            in_tenths = {
+                "measure": F.lit(TOTAL.name),
+                "tenths": scaled(F.col(TOTAL.column), 1),
+                "final_tenths": scaled(F.col(TOTAL.final_column), 1),
+            }
+            figures = score_benchmarks(tallies.withColumns(in_tenths), cohort)
+            figures = join_on(tallies.groupBy(*cohort).agg(*counts), figures, cohort)
+            figures = figures.withColumnsRenamed(TOTAL.names).select(*column_names(self.schema))
+            self.table.replace(cluster_small_keys(figures, cohort), touched, clustered=True)
 
         changes = _cohort_changes(submissions, self.form, self.scorecard)
-        return refresh_groups(changes, cohort, _KEY, self.state_folder, publish)
+        return refresh_tallies(changes, cohort, _KEY, TOTAL_COLUMNS, self.state_folder, publish)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark, self.schema)
@@ -129,49 +111,55 @@ class LiveEditedScores:
     """Each interview's score after the edits so far.
 
     An edit waits in the state for its interview, and applies to later versions of it too. The
-    table is split into ``shards`` by a hash of the key, which no edit can change, and a batch
-    rewrites the shards that it touches. Their number must stay the same for an output root.
+    table is filed by edited cohort, and a batch rewrites only the cohorts that its interviews
+    are in or have left.
     """
 
-    def __init__(self, form: Form, scorecard: Scorecard, root: str, shards: int = 16) -> None:
-        self.form, self.scorecard, self.shards = form, scorecard, shards
-        self.table = Table(f"{root}/realtime/{form.job}_edited_scores", ("shard",))
+    def __init__(self, form: Form, scorecard: Scorecard, root: str) -> None:
+        self.form, self.scorecard = form, scorecard
+        self.table = Table(f"{root}/realtime/{form.job}_edited_scores", keys=form.cohort)
         self.state_folder = f"{root}/state/{form.job}_edited_scores"
-        fields = ", ".join(f"{name} {sql_type}" for name, sql_type in editing.EDITABLE.items())
+        self._fields = {**dict.fromkeys(form.cohort, "string"), **editing.EDITABLE}
+        fields = ", ".join(f"{name} {sql_type}" for name, sql_type in self._fields.items())
         self.schema = f"submission_key string, row_id bigint, {fields}, {_TOTALS}"
 
     def job(self, submissions: DataFrame, edits: DataFrame) -> DataStreamWriter:
         """The job over a stream of submissions and a stream of edits to any form."""
-        needed = dict.fromkeys([*VERSION_ORDER, *editing.EDITABLE, *self.scorecard.columns])
-        versions = submissions.select(*_KEY, F.struct(*needed).alias("version"))
+        needed = dict.fromkeys([*VERSION_ORDER, *self._fields, *self.scorecard.columns])
+        versions = conform(submissions, self.form).select(*_KEY, F.struct(*needed).alias("version"))
         sound = edits.where((F.col("form") == self.form.name) & editing.edit_problem().isNull())
         interviews = (
             union_all([versions, sound])
             .groupBy(*_KEY)
-            .agg(F.max("version").alias("version"), *editing.correction_aggregates())
+            .agg(F.max("version").alias("version"), self._moves(), *editing.correction_aggregates())
         )
-
-        def publish(members: DataFrame, touched: Lookup) -> None:
-            self.table.replace(cluster_by(members, ["shard"]), touched.figures)
-
-        changes = self._scores(interviews)
-        return refresh_groups(changes, ("shard",), _KEY, self.state_folder, publish)
+        changes, cohort = self._scores(interviews), self.form.cohort
+        return refresh_groups(changes, cohort, _KEY, self.state_folder, self.table.replace)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark, self.schema)
 
+    def _moves(self) -> Column:
+        """Aggregate: all buckets that versions and edits have named, if they name two cohorts."""
+        version, field, cohort = F.col("version"), F.col("field_name"), self.form.cohort
+        named = F.when(version.isNotNull(), F.struct(*(version[name] for name in cohort)))
+        bucket = F.when(version.isNotNull(), bucket_of(version[cohort[0]])).when(
+            field == cohort[0], bucket_of("new_value")
+        )
+        may_have_moved = (F.min(named) != F.max(named)) | F.bool_or(field.isin(*cohort))
+        return F.when(may_have_moved, F.collect_set(bucket)).alias("moved_among")
+
     def _scores(self, interviews: DataFrame) -> DataFrame:
         arrived = interviews.where(F.col("version").isNotNull()).select("*", "version.*")
-        return score(editing.with_edited_fields(arrived), self.scorecard).select(
-            *column_names(self.schema),
-            F.pmod(F.xxhash64(*_KEY), F.lit(self.shards)).alias("shard"),
-            (~F.col("deleted") & ~is_refusal()).alias("live"),
-        )
+        is_live = (~F.col("deleted") & ~is_refusal()).alias("live")
+        scored = score(editing.with_edited_fields(arrived), self.scorecard)
+        return scored.select(*column_names(self.schema), "moved_among", is_live)
 
 
 def _cohort_changes(submissions: DataFrame, form: Form, scorecard: Scorecard) -> DataFrame:
     """The scores of each changed interview's newest version; a refusal is live nowhere."""
     scores = [*(category.column for category in scorecard.categories), *TOTAL_COLUMNS]
     kept = ["consent", form.respondent_key, *scores]
-    changes = follow_interviews(score(submissions, scorecard), form.cohort, kept, F.max)
+    scored = score(conform(submissions, form), scorecard)
+    changes = follow_interviews(scored, form.cohort, kept, F.max)
     return changes.withColumn("live", F.col("live") & ~is_refusal())
