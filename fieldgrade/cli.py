@@ -6,14 +6,15 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from fieldgrade import presets
-from fieldgrade.forms import JOBS
-from fieldgrade.plans import ingest, publishing
+from fieldgrade.forms import FARMER, JOBS, RETAILER
+from fieldgrade.functions.clock import now
+from fieldgrade.plans import erasure, ingest, publishing
 from fieldgrade.queries import (
     benchmarks,
     jobs,
@@ -27,13 +28,13 @@ from fieldgrade.queries import (
 from fieldgrade.scorecard import Scorecard
 from fieldgrade.session import build_session
 from fieldgrade.sources.codebooks import load_codebook
-from fieldgrade.sources.landing import read_landed, stream_landed
 from fieldgrade.sources.rules import load_scorecards
 from fieldgrade.sources.settings import read_sheet
 from fieldgrade.sources.submissions import read_submissions
+from fieldgrade.streaming.assessment import LiveAssessment
 from fieldgrade.streaming.exports import ExportLoader
 from fieldgrade.streaming.inbox import Inbox, catch_up
-from fieldgrade.streaming.scores import LiveAssessment, LiveScores
+from fieldgrade.streaming.scores import LiveScores
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
@@ -51,6 +52,9 @@ _OPTIONS = {
     "--inbox": dict(required=True, help="the folder that Parquet submissions arrive in"),
     "--landing": dict(required=True, help="the folder of CSV exports, in form=<name> subfolders"),
     "--codebook": dict(required=True, help="the form's label sheet, as CSV or Parquet"),
+    "--farmer-codebook": dict(required=True, help="the farmer form's label sheet"),
+    "--retailer-codebook": dict(required=True, help="the retailer form's label sheet"),
+    "--deletions": dict(required=True, help="form and submission_key, as CSV or Parquet"),
     "--rules": dict(help="a scorecard table, as CSV or Parquet; default: the standard scorecards"),
     "--cohort": dict(nargs=2, metavar=("PROJECT", "PHASE"), help="run this cohort only"),
     "--at": dict(type=datetime.fromisoformat, help="the run's time in UTC; default: now"),
@@ -78,7 +82,7 @@ def ingest_exports(spark: SparkSession, args: Namespace) -> None:
 
 def merge_exports(spark: SparkSession, args: Namespace) -> None:
     """Merge a folder of CSV exports into the tables of current submissions."""
-    ingest.merge_exports(read_landed(spark, args.landing), args.output)
+    ingest.merge_exports(ingest.parse_landed(spark, args.landing), args.output)
 
 
 def score_exports(spark: SparkSession, args: Namespace) -> None:
@@ -86,6 +90,20 @@ def score_exports(spark: SparkSession, args: Namespace) -> None:
     ingest.score_exports(spark, args.landing, args.output, _instant(args), _scorecards(spark, args))
 
 
+def assess_exports(spark: SparkSession, args: Namespace) -> None:
+    """Run both forms' whole assessment straight from a folder of CSV exports."""
+    sheets = {FARMER: args.farmer_codebook, RETAILER: args.retailer_codebook}
+    codebooks = {f.name: load_codebook(read_sheet(spark, path), f) for f, path in sheets.items()}
+    settings = _instant(args), _scorecards(spark, args), codebooks
+    ingest.assess_exports(spark, args.landing, args.output, *settings)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase interviews from all days of all assessments under an output root."""
+    for form in JOBS.values():
+        erasure.erase_interviews(args.output, form, read_sheet(spark, args.deletions))
+
+
 def follow_assessment(spark: SparkSession, args: Namespace) -> None:
     """Keep all outputs of the assessment current as submissions arrive."""
     form = JOBS[args.job]
@@ -103,7 +121,7 @@ def follow_scores(spark: SparkSession, args: Namespace) -> None:
 
 def follow_exports(spark: SparkSession, args: Namespace) -> None:
     """Load CSV exports as they land, each file once."""
-    _run_stream(ExportLoader(args.output).job(stream_landed(spark, args.landing)), args)
+    _run_stream(ExportLoader(args.output).folder_job(spark, args.landing), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -118,6 +136,8 @@ _COMMANDS = {
     ingest_exports: ("--landing",),
     merge_exports: ("--landing",),
     score_exports: ("--landing", "--rules", "--at"),
+    assess_exports: ("--landing", "--rules", "--farmer-codebook", "--retailer-codebook", "--at"),
+    erase: ("--deletions",),
     follow_assessment: ("--job", "--inbox", "--rules", "--codebook", "--every"),
     follow_scores: ("--job", "--inbox", "--rules", "--every"),
     follow_exports: ("--landing", "--every"),
@@ -144,7 +164,7 @@ def _assessment_inputs(
 ) -> tuple[publishing.Run, DataFrame, Scorecard]:
     form = JOBS[args.job]
     run = publishing.Run(form, args.output, _instant(args), args.cohort)
-    submissions = read_submissions(spark, args.submissions, form, args.format)
+    submissions = read_submissions(spark, args.submissions, form, args.format, args.output)
     return run, submissions, _scorecards(spark, args)[form.name]
 
 
@@ -153,7 +173,7 @@ def _scorecards(spark: SparkSession, args: Namespace) -> dict[str, Scorecard]:
 
 
 def _instant(args: Namespace) -> datetime:
-    return args.at or datetime.now(timezone.utc)
+    return args.at or now()
 
 
 def _run_stream(job: DataStreamWriter, args: Namespace) -> None:

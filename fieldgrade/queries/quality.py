@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgrade.analysis import answers, fieldwork, identity
+from fieldgrade.analysis.revisions import changed_answers
 from fieldgrade.forms import COHORT, Form
 from fieldgrade.operators import review
 from fieldgrade.operators.cleaning import drop_refusals
@@ -112,3 +113,10 @@ def answer_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
         return labelled_answers(score(rows, data.scorecard(form)), kept, variables, form, codebook)
 
     return answers.answer_frequencies(stack_forms(scored_answers), COHORT)
+
+
+def revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answer that a revision changed, and how the final score moved; refusals count."""
+    data = Portfolio(spark, data_dir)
+    scorecards = data.scorecards
+    return data.for_both_forms(lambda f: changed_answers(data.submissions(f), scorecards[f.name]))

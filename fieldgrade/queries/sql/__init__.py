@@ -18,5 +18,10 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """One self-contained statement, over views that are named after the input tables."""
-    text = next(_FOLDER.rglob(f"{name}.sql")).read_text(encoding="utf-8")
+    return expanded(next(_FOLDER.rglob(f"{name}.sql")))
+
+
+def expanded(file: Path) -> str:
+    """A file's SQL, with the subqueries that it names written out."""
+    text = file.read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{statement(used[1])})", text)

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -9,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldgrade.analysis import estimates, progress
+from fieldgrade.cluster import SHARED_FOLDER_SETTING
 from fieldgrade.forms import FARMER, MONEY_SERIES
 from fieldgrade.models import loans, sales
 from fieldgrade.models.segments import learn_segments
 from fieldgrade.presets import FARMER_SCORECARD
 from fieldgrade.queries import benchmarks, predictions, sql
 from fieldgrade.scorecard import CATEGORY_COLUMNS
+from fieldgrade.session import defaulting
 from tests.comparing import data_folder, run_sql
 from tests.samples import START, by, submissions, table
 
@@ -80,6 +83,38 @@ def test_raking_cells_equals_raking_rows(spark):
         assert found[2:] == pytest.approx(rake_row_by_row([r for r in rows if r[0] == project]))
 
 
+def test_every_project_with_both_phases_is_raked(spark, awkward_tables):
+    columns = "form, project, phase_pl, resp_sex_pl, heads, total_sc_final"
+    stated = run_sql(f"SELECT {columns} FROM ({sql.statement('respondents')})", awkward_tables)
+    projects = defaultdict(list)
+    for form, *row in map(dict.values, stated.to_pylist()):
+        projects[form, row[0]].append(row)
+    expected = {
+        project: pytest.approx(rake_row_by_row(rows))
+        for project, rows in projects.items()
+        if {"Baseline", "Endline"} <= {row[1] for row in rows}
+    }
+    found = benchmarks.raked_endline_scores(spark, awkward_tables).collect()
+    assert found and {row[:2]: row[2:] for row in found} == expected
+
+
+def test_every_cohorts_money_quartiles_lie_at_their_ranks(spark, awkward_tables):
+    values = defaultdict(list)
+    for row in run_sql(sql.statement("consenting"), awkward_tables).to_pylist():
+        for series in MONEY_SERIES:
+            if row[series.nearest] and row["heads"]:
+                group = row["form"], row["project"], row["phase_pl"], series.measure
+                values[group].append(row[series.nearest] / row["heads"])
+    found = benchmarks.approx_money_quartiles(spark, awkward_tables).collect()
+    assert {row[:4]: row[4] for row in found} == {group: len(v) for group, v in values.items()}
+    for row in found:
+        ordered = sorted(values[row[:4]])
+        for fraction, quartile in zip((0.25, 0.5, 0.75), row[5:]):
+            low, high = ((fraction + slack) * len(ordered) for slack in (-0.005, 0.005))
+            allowed = ordered[max(math.floor(low) - 1, 0) : math.ceil(high) + 1]
+            assert allowed[0] <= quartile <= allowed[-1]
+
+
 def test_approximate_quartiles_stay_within_half_a_percent_of_their_rank(spark):
     count, (sold, profit, loss) = 60_000, (series.nearest for series in MONEY_SERIES)
     rows = spark.range(count + 1, numPartitions=7).selectExpr(
@@ -122,9 +157,14 @@ def test_reach_is_close_at_every_grain(spark, awkward_tables):
     assert {row[:-1]: row[-1] for row in found} == pytest.approx(expected, rel=0.05, abs=2)
 
 
-def test_segments_are_stable_and_tighter_than_equal_runs(forms_of):
-    for rows in forms_of(predictions.maturity_segments):
+def test_segments_are_stable_and_tighter_than_equal_runs(spark, forms_of, tmp_path):
+    with defaulting(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}):
+        forms = forms_of(predictions.maturity_segments)
+    profiles = pd.read_parquet(next(tmp_path.glob("segment-profiles-*"))).sort_values("segment")
+    for rows in forms:
         means = rows.groupby("segment")[[*SCORES, "total_sc"]].mean()
+        written = profiles[profiles.form == rows.form.iloc[0]]
+        assert written[SCORES].values == pytest.approx(means[SCORES].values)
         assert list(means.index) == [1, 2, 3, 4] and means.total_sc.is_monotonic_increasing
         distances = np.linalg.norm(rows[SCORES].values[:, None] - means[SCORES].values, axis=2)
         own = distances[np.arange(len(rows)), rows.segment - 1]

@@ -196,3 +196,12 @@ def test_a_long_choice_list_is_decoded_like_a_short_one(spark):
     labelled = with_labels(answers, ["lender"], FARMER, codebook)
     assert by(labelled, "lender", "lender_label") == {7: "Lender 7", -1: None, None: "Nobody"}
     assert labelled_answers(answers, [], [], FARMER, codebook).collect() == []
+
+
+def test_the_length_of_a_choice_list_does_not_move_its_label(spark):
+    answers = table(spark, "a int, b int, c int", [(1, 1, 1)])
+    for codes in (MAX_CODES_IN_PLAN, MAX_CODES_IN_PLAN + 1):
+        lists = {"a": {}, "b": {float(code): "label" for code in range(codes)}, "c": {}}
+        codebook = Codebook(dict.fromkeys(lists, LOOKUP), lists)
+        labelled = with_labels(answers, list(lists), FARMER, codebook)
+        assert labelled.columns == ["a", "b", "c", "a_label", "b_label", "c_label"]
