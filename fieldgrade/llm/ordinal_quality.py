@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from fieldgrade.llm.arrays import bounds_of, changes, list_cells, owners, row_sums, scramble, slices
 from fieldgrade.llm.documents import ROW, Documents
+from fieldgrade.llm.scratch import LEAN_SETTINGS
 from fieldgrade.llm.words import Words, hashed
+from fieldgrade.session import defaulting
 
 FEATURE_BITS = 20
 MAX_EXAMPLES = 10_000
@@ -30,10 +32,10 @@ MAX_EXAMPLE_BYTES = 32 * 2**20
 
 _STEM, _ENDING = 5, 2
 _STUTTER = 0
-_PRIOR_DOCUMENTS = 10
-_MIN_EVIDENCE = 1.0
+_PRIOR_DOCUMENTS = 3
+_MIN_STANDARD_ERRORS = 2
 _REMEMBERED_STEPS = 10
-_TOLERANCE = 1e-5
+_TOLERANCE = 0.02
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,8 @@ def fit_quality_model(
     """
     examples = _sample(Documents(docs).texts, ratings, max_examples, max_bytes)
     schema = "draw bigint, grade double, features array<int>, values array<float>"
-    sample = examples.mapInArrow(_featurised, schema).toArrow().sort_by("draw")
+    with defaulting(docs.sparkSession, LEAN_SETTINGS):
+        sample = examples.mapInArrow(_featurised, schema).toArrow().sort_by("draw")
     grades, level = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     weights = np.zeros(2**FEATURE_BITS, np.float32)
     if len(grades) < 2:
@@ -69,7 +72,7 @@ def fit_quality_model(
 
     row = owners(bounds_of(pc.list_value_length(sample["features"]).to_numpy()))
     feature, value = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "values"))
-    scale = _prior_scales(feature, value, (level - level.mean())[row] / level.std())
+    scale = _prior_scales(feature, value**2, (level - level.mean())[row] / level.std())
     used, kept = np.flatnonzero(scale), scale[feature] > 0
     column = np.searchsorted(used, feature[kept])
     design = row[kept], column, value[kept] * scale[used][column]
@@ -160,18 +163,19 @@ def _featurised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"draw": rows["draw"], "grade": rows["grade"], **lists})
 
 
-def _prior_scales(feature: np.ndarray, value: np.ndarray, deviation: np.ndarray) -> np.ndarray:
+def _prior_scales(feature: np.ndarray, share: np.ndarray, deviation: np.ndarray) -> np.ndarray:
     """How large each weight is expected to be: how far its documents' grades lie from the mean.
 
     A few telling words would otherwise drown among the many rare ones that fit single examples.
     A feature whose documents deviate no more than chance would have it gets no weight.
     """
     mass, squares, pull = (
-        np.bincount(feature, each, 2**FEATURE_BITS) for each in (value, value**2, value * deviation)
+        np.bincount(feature, each, 2**FEATURE_BITS) for each in (share, share**2, share * deviation)
     )
     documents = mass**2 / np.where(mass > 0, squares, 1)
     lean = pull / np.where(mass > 0, mass, 1) * documents / (documents + _PRIOR_DOCUMENTS)
-    return np.where(lean**2 * (documents + _PRIOR_DOCUMENTS) >= _MIN_EVIDENCE, lean**2, 0.0)
+    evident = np.abs(lean) * np.sqrt(documents + _PRIOR_DOCUMENTS) >= _MIN_STANDARD_ERRORS
+    return np.where(evident, lean**2, 0.0)
 
 
 def _ordered(free: np.ndarray) -> np.ndarray:
@@ -205,10 +209,11 @@ def _loss(
 
 
 def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray) -> np.ndarray:
-    """Limited-memory BFGS with backtracking, until a step gains less than the tolerance."""
+    """Limited-memory BFGS with backtracking, until the remembered steps gain next to nothing."""
     steps: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
     value, gradient = loss(at)
-    while True:
+    values = deque([np.inf], maxlen=_REMEMBERED_STEPS)
+    while values[0] - value > _TOLERANCE * value:
         move, shares = -gradient, []
         for step, turn in reversed(steps):
             shares.append(step @ move / (step @ turn))
@@ -222,8 +227,8 @@ def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.nda
         move = move / max(np.abs(move).max(), 1.0)
         while (trial := loss(at + move))[0] > value + 1e-4 * (gradient @ move):
             move = move / 2
-        if value - trial[0] <= _TOLERANCE * value:
-            return at + move
         if move @ (trial[1] - gradient) > 0:
             steps.append((move, trial[1] - gradient))
         at, (value, gradient) = at + move, trial
+        values.append(value)
+    return at
