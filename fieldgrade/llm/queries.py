@@ -14,17 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldgrade.cluster import new_folder
+from fieldgrade.cluster import checkpoint, new_folder
 from fieldgrade.llm.decontamination import find_contamination
 from fieldgrade.llm.jaccard_join import jaccard_groups
 from fieldgrade.llm.language_model import score_with_ngrams
 from fieldgrade.llm.mixing import cyclic_weights, mix_sources
 from fieldgrade.llm.ordinal_quality import fit_quality_model, grade_documents
 from fieldgrade.llm.quality_rules import STATISTICS, apply_quality_rules
+from fieldgrade.llm.scratch import LEAN_SETTINGS
 from fieldgrade.llm.sentence_dedup import remove_repeated_sentences
 from fieldgrade.llm.suffix_dedup import remove_repeated_bytes
 from fieldgrade.llm.token_counts import UnigramModel, count_tokens
 from fieldgrade.llm.token_files import Vocabulary, read_token_files, write_token_files
+from fieldgrade.session import defaulting
 
 END_ID = 1
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -144,8 +146,9 @@ def written_and_read_back(docs: DataFrame, path: str | None = None) -> DataFrame
         each = (zlib.crc32(row.values.to_numpy().astype("<u4")) for row in ids)
         return pa.array(each, pa.int64())
 
-    stored = read_token_files(spark, path)
-    return stored.select("doc_id", "start", "n_tokens", checksums("ids").alias("ids_crc32"))
+    with defaulting(spark, LEAN_SETTINGS):
+        digests = read_token_files(spark, path).withColumn("ids_crc32", checksums("ids"))
+        return checkpoint(digests.drop("ids"))
 
 
 def _vocabulary_file(name: str) -> str:

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldgrade.cluster import new_folder
 from fieldgrade.session import defaulting
 
-# Once a table is written, nothing will read the shuffle files that led to it.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+LEAN_SETTINGS = {
+    # Once a table is written, nothing will read the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold several copies of a batch, outside Spark's own accounts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 class Scratch:
@@ -23,11 +29,14 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
         self._tables = 0
+        self._settings = ExitStack()
 
     def __enter__(self) -> Scratch:
+        self._settings.enter_context(defaulting(self._spark, LEAN_SETTINGS))
         return self
 
     def __exit__(self, *_: object) -> None:
+        self._settings.close()
         folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
@@ -35,6 +44,5 @@ class Scratch:
         """Compute ``df`` once, and return a scan of the result."""
         self._tables += 1
         path = f"{self._folder}/{self._tables}"
-        with defaulting(self._spark, _RELEASE_SHUFFLES):
-            df.write.parquet(path, compression="zstd")
+        df.write.parquet(path, compression="zstd")
         return self._spark.read.schema(df.schema).parquet(path)

@@ -14,6 +14,8 @@ A data set is a folder with two tables:
 
 from __future__ import annotations
 
+import math
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -28,8 +30,11 @@ from tokenizers import Tokenizer
 
 from fieldgrade.llm.arrays import bounds_of, list_cells, slices
 from fieldgrade.llm.documents import ROW, Documents
+from fieldgrade.llm.scratch import LEAN_SETTINGS
 from fieldgrade.llm.words import WordMemo, Words
+from fieldgrade.session import defaulting
 
+SHARD_BYTES = 64 * 2**20
 STRIPE_BYTES = 16 * 2**20
 ROWS_PER_INDEX_ENTRY = 1000
 
@@ -57,17 +62,25 @@ class Vocabulary:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, vocabulary: Vocabulary, stripe_bytes: int = STRIPE_BYTES
+    docs: DataFrame,
+    path: str,
+    vocabulary: Vocabulary,
+    shard_bytes: int = SHARD_BYTES,
+    stripe_bytes: int = STRIPE_BYTES,
 ) -> None:
     """Encode every whole text, append the end id, and write a new data set at ``path``.
 
+    A shard holds about ``shard_bytes`` of text, or less if cores would otherwise be idle.
+
     A null or empty text is the end id alone. Repeated rows are all written, rows that share an
     id follow a hash of their text, and null ids come last. Other columns are not written. An
     empty table gives an empty data set. An existing one is never overwritten.
     """
     spark = docs.sparkSession
     texts = Documents(docs, doc_id=F.col("doc_id").cast("bigint")).texts
-    ordered = texts.repartitionByRange(*ROW).sortWithinPartitions(*ROW)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = max(math.ceil(size / shard_bytes), spark.sparkContext.defaultParallelism)
+    ordered = texts.repartitionByRange(count, *ROW).sortWithinPartitions(*ROW)
     sharded = ordered.select("doc_id", F.spark_partition_id().alias("shard"), "text")
     layout = {
         "compression": "zstd",
@@ -78,7 +91,8 @@ def write_token_files(
         "orc.bloom.filter.columns": "doc_id",
     }
     encoded = sharded.mapInArrow(lambda batches: _encode_shard(batches, vocabulary), _TOKENS)
-    encoded.write.options(**layout).orc(f"{path}/tokens")
+    with defaulting(spark, LEAN_SETTINGS):
+        encoded.write.options(**layout).orc(f"{path}/tokens")
 
     shards = (
         _tokens(spark, path)
@@ -130,6 +144,8 @@ class Encoder:
     """A vocabulary's tokenizer, at work in one task."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
+        # Spark runs a task per core, so the library's own threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._vocabulary = vocabulary
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
