@@ -189,15 +189,19 @@ def _search_shard(segments: pa.Table, window: int) -> pa.Table:
     data, bounds = flat_bytes(segments["text"])
     # UTF-8 has no byte above 0xF4, which leaves room for the two marks below all bytes.
     text = np.insert(data + _FIRST_BYTE, bounds[1:], _SEPARATOR)
-    text[-1] = _TERMINATOR
     bounds = bounds + np.arange(len(bounds))
-
-    lower, common = permuted_common_prefixes(text, suffix_array(text))
     segment = owners(bounds)
-    repeated = (common >= window) | (segments["copies"].to_numpy() > 1)[segment]
-    repeated[lower[common >= window]] = True
-    repeated &= np.arange(len(text)) + window < bounds[1:][segment]
 
+    # A segment that has its anchor to itself can only match its own copies.
+    _, anchor, sharing = np.unique(segments["anchor"], return_inverse=True, return_counts=True)
+    indexed = np.flatnonzero((sharing[anchor] > 1)[segment])
+    shard = np.append(text[indexed], np.uint8(_TERMINATOR))
+    lower, common = permuted_common_prefixes(shard, suffix_array(shard))
+    matched = np.flatnonzero(common >= window)
+
+    repeated = (segments["copies"].to_numpy() > 1)[segment]
+    repeated[indexed[matched]] = repeated[indexed[lower[matched]]] = True
+    repeated &= np.arange(len(text)) + window < bounds[1:][segment]
     edges = np.flatnonzero(np.diff(repeated, prepend=False))
     firsts, lasts = edges[::2], edges[1::2] - 1
     segment = segment[firsts]
