@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2**21
+# 2**64 over the golden ratio: an odd multiplier that spreads consecutive numbers evenly.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
@@ -52,6 +54,21 @@ def changes(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of 64-bit hashes, and the hashes in that order.
+
+    Plain sorting is far quicker than sorting by a key, so each position rides in its hash's low
+    bits. The rare hashes that differ only there are put right afterwards.
+    """
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    hashes = hashes.take(order)
+    if np.any(hashes[1:] < hashes[:-1]):
+        exact = np.argsort(hashes, kind="stable")
+        return order[exact], hashes[exact]
+    return order, hashes
+
+
 def octets(data: np.ndarray) -> np.ndarray:
     """The eight bytes from every position on as a little-endian number, zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

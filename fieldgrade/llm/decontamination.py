@@ -202,15 +202,9 @@ def _rare_seeds(
 def _word_counts(batches: Iterator[pa.RecordBatch], wanted: _Bitmap) -> Iterator[pa.RecordBatch]:
     """Count the ``wanted`` words, and all others together as the word 0."""
     for rows in slices(batches):
-        words = Words.bare(rows["text"])
-        hashes, uses = hashed(words.vocabulary), np.bincount(words.codes)
-        chosen = wanted.holds(hashes)
-        yield pa.record_batch(
-            {
-                "word": np.append(hashes[chosen].view(np.int64), 0),
-                "uses": np.append(uses[chosen], uses[~chosen].sum()),
-            }
-        )
+        hashes = Words.bare(rows["text"]).hashes()
+        words, uses = np.unique(hashes * wanted.holds(hashes), return_counts=True)
+        yield pa.record_batch({"word": words.view(np.int64), "uses": uses})
 
 
 def _hits(

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldgrade.cluster import checkpoint
-from fieldgrade.llm.arrays import bounds_of, changes, list_cells, owners
+from fieldgrade.llm.arrays import bounds_of, changes, list_cells, owners, sorted_hashes
 from fieldgrade.llm.documents import ROW, Documents, as_doc_id
 from fieldgrade.llm.scratch import Scratch
 from fieldgrade.llm.tally import SHARD_BYTES, Counted, Shards, totals
@@ -106,8 +106,8 @@ class _ShingleSets:
 
     def __init__(self, rows: pa.Table, width: int) -> None:
         shingles, bounds = Words(pc.ascii_lower(rows["text"])).shingles(width)
-        order = np.argsort(shingles, kind="stable")
-        shingle, row = shingles[order], owners(bounds)[order]
+        order, shingle = sorted_hashes(shingles)
+        row = owners(bounds)[order]
         distinct = changes(shingle) | changes(row)
         self._rows, self._shingle, self._row = rows, shingle[distinct], row[distinct]
         self._starts = np.flatnonzero(changes(self._shingle))

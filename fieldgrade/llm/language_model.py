@@ -26,9 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgrade.cluster import checkpoint
-from fieldgrade.llm.arrays import changes, row_sums, scramble
+from fieldgrade.llm.arrays import changes, row_sums, scramble, sorted_hashes
 from fieldgrade.llm.documents import ROW, Documents
-from fieldgrade.llm.expressions import word_count
 from fieldgrade.llm.scratch import Scratch
 from fieldgrade.llm.tally import SHARD_BYTES, Counted, Shards, totals
 from fieldgrade.llm.words import Words
@@ -70,17 +69,15 @@ def score_with_ngrams(
     if order < 2 or not 0 < discount <= 1:
         raise ValueError("order must be at least 2, and discount above 0 and at most 1")
     documents = Documents(docs, training=F.coalesce(training, F.lit(False)))
-    learnt = documents.texts.where("training")
-    train_tokens = learnt.agg(F.sum(word_count("text") + 1)).first()[0] or 0
-
     with Scratch(docs.sparkSession) as scratch:
         shards, counts = Shards(documents.texts, shard_bytes), {}
         for n in range(order, 0, -1):
             tallied = shards.tally(partial(_count, n), counts.get(n + 1))
             counts[n] = scratch.table(tallied.withColumn("n", F.lit(n)))
         # The start mark is counted among the unigrams, and stands in for the unknown word.
-        outcomes = counts[1].agg(F.sum("owned")).first()[0] or 1
-        smoothing = _Smoothing(order, discount, train_tokens + outcomes)
+        unigrams, outcomes = counts[1].agg(F.sum("sent"), F.sum("owned")).first()
+        train_tokens = (unigrams or 0) - documents.texts.where("training").count()
+        smoothing = _Smoothing(order, discount, train_tokens + (outcomes or 1))
         replies = reduce(DataFrame.unionByName, counts.values())
         scores = shards.apply(lambda rows, got: _score(rows, got, smoothing), replies, _SCORES)
         scores = checkpoint(scores)
@@ -118,12 +115,12 @@ class _Ngrams:
         hashes = stream.tokens
         for _ in range(n - 1):
             hashes = np.where(stream.is_start, _START, scramble(np.roll(hashes, 1)) + stream.tokens)
-        order = np.argsort(hashes).astype(np.int32)
-        is_first = changes(hashes[order])
-        self.position = order[is_first]
-        self.keys = hashes[self.position]
+        order, hashes = sorted_hashes(hashes)
+        is_first = changes(hashes)
+        firsts = np.flatnonzero(is_first)
+        self.keys, self.position = hashes[firsts], order[firsts]
         self.at = np.empty(len(hashes), np.int32)
-        self.at[order] = np.cumsum(is_first) - 1
+        self.at[order] = np.cumsum(is_first, dtype=np.int32) - 1
 
 
 def _count(n: int, rows: pa.Table, longer_counts: pa.Table | None = None) -> Counted:
@@ -194,17 +191,14 @@ class _Automaton:
             history, suffix = shorter_at[grams.position - 1], shorter_at[grams.position]
             own_share = (counts[:, 0] - smoothing.discount) / uses[history]
             probability = own_share + backoff[history] * probability[suffix]
-            seen = (counts[:, 0] > 0) & ~stream.is_start[grams.position]
+            seen = np.flatnonzero((counts[:, 0] > 0) & (grams.keys != _START))
             labels.append(self._label(state[history[seen]], self.symbols[grams.position[seen]]))
             weights.append(np.log10(probability[seen]))
             state, shorter_state = state[-1] + 1 + np.arange(len(counts)), state[suffix]
             targets.append((state if n < smoothing.order else shorter_state)[seen].astype(np.int32))
 
-        self._labels = np.concatenate(labels)
-        order = np.argsort(self._labels)
-        self._labels = self._labels[order]
-        self._targets = np.concatenate(targets)[order]
-        self._weights = np.concatenate(weights)[order]
+        self._arcs = _Index(np.concatenate(labels))
+        self._targets, self._weights = np.concatenate(targets), np.concatenate(weights)
         self._failures, self._backoffs = np.concatenate(failures), np.concatenate(backoffs)
 
     def traverse(self) -> np.ndarray:
@@ -225,14 +219,40 @@ class _Automaton:
         """Move the ``states`` along failure arcs until each has an arc for its symbol."""
         weights, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
-            here = states[waiting]
-            label = self._label(here, symbols[waiting])
-            arc = np.searchsorted(self._labels, label).clip(max=len(self._labels) - 1)
-            found = self._labels[arc] == label
-            weights[waiting] += np.where(found, self._weights[arc], self._backoffs[here])
-            states[waiting] = np.where(found, self._targets[arc], self._failures[here])
-            waiting = waiting[~found]
+            arc = self._arcs.find(self._label(states[waiting], symbols[waiting]))
+            moving, arc, waiting = waiting[arc >= 0], arc[arc >= 0], waiting[arc < 0]
+            weights[moving] += self._weights[arc]
+            states[moving] = self._targets[arc]
+            weights[waiting] += self._backoffs[states[waiting]]
+            states[waiting] = self._failures[states[waiting]]
         return weights
 
     def _label(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         return states * self._alphabet + symbols
+
+
+class _Index:
+    """The places of distinct labels: a hash table with linear probing, for arrays at a time."""
+
+    def __init__(self, labels: np.ndarray) -> None:
+        self._labels, self._mask = labels, 2 ** (2 * len(labels)).bit_length() - 1
+        self._places = np.full(self._mask + 1, -1, np.int32)
+        waiting, slot = np.arange(len(labels), dtype=np.int32), self._first_slot(labels)
+        while len(waiting):
+            holder = self._places[slot]
+            self._places[slot] = np.where(holder < 0, waiting, holder)
+            beaten = np.flatnonzero(self._places[slot] != waiting)
+            waiting, slot = waiting[beaten], slot[beaten] + 1 & self._mask
+
+    def find(self, labels: np.ndarray) -> np.ndarray:
+        """Each label's place, or -1."""
+        places = np.empty(len(labels), np.int64)
+        waiting, slot = np.arange(len(labels)), self._first_slot(labels)
+        while len(waiting):
+            places[waiting] = place = self._places[slot]
+            taken = np.flatnonzero((place >= 0) & (self._labels[place] != labels[waiting]))
+            waiting, slot = waiting[taken], slot[taken] + 1 & self._mask
+        return places
+
+    def _first_slot(self, labels: np.ndarray) -> np.ndarray:
+        return scramble(labels.view(np.uint64)).view(np.int64) & self._mask

@@ -124,13 +124,13 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     equals the word before. A feature's value is the root of its share of the text's words.
     """
     words = Words(pc.utf8_lower(texts))
-    whole, part = words.vocabulary, pc.utf8_slice_codeunits
+    (whole, codes), part = words.encoded(), pc.utf8_slice_codeunits
     views = whole, part(whole, 0, _STEM), part(whole, -_ENDING)
     row = owners(words.bounds).astype(np.int64) << FEATURE_BITS
-    entries = [row[~changes(row + words.codes) & ~changes(row)] + _STUTTER]
+    entries = [row[~changes(row + codes) & ~changes(row)] + _STUTTER]
     for number, view in enumerate(views):
         features = scramble(hashed(view) + np.uint64(number)) >> (64 - FEATURE_BITS)
-        entries.append(row + features.astype(np.int64)[words.codes])
+        entries.append(row + features.astype(np.int64)[codes])
 
     entries, uses = np.unique(np.concatenate(entries), return_counts=True)
     row, features = np.divmod(entries, 2**FEATURE_BITS)

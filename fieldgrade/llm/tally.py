@@ -23,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldgrade.llm.arrays import binary_cells, bounds_of, changes, flat_bytes
+from fieldgrade.llm.arrays import binary_cells, bounds_of, changes, flat_bytes, sorted_hashes
 from fieldgrade.llm.documents import ROW
 
 SHARD_BYTES = 5 * 2**20
 
 _REQUESTS = "shard bigint, range bigint, keys binary, small binary, large binary"
-_REPLIES = "shard bigint, range bigint, owned bigint, small binary, large binary"
+_REPLIES = "shard bigint, range bigint, sent bigint, owned bigint, small binary, large binary"
 _ESCAPE = 255
 
 Counted = tuple[np.ndarray, np.ndarray]
@@ -50,7 +50,8 @@ class Shards:
         ``count`` gets a shard's rows, and its replies from an ``earlier`` tally if one is given.
         It returns distinct 64-bit keys in ascending order, and a row of counts for each key.
         Of the shards whose first count for a key is positive, exactly one *owns* the key, so
-        the column ``owned`` adds up to the number of distinct keys that were counted.
+        the column ``owned`` adds up to the number of distinct keys that were counted, and ``sent``
+        to the sum of their first counts.
         """
         ranges = self._count
         if earlier is None:
@@ -97,8 +98,9 @@ def _replies(requests: pa.Table) -> pa.Table:
     keys, bounds = data.view(np.uint64), byte_bounds // 8
     counts = _unpacked(requests).reshape(len(keys), -1)
 
-    order = np.argsort(keys)
-    is_first = changes(keys[order])
+    sent = np.add.reduceat(counts[:, 0], bounds[:-1])
+    order, keys = sorted_hashes(keys)
+    is_first = changes(keys)
     key_number = np.cumsum(is_first) - 1
     counts = counts[order]
     answers = np.zeros((len(keys), counts.shape[1] + 1), np.int64)
@@ -109,6 +111,7 @@ def _replies(requests: pa.Table) -> pa.Table:
         {
             "shard": requests["shard"],
             "range": requests["range"],
+            "sent": sent,
             "owned": np.add.reduceat(answers[:, -1], bounds[:-1]),
             **_packed(answers, bounds),
         }

@@ -78,10 +78,10 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         terminals = WordMemo(ForwardTrie(model).terminals)
         for texts in slices(batches):
-            words = Words(texts)
+            distinct, codes = (words := Words(texts)).encoded()
             tokens, scores = (
-                row_sums(field.to_numpy()[words.codes], words.bounds)
-                for field in terminals(words.vocabulary).flatten()
+                row_sums(field.to_numpy()[codes], words.bounds)
+                for field in terminals(distinct).flatten()
             )
             yield pa.StructArray.from_arrays(
                 [np.diff(words.bounds), tokens.astype(np.int64), scores],

@@ -160,8 +160,8 @@ class Encoder:
         """The ids of the texts, each closed by the end id, and their bounds."""
         if self._vocabulary.by_word:
             parted = pc.replace_substring_regex(texts, "([a-zà-öø-ÿ])([.,;:!?])", r"\1 \2")
-            words = Words(parted)
-            parts, bounds = self._word_ids(words.vocabulary).take(words.codes), words.bounds
+            distinct, codes = (words := Words(parted)).encoded()
+            parts, bounds = self._word_ids(distinct).take(codes), words.bounds
         else:
             parts, bounds = self._encode_each(texts.to_pylist()), np.arange(len(texts) + 1)
         bounds = bounds_of(parts.value_lengths().to_numpy())[bounds]

@@ -8,45 +8,49 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from fieldgrade.llm.arrays import binary_cells, bounds_of, flat_bytes, ranges, scramble
+from fieldgrade.llm.arrays import (
+    GOLDEN_RATIO,
+    binary_cells,
+    bounds_of,
+    flat_bytes,
+    octets,
+    ranges,
+    scramble,
+)
 
 _REMEMBERED_WORDS = 1_000_000
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 class Words:
-    """Texts split at ASCII ``separators``.
-
-    ``vocabulary`` lists the distinct words, ``codes`` is each word's place in that list, and
-    ``bounds`` divides the codes among the texts.
-    """
+    """Texts split at ASCII ``separators``; ``bounds`` divides the words among the texts."""
 
     def __init__(self, texts: pa.Array, separators: str = string.whitespace) -> None:
-        data, text_bounds = flat_bytes(texts)
-        is_letter = np.ones(256, bool)
-        is_letter[list(separators.encode())] = False
-        inside = is_letter[data]
+        self._data, text_bounds = flat_bytes(texts)
+        is_letter = bytes(chr(byte) not in separators for byte in range(256))
+        self._inside = inside = np.frombuffer(self._data.tobytes().translate(is_letter), bool)
 
-        joined = np.zeros(len(data) + 1, bool)
+        joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[text_bounds] = False
-        starts = np.flatnonzero(inside & ~joined[:-1])
-        ends = np.flatnonzero(inside & ~joined[1:]) + 1
-
-        words = binary_cells(data[inside], bounds_of(ends - starts)).dictionary_encode()
-        self.vocabulary: pa.Array = words.dictionary.view(pa.string())
-        self.codes: np.ndarray = words.indices.to_numpy()
-        self.bounds: np.ndarray = np.searchsorted(starts, text_bounds)
+        self._starts = np.flatnonzero(inside > joined[:-1])
+        self._lengths = np.flatnonzero(inside > joined[1:]) + 1 - self._starts
+        self.bounds: np.ndarray = np.searchsorted(self._starts, text_bounds)
 
     @classmethod
     def bare(cls, texts: pa.Array) -> Words:
         """The words in lower case and without ASCII punctuation."""
         return cls(pc.utf8_lower(texts), string.whitespace + string.punctuation)
 
+    def encoded(self) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words, and each word's place among them."""
+        words = binary_cells(self._data[self._inside], bounds_of(self._lengths)).dictionary_encode()
+        return words.dictionary.view(pa.string()), words.indices.to_numpy()
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word."""
-        return hashed(self.vocabulary)[self.codes]
+        return _hash_spans(self._data, self._starts, self._lengths)
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes and bounds of all runs of ``width`` words. A shorter text is a single run."""
@@ -62,8 +66,20 @@ class Words:
 
 
 def hashed(words: pa.Array) -> np.ndarray:
-    as_bytes = words.view(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes), np.uint64, len(words))
+    data, bounds = flat_bytes(words)
+    return _hash_spans(data, bounds[:-1], np.diff(bounds))
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Mix the bytes of non-empty spans into their lengths, eight at a time."""
+    eights, hashes = octets(data), lengths.astype(np.uint64) * GOLDEN_RATIO
+    unfinished = np.arange(len(starts))
+    while len(unfinished):
+        chunk = eights[starts] & _FIRST_BYTES.take(lengths, mode="clip")
+        hashes[unfinished] = scramble(hashes[unfinished] ^ chunk)
+        longer = np.flatnonzero(lengths > 8)
+        unfinished, starts, lengths = unfinished[longer], starts[longer] + 8, lengths[longer] - 8
+    return hashes
 
 
 class WordMemo:
