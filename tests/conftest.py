@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from fieldgrade.cluster import SHARED_FOLDER_SETTING, shared_folder
 from fieldgrade.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
@@ -42,3 +43,13 @@ def without_broadcasts(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def shared(spark, tmp_path):
+    """A shared folder of the test's own, in which it can find what a job wrote."""
+    usual = shared_folder(spark)
+    spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    spark.conf.set(SHARED_FOLDER_SETTING, str(tmp_path / "shared"))
+    yield tmp_path / "shared"
+    spark.conf.set(SHARED_FOLDER_SETTING, usual)

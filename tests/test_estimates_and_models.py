@@ -10,14 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldgrade.analysis import estimates, progress
-from fieldgrade.cluster import SHARED_FOLDER_SETTING
 from fieldgrade.forms import FARMER, MONEY_SERIES
 from fieldgrade.models import loans, sales
 from fieldgrade.models.segments import learn_segments
 from fieldgrade.presets import FARMER_SCORECARD
 from fieldgrade.queries import benchmarks, predictions, sql
 from fieldgrade.scorecard import CATEGORY_COLUMNS
-from fieldgrade.session import defaulting
 from tests.comparing import data_folder, run_sql
 from tests.samples import START, by, submissions, table
 
@@ -157,10 +155,9 @@ def test_reach_is_close_at_every_grain(spark, awkward_tables):
     assert {row[:-1]: row[-1] for row in found} == pytest.approx(expected, rel=0.05, abs=2)
 
 
-def test_segments_are_stable_and_tighter_than_equal_runs(spark, forms_of, tmp_path):
-    with defaulting(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}):
-        forms = forms_of(predictions.maturity_segments)
-    profiles = pd.read_parquet(next(tmp_path.glob("segment-profiles-*"))).sort_values("segment")
+def test_segments_are_stable_and_tighter_than_equal_runs(forms_of, shared):
+    forms = forms_of(predictions.maturity_segments)
+    profiles = pd.read_parquet(next(shared.glob("segment-profiles-*"))).sort_values("segment")
     for rows in forms:
         means = rows.groupby("segment")[[*SCORES, "total_sc"]].mean()
         written = profiles[profiles.form == rows.form.iloc[0]]
