@@ -1,8 +1,6 @@
 from collections import Counter
 
 import corpus_pipeline
-from fieldgrade.cluster import SHARED_FOLDER_SETTING
-from fieldgrade.session import defaulting
 from tests.llm.corpora import edited, odd_rows, prose, table
 
 ITEM = prose("item", 30)
@@ -14,14 +12,13 @@ def run(spark, folder, rows):
     docs.write.parquet(f"{folder}/documents.parquet")
     benchmark = spark.createDataFrame([(1, ITEM)], "item_id bigint, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
-    with defaulting(spark, {SHARED_FOLDER_SETTING: str(folder / "shared")}):
-        corpus_pipeline.run(spark, str(folder))
-    assert not list(folder.glob("shared/scratch-*"))
-    (written,) = folder.glob("shared/corpus-*")
+    corpus_pipeline.run(spark, str(folder))
+    assert not list(folder.glob("scratch-*"))
+    (written,) = folder.glob("corpus-*")
     return [spark.read.parquet(f"{written}/{name}") for name, _ in corpus_pipeline.STAGES]
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_every_stage_acts_on_what_the_one_before_kept(spark, shared):
     sources = ["web"] * 5 + ["news", None]
     rows = [(n, f"{prose(n, 150)}\nSubscribe today", sources[n % 7]) for n in range(35)]
     rows += [
@@ -31,7 +28,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         (103, "buy now " * 40, "web"),
         *(row for row in odd_rows() if row[2] != "books"),
     ]
-    *stages, tokens = run(spark, tmp_path, rows)
+    *stages, tokens = run(spark, shared, rows)
     assert all(stage.columns == corpus_pipeline.COLUMNS for stage in stages)
     cleaned, distinct, safe, mixed = (Counter(r.doc_id for r in s.collect()) for s in stages)
 
@@ -44,5 +41,5 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(row.doc_id for row in tokens.collect()) == mixed
 
 
-def test_every_stage_accepts_an_empty_table(spark, tmp_path):
-    assert [stage.count() for stage in run(spark, tmp_path, [])] == [0] * 5
+def test_every_stage_accepts_an_empty_table(spark, shared):
+    assert [stage.count() for stage in run(spark, shared, [])] == [0] * 5
