@@ -18,7 +18,7 @@ from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -55,6 +55,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return kept
 
 
+def measured_checkpoint(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, tuple[int, ...]]:
+    """A :func:`checkpoint`, and whole-number aggregates over it that cost no further pass."""
+    name = f"measures_{uuid.uuid4().hex}"
+    watched = df.observe(name, *aggregates)
+    kept = checkpoint(watched)
+    observed = watched._jdf.queryExecution().observedMetrics().get(name)
+    if observed.isEmpty():
+        # Spark found the plan to be empty, and dropped the observation with it.
+        return kept, tuple(kept.agg(*aggregates).first())
+    return kept, tuple(map(observed.get().get, range(len(aggregates))))
+
+
 @contextmanager
 def passing_checkpoints(spark: SparkSession) -> Iterator[None]:
     """Remove the checkpoints that a block makes as soon as it ends, whatever the session."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from fieldgrade.cluster import checkpoint
+from fieldgrade.cluster import checkpoint, measured_checkpoint
 from fieldgrade.functions.branching import all_of
 from fieldgrade.functions.numbers import add_up, or_zero
 from fieldgrade.operators.skew import SALT, KeySplit
@@ -36,9 +36,9 @@ class Lookup:
     """
 
     def __init__(self, figures: DataFrame, keys: Sequence[str]) -> None:
-        self.figures = checkpoint(figures)
+        size = or_zero(F.sum(_row_bytes(figures)))
+        self.figures, (self.size_in_bytes,) = measured_checkpoint(figures, size)
         self.keys = list(keys)
-        self.size_in_bytes = self.figures.agg(or_zero(F.sum(_row_bytes(figures)))).first()[0]
 
     @property
     def is_empty(self) -> bool:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldgrade.cluster import checkpoint
+from fieldgrade.cluster import measured_checkpoint
 from fieldgrade.functions.numbers import or_zero
 from fieldgrade.functions.text import quoted
 
@@ -28,9 +28,9 @@ class KeySplit:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._key = F.xxhash64(*keys)
-        sizes = checkpoint(rows.groupBy(self._key.alias("_key")).count())
+        sizes = rows.groupBy(self._key.alias("_key")).count()
         figures = F.count("*"), or_zero(F.sum("count")), or_zero(F.max("count"))
-        distinct, total, largest = sizes.agg(*figures).first()
+        sizes, (distinct, total, largest) = measured_checkpoint(sizes, *figures)
 
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = min(max(cores, math.ceil(total / ROWS_PER_TASK)), MAX_TASKS)
