@@ -7,13 +7,15 @@ leaves fewer pairs to verify. Each set picks its own level by estimated cost, an
 verified if its prefixes share as many shingles as the lower of the two levels. See Wang, Li and
 Feng, "Can We Beat the Prefix Filtering?" (SIGMOD 2012).
 
-Four reductions keep this affordable, and none of them loses a link:
+Five reductions keep this affordable, and none of them loses a link:
 
 * A document most of whose shingles occur nowhere else has no partner, and leaves first.
 * Documents with equal sets are joined as one.
 * Shingles that occur in exactly the same sets become one weighted *token*.
-* Sets that meet on a prefix token travel in bounded *blocks*. Spark pairs the blocks, and a task
+* Similar sets travel in bounded *blocks*. Spark pairs the blocks by their prefixes, and a task
   compares two of them and reports a row per set. Pairs of documents are never written out.
+* In a crowd of near copies, the sets that lie close to a common *core* of shingles must all link
+  with each other. They are counted instead of compared, so the crowd costs linear time.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -43,7 +45,10 @@ _TOKENS_PER_SET = 256
 _LOOKUPS_PER_VERIFICATION = 8
 _TOKENS_PER_PRODUCT = 2048
 
-_SETS = "_id bigint, _print bigint, size bigint, digest binary, shingles array<bigint>"
+_SETS = (
+    "_id bigint, _print bigint, size bigint, commonness double, digest binary, "
+    "shingles array<bigint>"
+)
 _LINKS = "node bigint, other bigint, links bigint"
 
 
@@ -80,8 +85,11 @@ def jaccard_groups(
             )
         )
         sets = scratch.table(_distinct_sets(members))
-        prefixed = scratch.table(_with_prefixes(_tokens(sets, scratch), sets, percent))
-        blocked = scratch.table(_in_blocks(prefixed, block_sets, scratch))
+        postings = sets.select("node", "rank", F.explode("shingles").alias("shingle"))
+        shingles = scratch.table(_shared_shingles(postings))
+        tokens = postings.join(shingles, "shingle").groupBy("node", "token", "others", "core")
+        prefixed = _with_prefixes(tokens.agg(F.count("*").alias("weight")), sets, percent)
+        blocked = _in_blocks(scratch.table(prefixed), shingles, percent, block_sets, scratch)
         links = scratch.table(_links(blocked, percent, scratch))
         groups = scratch.table(_groups(sets, links, scratch))
 
@@ -122,6 +130,7 @@ class _ShingleSets:
         is_shared = np.repeat(counts[:, 0] > 1, self._holders)
         sizes = np.bincount(self._row, minlength=len(self._rows))
         shared = np.bincount(self._row[is_shared], minlength=len(self._rows))
+        logarithms = np.repeat(np.log(counts[:, 0]), self._holders)
         hopeful = (sizes > 0) & (100 * shared >= percent * sizes)
 
         by_row = np.flatnonzero(hopeful[self._row])
@@ -133,6 +142,7 @@ class _ShingleSets:
             {
                 **{name: self._rows[name] for name in ROW},
                 "size": sizes,
+                "commonness": np.bincount(self._row, logarithms, len(sizes)) / np.maximum(sizes, 1),
                 "digest": pa.array(digests, pa.binary()),
                 "shingles": list_cells(shingles[is_shared[by_row]], bounds_of(shared * hopeful)),
             }
@@ -140,6 +150,8 @@ class _ShingleSets:
 
 
 def _distinct_sets(members: DataFrame) -> DataFrame:
+    """A ``node`` per set, with a ``rank`` by how common its shingles are and then by chance."""
+    rank = F.floor(F.max("commonness") * 1024) * 2**40 + F.pmod(F.xxhash64("digest"), 2**40)
     return (
         members.where(F.col("digest").isNotNull())
         .groupBy("digest", "size")
@@ -147,36 +159,40 @@ def _distinct_sets(members: DataFrame) -> DataFrame:
             F.count("*").alias("copies"),
             F.min(F.struct(*ROW)).alias("first"),
             F.first("shingles").alias("shingles"),
+            rank.alias("rank"),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
 
 
-def _tokens(sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each set's tokens, with their ``weight`` in shingles and the ``others`` that hold them."""
-    postings = sets.select("node", F.explode("shingles").alias("shingle"))
+def _shared_shingles(postings: DataFrame) -> DataFrame:
+    """Each shingle that ``others`` hold too, with its ``token`` and ``core``.
+
+    A core is named after a shingle's best-ranked holder. Among near copies, that is the one
+    with the fewest edits, so one core collects what they have in common.
+    """
     holders = postings.groupBy("shingle").agg(
-        (F.count("*") - 1).alias("others"), F.bit_xor(F.xxhash64("node")).alias("token")
+        (F.count("*") - 1).alias("others"),
+        F.bit_xor(F.xxhash64("node")).alias("token"),
+        F.max("rank").alias("core"),
     )
-    shared = postings.join(scratch.table(holders.where(F.col("others") > 0)), "shingle")
-    return shared.groupBy("node", "token", "others").agg(F.count("*").alias("weight"))
+    return holders.where(F.col("others") > 0)
 
 
 def _with_prefixes(tokens: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """A row per set: its ordered tokens, its cheapest ``prefix`` and that prefix's ``level``.
 
     A prefix costs a lookup for every other holder of its tokens. A candidate uses up ``level``
-    of the shingle matches among them, which bounds the number of verifications.
+    of the shingle matches among them, which bounds the number of verifications. The set's
+    ``pivot`` is the best core in its shortest prefix, and ``in_core`` its shingles of that core.
     """
     weight, level = F.col("weight"), F.col("level")
     whole = Window.partitionBy("node")
-    so_far = whole.orderBy("rarity", "token").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = whole.orderBy("others", "token").rowsBetween(Window.unboundedPreceding, 0)
     after = F.sum(weight).over(whole) - F.sum(weight).over(so_far)
     need = F.floor((F.col("size") * percent + 99) / 100)
     ranked = (
         tokens.join(sets.select("node", "size", "copies"), "node")
-        # Coarse steps of frequency keep the order, and so the pivot, alike among near copies.
-        .withColumn("rarity", F.floor(F.log2("others")))
         .withColumns(
             {
                 "shared": F.sum(weight).over(whole),
@@ -191,35 +207,43 @@ def _with_prefixes(tokens: DataFrame, sets: DataFrame, percent: int) -> DataFram
     )
     candidates = F.least("lookups", F.try_divide("matches", level))
     cost = F.col("lookups") + _LOOKUPS_PER_VERIFICATION * candidates
-    in_shortest_prefix = level - weight < 1
+    pivot = F.max(F.when(level - weight < 1, F.col("core"))).over(whole)
+    in_order = F.sort_array(F.collect_list(F.struct("prefix", "token", weight, "reach")))
     return (
-        ranked.groupBy("node", "size", "copies")
+        ranked.withColumn("pivot", pivot)
+        .groupBy("node", "size", "copies", "pivot")
         .agg(
-            F.sort_array(F.collect_list(F.struct("prefix", "token", weight, "reach"))).alias("all"),
+            in_order.alias("tokens"),
             F.min(F.when(level >= 1, F.struct(cost, "prefix", level))).alias("best"),
-            F.max(F.when(in_shortest_prefix, F.struct("rarity", F.bitwise_not("token")))).alias(
-                "pivot"
-            ),
-        )
-        .select(
-            "node",
-            "size",
-            "copies",
-            "best.prefix",
-            "best.level",
-            F.col("all").alias("tokens"),
-            F.xxhash64("pivot").alias("pivot"),
+            F.sum(F.when(F.col("core") == F.col("pivot"), weight)).alias("in_core"),
         )
+        .select("*", "best.prefix", "best.level")
+        .drop("best")
     )
 
 
-def _in_blocks(prefixed: DataFrame, block_sets: int, scratch: Scratch) -> DataFrame:
-    """Deal the sets of each pivot into as many blocks as their number and length call for."""
-    load = F.sum(F.greatest(F.size("tokens") / _TOKENS_PER_SET, F.lit(1.0)))
-    parts = prefixed.groupBy("pivot").agg(F.ceil(load / block_sets).alias("parts"))
-    block = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), "parts"))
-    dealt = prefixed.join(scratch.table(parts), "pivot").withColumn("block", block)
-    return dealt.drop("pivot", "parts")
+def _in_blocks(
+    prefixed: DataFrame, shingles: DataFrame, percent: int, block_sets: int, scratch: Scratch
+) -> DataFrame:
+    """Deal the sets of each pivot into as many parts as their number and length call for.
+
+    Two sets share at least their shingles in a core, less the core's size. So all sets that
+    would link with themselves by that measure link with each other. Where a pivot has several
+    parts, those sets form a ``clique``: one block, of several parts, that skips itself.
+    """
+    load = F.greatest(F.size("tokens") / _TOKENS_PER_SET, F.lit(1.0)).alias("load")
+    cores = shingles.select(F.col("core").alias("pivot"), F.lit(1).alias("core_size"))
+    pivots = (
+        prefixed.select("pivot", load)
+        .unionByName(cores, allowMissingColumns=True)
+        .groupBy("pivot")
+        .agg(F.ceil(F.sum("load") / block_sets).alias("parts"), F.sum("core_size").alias("core"))
+    )
+    assured = 2 * F.col("in_core") - F.col("core")
+    clique = (F.col("parts") > 1) & ((100 + percent) * assured >= 2 * percent * F.col("size"))
+    part = F.pmod(F.xxhash64("node"), "parts")
+    places = {"clique": clique, "part": part, "block": F.xxhash64("pivot", F.when(~clique, part))}
+    return scratch.table(prefixed.join(scratch.table(pivots), "pivot").withColumns(places))
 
 
 def _block_pairs(blocked: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
@@ -227,11 +251,9 @@ def _block_pairs(blocked: DataFrame, percent: int, scratch: Scratch) -> DataFram
 
     Besides the prefix matches, a pair needs enough shingles from its first common token on.
     """
-    prefixes = blocked.select(
-        "block", "size", "level", F.inline(F.slice("tokens", 1, F.col("prefix").cast("int")))
-    )
+    prefixes = blocked.select("*", F.inline(F.slice("tokens", 1, F.col("prefix").cast("int"))))
     index = scratch.table(
-        prefixes.groupBy("token", "weight", "block").agg(
+        prefixes.groupBy("token", "weight", "block", "clique").agg(
             F.min("size").alias("size"),
             F.min("level").alias("level"),
             F.max("reach").alias("reach"),
@@ -243,7 +265,7 @@ def _block_pairs(blocked: DataFrame, percent: int, scratch: Scratch) -> DataFram
     return (
         index.alias("a")
         .join(index.alias("b"), ["token", "weight"])
-        .where(F.col("a.block") <= F.col("b.block"))
+        .where("a.block < b.block OR a.block = b.block AND NOT a.clique")
         .groupBy(F.col("a.block").alias("left"), F.col("b.block").alias("right"))
         .agg((enough_matches & F.bool_or(within_reach)).alias("passes"))
         .where("passes")
@@ -254,7 +276,8 @@ def _block_pairs(blocked: DataFrame, percent: int, scratch: Scratch) -> DataFram
 def _links(blocked: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Per pair of blocks and linked set: an ``other`` set of its group, and its ``links`` there."""
     member = F.struct("node", "size", "copies", "prefix", "level", "tokens.token", "tokens.weight")
-    blocks = scratch.table(blocked.groupBy("block").agg(F.collect_list(member).alias("sets")))
+    parts = blocked.groupBy("block", "part").agg(F.collect_list(member).alias("sets"))
+    blocks = scratch.table(parts.drop("part"))
     pairs = _block_pairs(blocked, percent, scratch)
     for side in ("left", "right"):
         pairs = pairs.join(blocks.toDF(side, f"{side}_sets"), side)
@@ -265,7 +288,10 @@ def _links(blocked: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
             found = [_compare(_Block(a.values), _Block(b.values), percent) for a, b in sides]
             yield pa.record_batch(list(np.hstack(found)), names=["node", "other", "links"])
 
-    return pairs.select("left_sets", "right_sets").mapInArrow(verify, _LINKS)
+    close = blocked.where("clique")
+    cliques = close.groupBy("block").agg(F.min("node").alias("other"), F.sum("copies").alias("n"))
+    counted = close.join(scratch.table(cliques), "block").selectExpr("node", "other", "n - copies")
+    return pairs.select("left_sets", "right_sets").mapInArrow(verify, _LINKS).union(counted)
 
 
 class _Block:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgrade.cluster import checkpoint
-from fieldgrade.llm.arrays import flat_bytes, octets, owners, scramble, slices
+from fieldgrade.llm.arrays import GOLDEN_RATIO, flat_bytes, octets, owners, scramble, slices
 from fieldgrade.llm.documents import ROW, Documents
 from fieldgrade.llm.expressions import covered_length, gaps, let, merged, no_spans, span
 from fieldgrade.llm.scratch import Scratch
@@ -167,8 +167,7 @@ def _cut(
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     eights = scramble(octets(data)[: len(data) - 7])
-    odd = np.uint64(0x9E3779B97F4A7C15)
-    return scramble(_doubled(eights, 8, length, lambda a, b: (a ^ (a >> 29)) * odd + b))
+    return scramble(_doubled(eights, 8, length, lambda a, b: (a ^ (a >> 29)) * GOLDEN_RATIO + b))
 
 
 def _doubled(values: np.ndarray, covered: int, length: int, combine: Callable) -> np.ndarray:

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from fieldgrade.llm import jaccard_join
 from fieldgrade.llm.jaccard_join import _with_prefixes, jaccard_groups
 from tests.llm.corpora import (
     edited,
@@ -63,11 +64,26 @@ def test_dense_overlaps_match_brute_force(spark, width, percent):
     assert found == brute_force(rows, width, percent)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_blocks(spark, monkeypatch):
+    compared, block_pairs = [], jaccard_join._block_pairs
+
+    def counting(*arguments):
+        compared.append((pairs := block_pairs(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_block_pairs", counting)
+    base = prose("crowd", 150)
+    rows = numbered([*(edited(base, n, 1) for n in range(400)), edited(base, "stray", 4)])
+    assert joined(spark, rows, block_sets=8) == brute_force(rows, 5, 75)
+    assert compared[0] <= 2
+
+
 def test_a_prefix_grows_only_while_that_is_cheap(spark):
     sets = spark.createDataFrame([(1, 8, 1), (2, 8, 1)], "node long, size long, copies long")
     even = [(1, token, 50, 1) for token in range(8)]
     steep = [(2, token, 50 if token < 3 else 50_000, 1) for token in range(8)]
     tokens = spark.createDataFrame(even + steep, "node long, token long, others long, weight long")
+    tokens = tokens.selectExpr("*", "0 AS core")
     chosen = {r.node: (r.prefix, r.level) for r in _with_prefixes(tokens, sets, 75).collect()}
     assert chosen == {1: (6, 4), 2: (3, 1)}
 
