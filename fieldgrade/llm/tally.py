@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldgrade.llm.arrays import binary_cells, bounds_of, changes, flat_bytes, sorted_hashes
+from fieldgrade.llm.arrays import binary_cells, changes, flat_bytes, sorted_hashes
 from fieldgrade.llm.documents import ROW
 
 SHARD_BYTES = 5 * 2**20

@@ -50,10 +50,12 @@ def test_the_mix_equals_a_sequential_fair_queue(spark, without_broadcasts):
     taken = Counter()
     for row in mixed.collect():
         assert row.offsets == offsets[row.doc_id] and row.taken == row.size * len(row.offsets)
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         taken[row.source] += row.taken
     assert dict(taken) == pytest.approx(targets, abs=60)
-    assert [row.offset for row in in_mix_order(mixed).collect()] == sorted(sum(offsets.values(), []))
+    stream = [row.offset for row in in_mix_order(mixed).collect()]
+    assert stream == sorted(sum(offsets.values(), []))
 
 
 def test_odd_rows_and_a_budget_beyond_all_epochs(spark):

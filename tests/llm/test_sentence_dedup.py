@@ -16,7 +16,8 @@ def brute_force(texts, width, min_words):
         for start in range(len(words)):
             for end in range(start + 1, min(start + width, len(words)) + 1):
                 run, sizes = tuple(words[start:end]), [len(each) for each in words[start:end]]
-                if len(run) == width or sum(sizes) >= min_words > max(sum(sizes[1:]), sum(sizes[:-1])):
+                trimmed = max(sum(sizes[1:]), sum(sizes[:-1]))
+                if len(run) == width or sum(sizes) >= min_words > trimmed:
                     covered.update(range(start, end) if run in seen else ())
                     seen.add(run)
         removed = []
