@@ -103,7 +103,8 @@ def _runs(sentences: Column, width: int, min_words: int) -> Column:
 
 def _covered(repeats: DataFrame) -> DataFrame:
     """Per document, the stretches of sentences that lie in later occurrences."""
-    places = repeats.groupBy(*ROW, "run", "owner", "length").agg(
+    # Left to itself, Spark would group them where they were joined: all of a run in one task.
+    places = repeats.repartition(*ROW).groupBy(*ROW, "run", "owner", "length").agg(
         F.sort_array(F.collect_set("start")).alias("starts")
     )
     spared = (F.col("_id") == F.col("owner")).cast("int")
