@@ -75,7 +75,7 @@ def jaccard_groups(
         raise ValueError("width must be positive, and percent between 1 and 100")
     documents = Documents(docs)
     with Scratch(docs.sparkSession) as scratch:
-        shards = Shards(documents.texts, shard_bytes)
+        shards = Shards(documents.texts, scratch, shard_bytes)
         frequencies = scratch.table(shards.tally(lambda rows: _ShingleSets(rows, width).counted()))
         members = scratch.table(
             shards.apply(

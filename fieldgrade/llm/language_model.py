@@ -70,7 +70,7 @@ def score_with_ngrams(
         raise ValueError("order must be at least 2, and discount above 0 and at most 1")
     documents = Documents(docs, training=F.coalesce(training, F.lit(False)))
     with Scratch(docs.sparkSession) as scratch:
-        shards, counts = Shards(documents.texts, shard_bytes), {}
+        shards, counts = Shards(documents.texts, scratch, shard_bytes), {}
         for n in range(order, 0, -1):
             tallied = shards.tally(partial(_count, n), counts.get(n + 1))
             counts[n] = scratch.table(tallied.withColumn("n", F.lit(n)))

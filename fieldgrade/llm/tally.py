@@ -10,13 +10,19 @@ shards of a few megabytes, and three steps follow:
 3. A shard is grouped with its replies.
 
 Shards follow from a hash of the row, and ranges from a hash of the n-gram, so a task that is run
-again does the same. However common an n-gram is, its range gets one entry per shard for it.
+again does the same.
+
+No task exchanges rows with more than ``MAX_FAN_OUT`` others. With more shards than that, counts
+pass through *relays*: each adds up a wide range for some of the shards, and sends the sums on as
+if it were a shard itself. So rows stay packed at any size, and however common an n-gram is, a
+task gets a bounded number of entries for it. One layer of relays serves about 300 TB of text.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +31,10 @@ from pyspark.sql import functions as F
 
 from fieldgrade.llm.arrays import binary_cells, changes, flat_bytes, sorted_hashes
 from fieldgrade.llm.documents import ROW
+from fieldgrade.llm.scratch import Scratch
 
 SHARD_BYTES = 5 * 2**20
+MAX_FAN_OUT = 8192
 
 _REQUESTS = "shard bigint, range bigint, keys binary, small binary, large binary"
 _REPLIES = "shard bigint, range bigint, sent bigint, owned bigint, small binary, large binary"
@@ -35,13 +43,36 @@ _ESCAPE = 255
 Counted = tuple[np.ndarray, np.ndarray]
 
 
+@dataclass(frozen=True)
+class _Hop:
+    """One exchange. A receiver takes one of the ``ranges`` of keys for one of the ``groups`` of
+    shards, and hears from ``fan_out`` senders. The last hop has a single group.
+    """
+
+    fan_out: int
+    ranges: int
+    groups: int
+
+    @classmethod
+    def route(cls, shards: int) -> list[_Hop]:
+        hops = max(math.ceil(math.log(shards, MAX_FAN_OUT)), 1)
+        fan_out = round(shards ** (1 / hops))
+        fan_out += fan_out**hops < shards
+        return [cls(fan_out, fan_out**n, fan_out ** (hops - n)) for n in range(1, hops + 1)]
+
+    def receivers(self, sender: int, keys: np.ndarray) -> np.ndarray:
+        key_range = ((keys >> 32) * np.uint64(self.ranges) >> 32).astype(np.int64)
+        return key_range * self.groups + sender // self.fan_out % self.groups
+
+
 class Shards:
     """The rows of ``texts`` in even groups of about ``shard_bytes`` of text."""
 
-    def __init__(self, texts: DataFrame, shard_bytes: int = SHARD_BYTES) -> None:
+    def __init__(self, texts: DataFrame, scratch: Scratch, shard_bytes: int = SHARD_BYTES) -> None:
         size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-        self._count = math.ceil(size / shard_bytes)
-        shard = F.pmod(F.xxhash64(*ROW), F.lit(self._count))
+        count = math.ceil(size / shard_bytes)
+        self._route, self._scratch = _Hop.route(count), scratch
+        shard = F.pmod(F.xxhash64(*ROW), F.lit(count))
         self._groups = texts.withColumn("shard", shard).groupBy("shard")
 
     def tally(self, count: Callable[..., Counted], earlier: DataFrame | None = None) -> DataFrame:
@@ -53,18 +84,16 @@ class Shards:
         the column ``owned`` adds up to the number of distinct keys that were counted, and ``sent``
         to the sum of their first counts.
         """
-        ranges = self._count
+        first, *onward = self._route
+
+        def ask(rows: pa.Table, *replies: pa.Table) -> pa.Table:
+            return _requests(rows["shard"][0], first, *count(rows, *replies))
+
         if earlier is None:
-            requests = self._groups.applyInArrow(
-                lambda rows: _requests(rows, ranges, *count(rows)), _REQUESTS
-            )
+            requests = self._groups.applyInArrow(lambda rows: ask(rows), _REQUESTS)
         else:
-            requests = self.apply(
-                lambda rows, replies: _requests(rows, ranges, *count(rows, replies)),
-                earlier,
-                _REQUESTS,
-            )
-        return requests.groupBy("range").applyInArrow(lambda asked: _replies(asked), _REPLIES)
+            requests = self.apply(lambda rows, replies: ask(rows, replies), earlier, _REQUESTS)
+        return self._answer(requests, onward)
 
     def apply(
         self, function: Callable[[pa.Table, pa.Table], pa.Table], replies: DataFrame, schema: str
@@ -72,6 +101,19 @@ class Shards:
         """Call ``function`` with each shard's rows and its replies."""
         return self._groups.cogroup(replies.groupBy("shard")).applyInArrow(function, schema)
 
+    def _answer(self, requests: DataFrame, route: list[_Hop]) -> DataFrame:
+        """Reply to ``requests``, after relaying their sums along what is left of the route."""
+        if not route:
+            return requests.groupBy("range").applyInArrow(lambda asked: _replies(asked), _REPLIES)
+        hop, *onward = route
+        relays = self._scratch.table(requests).groupBy("range")
+        relayed = relays.applyInArrow(lambda asked: _relayed(asked, hop), _REQUESTS)
+        # Storing the answers settles who owns each key, even if a task is run again.
+        answers = self._scratch.table(self._answer(relayed, onward)).groupBy("shard")
+        return relays.cogroup(answers).applyInArrow(
+            lambda asked, answered: _replies(asked, answered), _REPLIES
+        )
+
 
 def totals(replies: pa.Table, n_keys: int) -> tuple[np.ndarray, np.ndarray]:
     """For each key that a shard sent: its row of totals, and whether the shard owns it."""
@@ -79,39 +121,55 @@ def totals(replies: pa.Table, n_keys: int) -> tuple[np.ndarray, np.ndarray]:
     return answers[:, :-1], answers[:, -1] > 0
 
 
-def _requests(rows: pa.Table, ranges: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    key_range = ((keys >> 32) * np.uint64(ranges) >> 32).astype(np.int64)
-    starts = np.flatnonzero(changes(key_range))
+def _requests(sender: pa.Scalar, hop: _Hop, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    receiver = hop.receivers(sender.as_py(), keys)
+    starts = np.flatnonzero(changes(receiver))
     bounds = np.append(starts, len(keys))
     return pa.table(
         {
-            "shard": pa.repeat(rows["shard"][0], len(starts)),
-            "range": key_range[starts],
+            "shard": pa.repeat(sender, len(starts)),
+            "range": receiver[starts],
             "keys": binary_cells(keys, bounds),
             **_packed(counts, bounds),
         }
     )
 
 
-def _replies(requests: pa.Table) -> pa.Table:
-    data, byte_bounds = flat_bytes(requests["keys"])
-    keys, bounds = data.view(np.uint64), byte_bounds // 8
-    counts = _unpacked(requests).reshape(len(keys), -1)
+class _Merged:
+    """The entries of some requests in ``order`` of key, and the ``sums`` of the distinct keys."""
+
+    def __init__(self, requests: pa.Table) -> None:
+        data, byte_bounds = flat_bytes(requests["keys"])
+        self.order, self.keys = sorted_hashes(data.view(np.uint64))
+        self.bounds, self.is_first = byte_bounds // 8, changes(self.keys)
+        counts = _unpacked(requests).reshape(len(self.keys), -1)
+        self.sent = np.add.reduceat(counts[:, 0], self.bounds[:-1])
+        self.counts = counts[self.order]
+        self.sums = np.add.reduceat(self.counts, np.flatnonzero(self.is_first))
+
+
+def _relayed(requests: pa.Table, hop: _Hop) -> pa.Table:
+    merged = _Merged(requests)
+    return _requests(requests["range"][0], hop, merged.keys[merged.is_first], merged.sums)
+
 
-    sent = np.add.reduceat(counts[:, 0], bounds[:-1])
-    order, keys = sorted_hashes(keys)
-    is_first = changes(keys)
-    key_number = np.cumsum(is_first) - 1
-    counts = counts[order]
-    answers = np.zeros((len(keys), counts.shape[1] + 1), np.int64)
-    answers[order, :-1] = np.add.reduceat(counts, np.flatnonzero(is_first))[key_number]
-    counted = np.flatnonzero(counts[:, 0])
+def _replies(requests: pa.Table, answered: pa.Table | None = None) -> pa.Table:
+    """A relay hands down what it was ``answered``, and gives each key that it owns to a sender."""
+    merged = _Merged(requests)
+    order, bounds, sums = merged.order, merged.bounds, merged.sums
+    key_number = np.cumsum(merged.is_first) - 1
+    counted = np.flatnonzero(merged.counts[:, 0])
+    if answered is not None:
+        sums, is_owned = totals(answered, len(sums))
+        counted = counted[is_owned[key_number[counted]]]
+    answers = np.zeros((len(order), sums.shape[1] + 1), np.int64)
+    answers[order, :-1] = sums[key_number]
     answers[order[counted[changes(key_number[counted])]], -1] = 1
     return pa.table(
         {
             "shard": requests["shard"],
             "range": requests["range"],
-            "sent": sent,
+            "sent": merged.sent,
             "owned": np.add.reduceat(answers[:, -1], bounds[:-1]),
             **_packed(answers, bounds),
         }
