@@ -44,6 +44,10 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.size_in_bytes == 0
 
+    def where(self, condition: Column) -> Lookup:
+        """The figures that meet ``condition``, measured anew."""
+        return self if self.is_empty else Lookup(self.figures.where(condition), self.keys)
+
     def onto(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the figures onto ``rows``, as :func:`join_on` would."""
         if self.size_in_bytes <= _broadcast_limit(rows.sparkSession):

@@ -1,12 +1,15 @@
 """Exact neighbour counts within a radius, without listing the pairs in a crowded place.
 
 Rows are first merged into spots: one position, respondent and enumerator. Each spot then probes
-the grid cells that its radius touches. A cell with few spots, a leaf, is compared directly. A
-crowded one is judged by its bounding box: if the box is out of reach it is dropped, if it is
-wholly within reach its totals are added at once, and otherwise the probe moves on to the finer
-cells inside it. A probe also follows the few cells that could hold its nearest neighbour.
+the grid cells that its radius touches. What happens there depends on the cell's spots:
 
-So a million forms filled in at one desk cost some dozens of lookups each, not a million.
+* A leaf has a few dozen, and is compared directly.
+* A block has as many as suit one task, which judges whole patches of probes against them at once.
+* A crowded cell has more, and is judged by its bounding box. If that is out of reach it is
+  dropped, if it is wholly within reach its totals are added at once, and otherwise the probe
+  moves on to the finer cells inside it. It also follows those that could hold its nearest one.
+
+So a million forms filled in at one desk, or in one village, are shuffled a few times each.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from fieldgrade.cluster import checkpoint
 from fieldgrade.functions.geometry import AXES, cartesian, chord, distances_to_box, surface_metres
+from fieldgrade.operators.block_search import MARGIN_METRES, search_block
 from fieldgrade.operators.joins import Lookup, attach
 from fieldgrade.operators.reshape import to_rows, union_all
 
@@ -26,27 +30,31 @@ _SPOT = ("latitude", "longitude", "respondent_key", "enumerator")
 _CELL = ("group", "cell")
 _FIRST_CELL_IN_RADII = 4
 _REFINEMENT = 4
-# Boxes decide only when clear by more than float error; closer calls go to the exact distance.
-_MARGIN_METRES = 1e-6
+_PARTS_PER_FULL_BLOCK = 3
+_PATCHES_PER_PART = 8
 # Coordinates cannot tell positions apart below this, so such a cell counts as one position.
 _RESOLUTION_METRES = 1e-8
 
 
 def with_neighbours(
-    points: DataFrame, keys: Sequence[str], radius: float, spots_per_leaf: int = 64
+    points: DataFrame,
+    keys: Sequence[str],
+    radius: float,
+    spots_per_leaf: int = 64,
+    spots_per_block: int = 200_000,
 ) -> DataFrame:
     """The rows with another respondent of their group within ``radius`` metres.
 
     ``points`` has ``latitude``, ``longitude``, a non-null ``respondent_key`` and ``enumerator``.
     The result adds ``neighbours``, ``same_enumerator`` and ``nearest_metres``.
-    ``spots_per_leaf`` affects speed only.
+    ``spots_per_leaf`` and ``spots_per_block`` affect speed and memory only.
     """
     points = checkpoint(points.withColumn("group", F.struct(*keys)))
     spots = points.groupBy("group", *_SPOT).agg(F.count("*").alias("rows"))
     spots = spots.withColumns(cartesian("latitude", "longitude"))
     spots = checkpoint(spots.select("group", F.struct(*_SPOT, *AXES, "rows").alias("spot")))
     totals = (
-        union_all(_findings(spots, radius, spots_per_leaf))
+        union_all(_findings(spots, radius, spots_per_leaf, spots_per_block))
         .groupBy("group", *(F.col("probe")[name].alias(name) for name in _SPOT))
         .agg(
             F.sum("neighbours").alias("neighbours"),
@@ -58,7 +66,9 @@ def with_neighbours(
     return attach(points, totals, ["group", *_SPOT], "inner").drop("group")
 
 
-def _findings(spots: DataFrame, radius: float, spots_per_leaf: int) -> Iterator[DataFrame]:
+def _findings(
+    spots: DataFrame, radius: float, spots_per_leaf: int, spots_per_block: int
+) -> Iterator[DataFrame]:
     """Descend the grid, yielding rows that each hold part of a probe's counts or a distance.
 
     A probe is ``counted`` inside a cell whose totals it has already taken, and goes on there
@@ -66,13 +76,18 @@ def _findings(spots: DataFrame, radius: float, spots_per_leaf: int) -> Iterator[
     """
     side = radius * _FIRST_CELL_IN_RADII
     probes = _first_probes(spots, radius, side)
+    is_block = F.col("spots") <= spots_per_block
+    probes_per_part = spots_per_block / _PARTS_PER_FULL_BLOCK
     for depth in count():
         spots = spots.withColumn("cell", _cell_of(side))
         side /= _REFINEMENT
-        crowded = _crowded_cells(spots, spots_per_leaf, side)
+        busy = _busy_cells(spots, spots_per_leaf, side)
+        blocks, crowded = busy.where(is_block), busy.where(~is_block)
         if depth > 0 or not crowded.is_empty:
             probes = checkpoint(_judge(probes, _bounding_boxes(spots), radius))
-        yield _compare_directly(probes, crowded.onto(spots, "left_anti"), radius)
+        yield _compare_directly(probes, busy.onto(spots, "left_anti"), radius)
+        if not blocks.is_empty:
+            yield _search_blocks(blocks.onto(probes, "left_semi"), spots, radius, probes_per_part)
         if crowded.is_empty:
             return
 
@@ -85,13 +100,13 @@ def _findings(spots: DataFrame, radius: float, spots_per_leaf: int) -> Iterator[
             return
 
 
-def _cell_of(side: float) -> Column:
-    return F.struct(*(F.floor(F.col("spot")[axis] / side).alias(axis) for axis in AXES))
+def _cell_of(side: float, spot: str = "spot") -> Column:
+    return F.struct(*(F.floor(F.col(spot)[axis] / side).alias(axis) for axis in AXES))
 
 
 def _first_probes(spots: DataFrame, radius: float, side: float) -> DataFrame:
     """Each spot beside each of the at most eight cells that its radius touches."""
-    reach = radius + _MARGIN_METRES
+    reach = radius + MARGIN_METRES
     for axis in AXES:
         ends = (F.floor((F.col("spot")[axis] + offset) / side) for offset in (-reach, reach))
         spots = spots.withColumn(axis, F.explode(F.sequence(*ends)))
@@ -104,13 +119,13 @@ def _first_probes(spots: DataFrame, radius: float, side: float) -> DataFrame:
     )
 
 
-def _crowded_cells(spots: DataFrame, spots_per_leaf: int, finer_side: float) -> Lookup:
+def _busy_cells(spots: DataFrame, spots_per_leaf: int, finer_side: float) -> Lookup:
     """The cells that are no leaves, with those of their 64 finer cells that hold a spot."""
     finer = spots.groupBy(*_CELL, _cell_of(finer_side).alias("finer_cell")).count()
     cells = finer.groupBy(*_CELL).agg(
         F.sum("count").alias("spots"), F.collect_list("finer_cell").alias("finer_cells")
     )
-    return Lookup(cells.where(F.col("spots") > spots_per_leaf).drop("spots"), _CELL)
+    return Lookup(cells.where(F.col("spots") > spots_per_leaf), _CELL)
 
 
 def _bounding_boxes(spots: DataFrame) -> DataFrame:
@@ -138,12 +153,12 @@ def _judge(probes: DataFrame, boxes: DataFrame, radius: float) -> DataFrame:
     ends = F.col("first"), F.col("last")
     other = F.coalesce(*(F.when(e["respondent_key"] != probe["respondent_key"], e) for e in ends))
     within = F.when(F.col("is_position"), F.col("metres") <= radius).otherwise(
-        greatest <= reach - _MARGIN_METRES
+        greatest <= reach - MARGIN_METRES
     )
     measured = (
         attach(probes, boxes, _CELL, "inner")
         .withColumns({"least": least, "other": other})
-        .where((F.col("least") <= reach + _MARGIN_METRES) & F.isnotnull("other") & _is_open())
+        .where((F.col("least") <= reach + MARGIN_METRES) & F.isnotnull("other") & _is_open())
         .withColumn("metres", surface_metres(probe, F.col("other")))
         .withColumn("within", within)
         .drop("low", "high", "first", "last", "other")
@@ -179,6 +194,33 @@ def _compare_directly(probes: DataFrame, leaf_spots: DataFrame, radius: float) -
     return measured.where(F.col("metres") <= radius)
 
 
+def _search_blocks(
+    probes: DataFrame, spots: DataFrame, radius: float, per_part: float
+) -> DataFrame:
+    """Search each block with its probes. Next to a crowd they are many, so they come in parts.
+
+    Probes that lie close share most of their work, so a patch of them stays together unless it
+    would fill much of a part.
+    """
+    patch = F.xxhash64(_cell_of(radius / 2, "probe")).alias("patch")
+    sizes = probes.groupBy(*_CELL, patch).agg((F.count("*") / per_part).alias("size"))
+    cuts = F.ceil(F.sum("size")).alias("n"), F.ceil(F.max("size") * _PATCHES_PER_PART).alias("cuts")
+    parts = Lookup(sizes.groupBy(*_CELL).agg(*cuts), _CELL)
+    piece = F.xxhash64(patch, F.pmod(F.xxhash64("probe"), "cuts"))
+    asking = parts.onto(probes, "inner").select(
+        *_CELL, F.pmod(piece, "n"), "probe", F.lit(True), "counted"
+    )
+    asked = parts.onto(spots, "inner").select(
+        *_CELL, F.explode(F.sequence(F.lit(0), F.col("n") - 1)), "spot", F.lit(False), F.lit(False)
+    )
+    rows = asking.union(asked).toDF(*_CELL, "part", "spot", "is_probe", "counted")
+    figures = "0L AS neighbours", "0L AS same_enumerator", "0D AS metres"
+    schema, reach = rows.selectExpr("group", "spot AS probe", *figures).schema, chord(radius)
+    return rows.groupBy(*_CELL, "part").applyInArrow(
+        lambda block: search_block(block, radius, reach), schema
+    )
+
+
 def _count_whole_cells(judged: DataFrame, spots: DataFrame) -> DataFrame:
     """Count the cells wholly within reach: all their rows, less the probe's own respondent's."""
     tag = ["by_respondent", "by_enumerator", "respondent_key", "enumerator"]

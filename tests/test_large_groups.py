@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -116,8 +117,8 @@ def crowds(chance):
     ]
 
 
-@pytest.mark.parametrize("spots_per_leaf", [6, 1000])
-def test_neighbours_agree_with_comparing_every_pair(spark, spots_per_leaf):
+@pytest.mark.parametrize("leaf_and_block", [(6, 6), (1000, 1000), (0, 1000), (6, 60)])
+def test_neighbours_agree_with_comparing_every_pair(spark, leaf_and_block):
     chance = random.Random(5)
     rows = [
         (
@@ -143,10 +144,37 @@ def test_neighbours_agree_with_comparing_every_pair(spark, spots_per_leaf):
 
     columns = "latitude double, longitude double, respondent_key string, enumerator string"
     df = table(spark, f"key string, row_id bigint, {columns}", rows)
-    found = by(with_neighbours(df, ["key"], 30.0, spots_per_leaf), "row_id")
+    found = by(with_neighbours(df, ["key"], 30.0, *leaf_and_block), "row_id")
     assert {row_id: row[-3:] for row_id, row in found.items()} == expected
 
 
+def test_a_wide_dense_crowd_agrees_with_comparing_every_pair(spark):
+    chance, size = np.random.default_rng(7), 4000
+    # Rounding puts many rows on one position, and makes distances tie.
+    degrees = (chance.uniform(0, 150, (size, 2)) / METRES_PER_DEGREE + (9, 17)).round(5)
+    respondents = np.where(chance.random(size) < 1 / 3, 0, chance.integers(size, size=size))
+    enumerators = chance.integers(4, size=size)
+
+    north, east = np.radians(degrees).T
+    half = np.sin((north[:, None] - north) / 2) ** 2
+    half += np.outer(np.cos(north), np.cos(north)) * np.sin((east[:, None] - east) / 2) ** 2
+    metres = 2 * 6_371_000 * np.arcsin(np.sqrt(half))
+    near = (metres <= 30) & (respondents[:, None] != respondents)
+    same = near & (enumerators[:, None] == enumerators) & (enumerators > 0)
+
+    rows = [
+        ("village", n, *degrees[n].tolist(), f"r{respondents[n]}", [None, *"abc"][enumerators[n]])
+        for n in range(size)
+    ]
+    columns = "latitude double, longitude double, respondent_key string, enumerator string"
+    df = table(spark, f"key string, row_id bigint, {columns}", rows)
+    found = with_neighbours(df, ["key"], 30.0).orderBy("row_id").toPandas()
+    assert found["neighbours"].tolist() == near.sum(axis=1).tolist()
+    assert found["same_enumerator"].tolist() == same.sum(axis=1).tolist()
+    nearest = metres.min(axis=1, where=near, initial=np.inf)
+    assert found["nearest_metres"].tolist() == pytest.approx(nearest.tolist(), abs=1e-7)
+
+
 def test_components_follow_long_chains_hubs_and_cycles(spark):
     nodes = list(range(400))
     random.Random(6).shuffle(nodes)
