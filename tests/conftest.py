@@ -53,3 +53,25 @@ def shared(spark, tmp_path):
     spark.conf.set(SHARED_FOLDER_SETTING, str(tmp_path / "shared"))
     yield tmp_path / "shared"
     spark.conf.set(SHARED_FOLDER_SETTING, usual)
+
+
+@pytest.fixture
+def untuned(spark):
+    """A session as a caller may bring it, without the library's runtime settings."""
+    return spark.newSession()
+
+
+@pytest.fixture
+def stage_sizes(spark, request):
+    """A function that gives the number of tasks of each stage that the test has run so far."""
+    context, group = spark.sparkContext, request.node.nodeid
+    tracker = context.statusTracker()
+
+    def stage_sizes():
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+        return [stage.numTasks for stage in stages if stage]
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield stage_sizes
+    context.setLocalProperty("spark.jobGroup.id", None)
