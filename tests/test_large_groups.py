@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldgrade.operators.components import component_roots
 from fieldgrade.operators.intervals import overlaps
-from fieldgrade.operators.joins import attach
+from fieldgrade.operators.joins import attach, sift
 from fieldgrade.operators.proximity import with_neighbours
 from fieldgrade.operators.quantiles import summarize_whole_numbers
 from fieldgrade.operators.running import by_identifier, number_rows
@@ -64,6 +64,17 @@ def test_a_salted_join_keeps_each_row_once(spark, without_broadcasts, how):
     assert joined.agg(F.count("*"), F.count_distinct("row_id")).first() == (expected, expected)
 
 
+@pytest.mark.parametrize("words", [1, 2**19])
+def test_sifting_misses_no_wanted_row_however_full_its_bitmap(spark, monkeypatch, words):
+    monkeypatch.setattr("fieldgrade.operators.joins._SIEVE_WORDS", words)
+    keys, wanted = [None, *range(500)] * 2, {None, *range(0, 500, 10)}
+    rows = table(spark, "key bigint", zip(keys))
+    sides = sift(rows, table(spark, "key int", zip(wanted)), ["key"])
+    found, others = ([row.key for row in side.collect()] for side in sides)
+    assert Counter(found + others) == Counter(keys)
+    assert others and wanted <= set(found) and not set(found) & set(others)
+
+
 def test_clustering_splits_a_hot_key_and_keeps_the_others_whole(spark):
     clustered = cluster_by(with_a_hot_null_key(spark), ["key"])
     placed = clustered.withColumn("task", F.spark_partition_id())
