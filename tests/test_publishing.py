@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from fieldgrade.forms import FARMER, FORMS
 from fieldgrade.operators.edits import EDIT_SCHEMA
 from fieldgrade.operators.reshape import MissingColumnsError
+from fieldgrade.operators.review import review_tables
+from fieldgrade.operators.skew import cluster_by
+from fieldgrade.plans import publishing
 from fieldgrade.plans.corrections import ScoreBoard, merge_edits
 from fieldgrade.plans.portfolio import Portfolio
 from fieldgrade.plans.publishing import Run, prepare_current_scores, run_assessment, run_scoring
 from fieldgrade.presets import FARMER_SCORECARD, SCORECARDS
+from fieldgrade.session import defaulting
 from fieldgrade.sources.outputs import Outputs, Scope, Table
 from tests.samples import CODEBOOK, RUN_AT, by, edit, files_under, stored_tables, submissions, table
 
@@ -108,6 +112,18 @@ def test_a_repeated_assessment_replaces_every_table(spark, root):
     assert all([int(row["row_id"]) for row in rows] == [1] for rows in written.values())
 
 
+def test_a_cohort_with_many_enumerators_has_one_file_per_table(spark, root, without_broadcasts):
+    interviews = ({"enumerator": f"e{number}", "duration": 60 * number} for number in range(21))
+    rows = cluster_by(submissions(spark, FARMER, *interviews), FARMER.cohort)
+    with defaulting(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tables = review_tables(rows, FARMER.cohort, FARMER.respondent_key)
+        publishing.write_review_tables(tables, Outputs.of_form(root, FARMER), RUN_AT.date())
+    assert len(files_under(root)) == 4
+    written = stored_tables(root)["validate/farmer_duration"]
+    means = sorted((row["duration_survey_avg"], row["duration_enum_avg"]) for row in written)
+    assert means == [("00:10:00", f"00:{number:02}:00") for number in range(21)]
+
+
 def test_a_rerun_replaces_its_day_and_keeps_the_others(spark, root):
     rows = submissions(spark, FARMER, *TWO_PROJECTS)
     run_scoring(Run(FARMER, root, RUN_AT - timedelta(days=1)), rows, FARMER_SCORECARD)
