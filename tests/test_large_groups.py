@@ -83,6 +83,14 @@ def test_clustering_splits_a_hot_key_and_keeps_the_others_whole(spark):
     assert set(tasks.values()) == {1}
 
 
+def test_wide_rows_are_clustered_into_smaller_tasks(spark):
+    answers = (f"'yes' AS answer_{number}" for number in range(200))
+    rows = spark.range(200_000).selectExpr("id AS row_id", "id % 1000 AS key", *answers)
+    tasks = cluster_by(rows, ["key"]).select(F.spark_partition_id().alias("task"))
+    sizes = by(tasks.groupBy("task").count(), "task", "count").values()
+    assert sum(sizes) == 200_000 and max(sizes) < 25_000
+
+
 def test_overlaps_agree_with_comparing_every_pair(spark):
     chance = random.Random(4)
     rows = []
