@@ -91,6 +91,13 @@ def test_the_sessions_own_settings_are_respected(spark, tmp_path):
         assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "1234"
 
 
+def test_a_job_reads_a_large_table_in_small_pieces(spark, tmp_path):
+    with open(tmp_path / "large.txt", "wb") as file:
+        file.truncate(256 * 2**20)
+    with tuned(spark):
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() >= 16
+
+
 def test_a_job_leaves_the_callers_session_as_it_was(spark, awkward_tables):
     session = spark.newSession()
     before = session.conf.getAll
