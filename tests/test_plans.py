@@ -13,7 +13,7 @@ from fieldgrade.operators.joins import attach
 from fieldgrade.plans import history
 from fieldgrade.plans.assessment import final_scores, full_report
 from fieldgrade.plans.portfolio import Portfolio
-from fieldgrade.plans.publishing import Run, run_assessment, run_scoring
+from fieldgrade.plans.publishing import Run, publish_report, run_assessment, run_scoring
 from fieldgrade.presets import FARMER_SCORECARD
 from fieldgrade.session import tuned
 from fieldgrade.sources.settings import MAX_SETTINGS_ROWS, collect_settings
@@ -33,6 +33,10 @@ def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def shuffles_of_answers(plan):
+    return re.findall(r"^\(\d+\) Exchange\nInput .*open_notes.*", plan, re.MULTILINE)
+
+
 def test_scoring_one_cohort_reads_little_and_shuffles_nothing(spark, awkward_tables, plan_of):
     rows = select_cohort(Portfolio(spark, awkward_tables).submissions(FARMER), {"project": "North"})
     plan = plan_of(final_scores(rows, FARMER, FARMER_SCORECARD))
@@ -49,6 +53,13 @@ def test_the_wide_report_is_a_few_projections_around_one_broadcast(spark, awkwar
     assert steps.count("Project") <= 6
 
 
+def test_a_report_on_many_cohorts_shuffles_its_rows_once(spark, root, without_broadcasts, plan_of):
+    rows = submissions(spark, FARMER, {}, {"project": "South"}, {"consent": 0})
+    published = publish_report(Run(FARMER, root, RUN_AT), rows, FARMER_SCORECARD, CODEBOOK)
+    assert len(shuffles_of_answers(plan_of(published.rows))) == 1
+    assert sorted(published.read_latest().select("row_id").collect()) == [(0,), (1,)]
+
+
 def test_top_rows_are_cut_before_every_shuffle(spark, awkward_tables, plan_of):
     plan = plan_of(QUERIES["top_performers"](spark, awkward_tables))
     early_limits = re.findall(r"row_number\(\), \d+, Partial", plan)
