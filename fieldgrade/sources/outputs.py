@@ -36,6 +36,7 @@ from fieldgrade.functions.text import quoted
 from fieldgrade.operators.joins import attach
 from fieldgrade.operators.reshape import union_all
 from fieldgrade.operators.skew import cluster_by
+from fieldgrade.session import tuned
 from fieldgrade.sources.settings import collect_settings
 
 FOLDER = "cohort_folder"
@@ -211,7 +212,8 @@ class Table:
     def _load(self, spark: SparkSession, reader: DataFrameReader, scope: Scope | None) -> DataFrame:
         if not exists(spark, self._location(scope)):
             return reader.load([])
-        return reader.option("basePath", self.path).load(self._location(scope))
+        with tuned(spark):
+            return reader.option("basePath", self.path).load(self._location(scope))
 
     def _files(self, spark: SparkSession, scope: Scope | None) -> DataFrame:
         """The ``path``, ``name`` and folders of the data files, found without opening one."""

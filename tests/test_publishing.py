@@ -94,6 +94,11 @@ def test_a_scope_of_many_cohorts_clears_only_its_own(spark, root):
     assert set(by(results.read(spark, rows.schema), "id")) == {*range(5), *range(45, 50)}
 
 
+def test_cohort_folders_are_not_listed_by_a_task_each(untuned, root, stage_sizes):
+    assert Table(root, keys=("id",), file_format="csv").stored(untuned.range(100)).count() == 100
+    assert max(stage_sizes()) < 50
+
+
 def test_a_cohort_column_survives_the_snapshot_and_a_reserved_name_is_refused(spark, root):
     rows, run = submissions(spark, FARMER, {}), Run(FARMER, root, RUN_AT)
     with pytest.raises(ValueError, match="rename: Run_Date"):
