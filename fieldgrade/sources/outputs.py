@@ -132,16 +132,14 @@ class Table:
         refuse_columns(df, FOLDER)
         spark, was_used = df.sparkSession, exists(df.sparkSession, self._location(scope))
         prefix = f"{self._header_hash(df.schema)}{uuid.uuid4().hex[:12]}"
-        rows = df if clustered or not self.keys else cluster_by(df, [*self.partitions, *self.keys])
-        rows = _without_exponents(rows) if self.file_format == "csv" else rows
         options = {**_WRITE_OPTIONS[self.file_format], "mapreduce.output.basename": prefix}
-        self._write(self._filed(rows), self.file_format, options)
-
-        if was_used and set(self._folders) <= set((files := self._files(spark, scope)).columns):
-            outdated = files.where(~F.col("name").startswith(prefix))
-            if scope is not None and (self.partitions or not scope.pattern):
-                outdated = outdated.join(self._filed(scope.rows), self._folders, "left_semi")
-            self._write(outdated.select(*self._folders, F.lit("")), "text", _EMPTY_MARKER)
+        with tuned(spark):
+            if self.keys and not clustered:
+                df = cluster_by(df, [*self.partitions, *self.keys])
+            rows = _without_exponents(df) if self.file_format == "csv" else df
+            self._write(self._filed(rows), self.file_format, options)
+            if was_used:
+                self._clear_outdated(spark, prefix, scope)
         return prefix
 
     def stored(
@@ -171,7 +169,9 @@ class Table:
         types = {field.name: field.dataType for field in schema}
         prefix = F.coalesce(F.regexp_substr("name", F.lit(_HEADER_HASH)), "name")
         groups = self._files(spark, None).groupBy(prefix).agg(F.min("path"))
-        for prefix, example in collect_settings(groups, "the list of headers"):
+        with tuned(spark):
+            headers = collect_settings(groups, "the list of headers")
+        for prefix, example in headers:
             stored = schema
             if prefix != self._header_hash(schema):
                 stored = self._reader(spark).load(example).schema
@@ -197,6 +197,13 @@ class Table:
     def _write(self, df: DataFrame, file_format: str, options: Mapping[str, str]) -> None:
         replace_partitions(df, self.path, self._folders, file_format, **options)
 
+    def _clear_outdated(self, spark: SparkSession, prefix: str, scope: Scope | None) -> None:
+        if set(self._folders) <= set((files := self._files(spark, scope)).columns):
+            outdated = files.where(~F.col("name").startswith(prefix))
+            if scope is not None and (self.partitions or not scope.pattern):
+                outdated = outdated.join(self._filed(scope.rows), self._folders, "left_semi")
+            self._write(outdated.select(*self._folders, F.lit("")), "text", _EMPTY_MARKER)
+
     def _filed(self, df: DataFrame) -> DataFrame:
         return df.withColumn(FOLDER, cohort_folder(self.keys)) if self.keys else df
 

@@ -99,6 +99,13 @@ def test_cohort_folders_are_not_listed_by_a_task_each(untuned, root, stage_sizes
     assert max(stage_sizes()) < 50
 
 
+def test_small_files_share_tasks_when_a_result_is_published_again(untuned, root, stage_sizes):
+    untuned.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    for cohorts in (60, 55):
+        Outputs(root, ("id",)).prepare("result", untuned.range(cohorts), RUN_AT.date()).publish()
+    assert len(files_under(root)) == 2 * 55 and max(stage_sizes()) < 50
+
+
 def test_a_cohort_column_survives_the_snapshot_and_a_reserved_name_is_refused(spark, root):
     rows, run = submissions(spark, FARMER, {}), Run(FARMER, root, RUN_AT)
     with pytest.raises(ValueError, match="rename: Run_Date"):
