@@ -133,6 +133,16 @@ def test_history_rows_are_shuffled_once_and_before_they_are_copied(spark, awkwar
     assert "run_date" not in shuffled
 
 
+def test_history_rows_are_shuffled_once_for_a_long_log_too(
+    spark, awkward_tables, without_broadcasts, plan_of
+):
+    data = Portfolio(spark, awkward_tables)
+    days = history.run_days(data.table("refresh_ticks"))
+    plan = plan_of(history._on_each_day(data.submissions(FARMER), FARMER, days))
+    (shuffled,) = shuffles_of_answers(plan)
+    assert "run_date" not in shuffled
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
