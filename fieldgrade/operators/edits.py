@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fieldgrade.functions.branching import relabel
 from fieldgrade.functions.numbers import or_zero, parse_as
-from fieldgrade.operators.joins import Lookup, attach
+from fieldgrade.operators.joins import Lookup, attach, sift
+from fieldgrade.operators.versions import current_versions, repeated_keys
 
 INTERVIEW = ("form", "submission_key")
 
@@ -84,6 +85,17 @@ def corrected(current: DataFrame, net_edits: Lookup) -> DataFrame:
     return with_edited_fields(kept).withColumn("valid_edits", or_zero("valid_edits"))
 
 
+def current_corrected(submissions: DataFrame, net_edits: Lookup) -> DataFrame:
+    """Each interview's newest version, :func:`corrected`.
+
+    Most interviews have one version and no edit, and pass through without a shuffle.
+    """
+    keys = repeated_keys(submissions, INTERVIEW).unionByName(net_edits.figures.select(*INTERVIEW))
+    involved, others = sift(submissions, keys, INTERVIEW)
+    unedited = others.withColumn("valid_edits", F.lit(0))
+    return corrected(current_versions(involved), net_edits).unionByName(unedited)
+
+
 def rejected_edits(edits: DataFrame, submissions: DataFrame) -> DataFrame:
     """Each edit that changes nothing because it is unsound or has no interview, and the reason."""
     edited, known = (df.select(*INTERVIEW).distinct() for df in (edits, submissions))

@@ -31,8 +31,7 @@ def merge_edits(portfolio: Portfolio, edits: DataFrame, root: str) -> dict[Form,
 
     def write_corrected(form: Form) -> DataFrame:
         table = Table(f"{root}/corrected/{form.name}_submissions", ("form",))
-        current = current_versions(_submissions(portfolio, form))
-        return table.stored(editing.corrected(current, net_edits))
+        return table.stored(editing.current_corrected(_submissions(portfolio, form), net_edits))
 
     def write_rejected() -> None:
         rejected = editing.rejected_edits(edits, portfolio.interviews())

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fieldgrade.forms import FARMER, FORMS
+from fieldgrade.operators import edits as editing
 from fieldgrade.operators.edits import EDIT_SCHEMA
 from fieldgrade.operators.reshape import MissingColumnsError
 from fieldgrade.operators.review import review_tables
@@ -222,6 +223,24 @@ def test_edits_are_applied_or_rejected_with_a_reason(spark, portfolio, root):
     assert rejected == {3: "bad_value", 5: "unknown_field", 8: "unknown_submission"}
 
 
+def test_interviews_without_a_revision_or_an_edit_are_not_shuffled(
+    spark, portfolio, root, monkeypatch
+):
+    joined, correct = [], editing.corrected
+
+    def watched(current, net_edits):
+        joined.extend(current.select(*editing.INTERVIEW).collect())
+        return correct(current, net_edits)
+
+    monkeypatch.setattr(editing, "corrected", watched)
+    revision = submissions(spark, FARMER, {"row_id": 9, "submission_key": "s1"})
+    revision.write.mode("append").parquet(f"{portfolio.folder}/farmer_submissions.parquet")
+    edits = table(spark, EDIT_SCHEMA, [edit(1, FARMER, "s0", "pts_bk", "0")])
+    tables = merge_edits(portfolio, edits, root)
+    assert by(tables[FARMER], "row_id", "valid_edits") == {0: 1, 9: 0, 2: 0}
+    assert sorted(joined) == [("farmer", "s0"), ("farmer", "s1")]
+
+
 def test_edits_republish_only_the_cohorts_that_they_touch(spark, portfolio, root):
     board, day = ScoreBoard(portfolio, root), RUN_AT.date()
     published = board.publish_all(day)
