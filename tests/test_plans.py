@@ -12,12 +12,14 @@ from fieldgrade.operators.cleaning import select_cohort
 from fieldgrade.operators.joins import attach
 from fieldgrade.plans import history
 from fieldgrade.plans.assessment import final_scores, full_report
+from fieldgrade.plans.erasure import erase_interviews
 from fieldgrade.plans.portfolio import Portfolio
 from fieldgrade.plans.publishing import Run, publish_report, run_assessment, run_scoring
 from fieldgrade.presets import FARMER_SCORECARD
 from fieldgrade.session import tuned
+from fieldgrade.sources.outputs import Table
 from fieldgrade.sources.settings import MAX_SETTINGS_ROWS, collect_settings
-from tests.samples import CODEBOOK, RUN_AT, submissions
+from tests.samples import CODEBOOK, RUN_AT, by, files_under, stored_tables, submissions
 
 
 @pytest.fixture
@@ -143,6 +145,27 @@ def test_history_rows_are_shuffled_once_for_a_long_log_too(
     assert "run_date" not in shuffled
 
 
+def test_erasure_shuffles_answers_once_and_keeps_a_cohort_in_one_file(
+    spark, root, without_broadcasts, plan_of, monkeypatch
+):
+    rows = submissions(spark, FARMER, *[{}] * 20, *[{"project": "South"}] * 20)
+    Run(FARMER, root, RUN_AT).outputs.day("raw", "submissions", RUN_AT.date()).replace(rows)
+    southern = {path for path in files_under(root) if "South" in path}
+    shuffles, write = [], Table._write
+
+    def watched(self, df, *options):
+        shuffles.extend(shuffles_of_answers(plan_of(df)))
+        write(self, df, *options)
+
+    monkeypatch.setattr(Table, "_write", watched)
+    deletions = rows.where("row_id < 5").selectExpr("'farmer' AS form", "submission_key")
+    assert by(erase_interviews(root, FARMER, deletions), "project", "rows_erased") == {"North": 5}
+    assert len(shuffles) == 1
+    assert len(files_under(root) - southern) == 1 and southern < files_under(root)
+    left = stored_tables(root)["raw/farmer_submissions"]
+    assert [row["row_id"] for row in left] == list(range(5, 40))
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
