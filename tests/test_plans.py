@@ -127,6 +127,28 @@ def test_a_run_for_one_cohort_reads_only_its_folder_and_keeps_no_wide_copy(spark
     assert "/raw/" in listed and "/cohort_folder=North-Baseline_" in listed
 
 
+def test_other_cohorts_are_dropped_before_their_answers_are_copied(
+    spark, tmp_path, root, capsys, monkeypatch
+):
+    submissions(spark, FARMER, {}, {"project": "South"}).write.parquet(f"{tmp_path}/input")
+    plans, stored, before = [], Table.stored, spark.conf.getAll
+
+    def watched(self, df, *options):
+        df.explain("codegen")
+        limit = int(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
+        plans.append((capsys.readouterr().out, limit))
+        return stored(self, df, *options)
+
+    monkeypatch.setattr(Table, "stored", watched)
+    run = Run(FARMER, root, RUN_AT, only=("North", "Baseline"))
+    published = run_scoring(run, spark.read.parquet(f"{tmp_path}/input"), FARMER_SCORECARD)
+    plan, limit = plans[0]
+    assert re.search(r"\*\(1\) Filter .*\n.*\*\(1\) ColumnarToRow", plan)
+    assert 0 < int(re.search(r"maxMethodCodeSize:(-?\d+)", plan)[1]) <= limit
+    assert set(by(published.read_latest(), "row_id")) == {0}
+    assert spark.conf.getAll == before
+
+
 def test_history_rows_are_shuffled_once_and_before_they_are_copied(spark, awkward_tables, plan_of):
     data = Portfolio(spark, awkward_tables)
     days = history.run_days(data.table("refresh_ticks"))
