Read the snapshot once for all four review tables

Symptom: retailer_assessment_job read 1,485,715 rows to assess 100,000 interviews.
Fix: Copy the few reviewed columns to shared storage once, write the four tables from that copy and remove it afterwards. The splits reuse the row counts that the mean durations already have.
Effect: at 1 GB of input CPU 4112 -> 3719 s, shuffle 1.18 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 12.29 -> 9.44 GB, longest task 51 -> 45 s, peak JVM execution memory of a task 337 -> 337 MB; at 6 GB of input CPU 17971 -> 13177 s, shuffle 15.81 -> 15.80 GB, spill 0.00 -> 0.00 GB, read 88.55 -> 63.66 GB, longest task 76 -> 79 s, peak JVM execution memory of a task 608 -> 608 MB; with hot keys, at 1 GB of input CPU 2702 -> 3021 s, shuffle 1.19 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 12.30 -> 9.45 GB, longest task 34 -> 38 s, peak JVM execution memory of a task 337 -> 337 MB.

@@ -53,11 +53,16 @@ class Lookup:
         """Whether the session's rows stay where they are when the figures are joined onto them."""
         return self.size_in_bytes <= _broadcast_limit(spark)
 
-    def onto(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join the figures onto ``rows``, as :func:`join_on` would."""
+    def onto(
+        self, rows: DataFrame, how: str = "left", counts: DataFrame | None = None
+    ) -> DataFrame:
+        """Join the figures onto ``rows``, as :func:`join_on` would.
+
+        ``counts`` are the numbers of rows per key for :class:`KeySplit`, if they are known.
+        """
         if self.is_broadcast(rows.sparkSession):
             return join_on(rows, F.broadcast(self.figures), self.keys, how)
-        split = KeySplit(rows, self.keys)
+        split = KeySplit(rows, self.keys, counts=counts)
         sides = split.salted(rows), split.copied(self.figures).hint("merge")
         return join_on(*sides, [*self.keys, SALT], how).drop(SALT)
 

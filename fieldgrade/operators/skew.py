@@ -13,6 +13,7 @@ from fieldgrade.functions.numbers import or_zero
 from fieldgrade.functions.text import quoted
 
 SALT = "_salt"
+ROWS = "_rows"
 
 ROWS_PER_TASK = 500_000
 BYTES_PER_TASK = 64 * 2**20
@@ -29,11 +30,21 @@ class KeySplit:
     A part is half a task's fair share, so at most ``2 * MAX_TASKS`` keys have more than one.
     Only those are broadcast, as a hash and a count each: 16 MB at the very most.
     ``copies`` is the number of rows that a task will make of each, on average.
+    ``counts`` spares the pass over ``rows``: it has the keys, and ``ROWS`` to add up per key.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], copies: float = 1) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        copies: float = 1,
+        counts: DataFrame | None = None,
+    ) -> None:
         self._key = F.xxhash64(*keys)
-        sizes = rows.groupBy(self._key.alias("_key")).count()
+        if counts is None:
+            sizes = rows.groupBy(self._key.alias("_key")).count()
+        else:
+            sizes = counts.groupBy(self._key.alias("_key")).agg(F.sum(ROWS).alias("count"))
         figures = F.count("*"), or_zero(F.sum("count")), or_zero(F.max("count"))
         sizes, (distinct, total, largest) = measured_checkpoint(sizes, *figures)
 

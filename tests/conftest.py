@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldgrade.cluster import SHARED_FOLDER_SETTING, shared_folder
 from fieldgrade.session import build_session
@@ -61,6 +62,22 @@ def untuned(spark):
     return spark.newSession()
 
 
+@pytest.fixture
+def counting_reads(spark):
+    """A function that gives the same rows, and a counter that rises whenever one is read."""
+
+    def counting_reads(df):
+        reads = spark.sparkContext.accumulator(0)
+
+        def counted():
+            reads.add(1)
+            return True
+
+        return df.where(F.udf(counted, "boolean").asNondeterministic()()), reads
+
+    return counting_reads
+
+
 @pytest.fixture
 def stage_sizes(spark, request):
     """A function that gives the number of tasks of each stage that the test has run so far."""

@@ -12,7 +12,7 @@ from fieldgrade.operators import edits as editing
 from fieldgrade.operators.edits import EDIT_SCHEMA
 from fieldgrade.operators.reshape import MissingColumnsError
 from fieldgrade.operators.review import review_tables
-from fieldgrade.operators.skew import cluster_by
+from fieldgrade.operators.skew import ROWS, KeySplit, cluster_by
 from fieldgrade.plans import publishing
 from fieldgrade.plans.corrections import ScoreBoard, merge_edits
 from fieldgrade.plans.portfolio import Portfolio
@@ -137,6 +137,51 @@ def test_a_cohort_with_many_enumerators_has_one_file_per_table(spark, root, with
     assert means == [("00:10:00", f"00:{number:02}:00") for number in range(21)]
 
 
+def test_the_review_tables_share_one_read_of_the_snapshot(
+    spark, root, shared, without_broadcasts, counting_reads, monkeypatch
+):
+    timed = {"row_id": 1, "enumerator": "ann", "duration": 60}
+    nameless = {"row_id": 2, "duration": 240, "consent": 0}
+    unfiled = {"row_id": 3, "project": None, "enumerator": "ann", "duration": None}
+    rows = submissions(spark, FARMER, timed, timed, nameless, unfiled)
+    snapshot, reads = counting_reads(rows)
+    monkeypatch.setattr(publishing, "_snapshot_and_figures", lambda *_: (snapshot, None))
+    for other in ("_publish_report", "_publish_scores"):
+        monkeypatch.setattr(publishing, other, lambda *_: None)
+    run_assessment(Run(FARMER, root, RUN_AT), rows, FARMER_SCORECARD, CODEBOOK)
+
+    assert reads.value == 4
+    assert not files_under(shared)
+    written = stored_tables(root)
+    assert [sorted(r["row_id"] for r in own) for own in written.values()] == [[*"1123"]] * 4
+    durations = written["validate/farmer_duration"]
+    means = {r["row_id"]: (r["duration_survey_avg"], r["duration_enum_avg"]) for r in durations}
+    assert means == {"1": ("00:02:00", "00:01:00"), "2": ("00:02:00", ""), "3": ("", "")}
+
+
+def test_mean_durations_need_no_second_count_of_the_rows(spark, without_broadcasts, counting_reads):
+    rows, reads = counting_reads(submissions(spark, FARMER, *TWO_PROJECTS))
+    review_tables(rows, FARMER.cohort, FARMER.respondent_key)
+    assert reads.value == len(TWO_PROJECTS)
+
+
+def test_known_counts_split_a_large_cohort_as_counting_does(spark):
+    rows = spark.range(20_000).selectExpr("id AS row_id", "IF(id < 90, id % 9, NULL) AS project")
+    counts = rows.groupBy("project", F.col("row_id") % 7).agg(F.count("*").alias(ROWS))
+    splits = KeySplit(rows, ["project"]), KeySplit(rows, ["project"], counts=counts)
+    counted, known = (
+        by(split.spread(rows).withColumn("task", F.spark_partition_id()), "row_id", "task")
+        for split in splits
+    )
+    assert known == counted and len({known[row_id] for row_id in range(90, 20_000)}) > 1
+
+
+def test_an_assessment_without_rows_writes_none(spark, root):
+    run, rows = Run(FARMER, root, RUN_AT), submissions(spark, FARMER)
+    run_assessment(run, rows, FARMER_SCORECARD, CODEBOOK)
+    assert not stored_tables(root)
+
+
 def test_a_rerun_replaces_its_day_and_keeps_the_others(spark, root):
     rows = submissions(spark, FARMER, *TWO_PROJECTS)
     run_scoring(Run(FARMER, root, RUN_AT - timedelta(days=1)), rows, FARMER_SCORECARD)
